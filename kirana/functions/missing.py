@@ -52,9 +52,9 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def null_tokens(col: Column) -> Column:
+def null_tokens(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Text equal to one of the missing-value tokens becomes null."""
-    return F.when(~col.isin(*MISSING_TOKENS), col)
+    return F.when(~col.isin(*tokens), col)
 
 
 def nans_to_nulls(df: DataFrame) -> DataFrame:
