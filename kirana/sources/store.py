@@ -67,6 +67,10 @@ class TableStore:
         out.update(listed)
         return out
 
+    def tags(self) -> set[str]:
+        """Tags of every committed version."""
+        return {r["tag"] for r in self._log().select("tag").distinct().collect()}
+
     def tag(self, version: int | None = None) -> str | None:
         version = self.version() if version is None else version
         if version == 0:
@@ -89,11 +93,13 @@ class TableStore:
         appended: dict[str, DataFrame] | None = None,
         replaced: dict[str, DataFrame] | None = None,
         tag: str = "",
+        rebased: dict[str, DataFrame] | None = None,
     ) -> int:
         """Write the changed tables as a new version and make it visible at once.
 
         ``appended`` tables gain the given rows as a new part; ``replaced``
-        tables are rewritten. All data is written before the commit record,
+        tables are rewritten; ``rebased`` tables become their base folder
+        plus the given rows. All data is written before the commit record,
         so a failure part-way leaves the previous version current.
         """
         current = self.version()
@@ -103,12 +109,16 @@ class TableStore:
         for name, rows in (appended or {}).items():
             path = self._data_path(name, new)
             rows.write.mode("errorifexists").parquet(path)
-            listing += [(new, name, p, tag) for p in parts[name] + [path]]
+            listing += [(new, name, p, tag) for p in parts.get(name, []) + [path]]
+        for name, rows in (rebased or {}).items():
+            path = self._data_path(name, new)
+            rows.write.mode("errorifexists").parquet(path)
+            listing += [(new, name, p, tag) for p in [self.base[name], path]]
         for name, rows in (replaced or {}).items():
             path = self._data_path(name, new)
             rows.write.mode("errorifexists").parquet(path)
             listing.append((new, name, path, tag))
-        untouched = set(parts) - set(appended or {}) - set(replaced or {})
+        untouched = set(parts) - set(appended or {}) - set(replaced or {}) - set(rebased or {})
         for name in sorted(untouched):
             listing += [(new, name, p, tag) for p in parts[name]]
         record = self.spark.createDataFrame(listing, _LOG_SCHEMA).coalesce(1)
