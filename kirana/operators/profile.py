@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.functions import sketch
 from kirana.functions.missing import is_missing
 
 
 def _schema_rows(df: DataFrame, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    return df.sparkSession.createDataFrame(rows, schema)
+    """A few rows describing ``df``'s schema, as an inline table planned by Spark."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return df.sparkSession.range(1).select(F.inline(F.array(*structs)))
 
 
 def shape(df: DataFrame) -> DataFrame:
@@ -53,15 +58,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _unpivot(wide, "missing")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++ sketches).
+def approx_distinct(df: DataFrame, lg_k: int = sketch.LG_K) -> DataFrame:
+    """Estimated distinct non-null values per column, from HyperLogLog sketches.
 
-    ``rsd`` is the relative standard deviation of each estimate; at 0.01 an
-    estimate is within 5% of the exact count with overwhelming probability.
-    Each task keeps one sketch per column, so memory does not grow with rows.
+    Each task keeps one sketch per column (``2**lg_k`` small registers), so
+    memory does not grow with rows; at the default an estimate is within 5%
+    of the exact count with overwhelming probability.
     """
     wide = df.agg(
-        *[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(c) for c in df.columns]
+        *[sketch.approx_count_distinct(F.col(f.name), f.dataType, lg_k).alias(f.name) for f in df.schema.fields]
     )
     return _unpivot(wide, "approx_distinct")
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kirana.functions import sketch
 from kirana.functions.money import line_value, price_tier
 from kirana.operators.joins import bounded_broadcast, keys_of, with_unmatched
 
@@ -152,16 +153,17 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per month (HyperLogLog++ sketches).
+def approx_monthly_customers(orders: DataFrame, lg_k: int = sketch.LG_K) -> DataFrame:
+    """Estimated distinct ordering customers per month, from HyperLogLog sketches.
 
     The sketch is built per task and merged, so the shuffle carries one small
     sketch per month and task whatever the number of customers.
     """
+    customer = orders.schema["customer_id"].dataType
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        .agg(sketch.approx_count_distinct(F.col("customer_id"), customer, lg_k).alias("approx_customers"))
     )
 
 
