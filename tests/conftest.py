@@ -47,13 +47,31 @@ def sf():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf):
-    """A DuckDB connection with every table of ``sf`` as a view under its name."""
+def duck_views(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view under its name."""
     con = duckdb.connect()
-    for name in sorted(os.listdir(sf)):
+    for name in sorted(os.listdir(folder)):
         if name.endswith(".parquet"):
             table = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(sf, table)}')")
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf):
+    con = duck_views(sf)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd):
+    con = duck_views(odd)
     yield con
     con.close()

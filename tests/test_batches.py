@@ -118,6 +118,14 @@ def test_stock_after_batches_matches_sequential_fold(spark, sf, folded):
     assert {r[0] for r in got if r[1] is None} == with_null
 
 
+def test_fold_on_tables_with_nulls_and_repeats(spark, odd, odd_duck):
+    data = _load(odd_duck)
+    want, state = _fold(data)
+    assert_same_rows(spark_rows(jobs.apply_order_batches(spark, odd)), plain_rows(want))
+    alone, _ = _fold(data, sequential=False)
+    assert_same_rows(spark_rows(jobs.batch_validation_report(spark, odd)), plain_rows(alone))
+
+
 def test_validation_report_checks_each_delivery_alone(spark, sf, folded):
     data, _ = folded
     want, _ = _fold(data, sequential=False)
@@ -201,3 +209,19 @@ def test_fold_resend_stock_and_cross_delivery_lines(spark):
     }
     alone = {(r.batch_id, r.received_at): list(r.failed_rules) for r in ops.static_report(prep).collect()}
     assert alone[(12, later)] == ["line_order"] and alone[(10, latest)] == []
+
+
+def test_replayed_delivery_changes_nothing(spark, sf, tmp_path):
+    batch = jobs.first_valid_batch(spark, sf)
+    state = str(tmp_path / "store")
+    first = jobs.process_delivery(spark, sf, batch, state_dir=state).collect()[0]
+    assert first.applied
+    store = jobs._store(spark, sf, state, "order_batch")
+    before = store.version()
+    counts = {n: store.read(n).count() for n in ("shop_orders", "order_items")}
+    stock = sorted(map(tuple, store.read("products").collect()))
+    again = jobs.process_delivery(spark, sf, batch, state_dir=state).collect()[0]
+    assert not again.applied and {"order_key", "line_key"} <= set(again.failed_rules)
+    assert store.version() == before
+    assert {n: store.read(n).count() for n in ("shop_orders", "order_items")} == counts
+    assert sorted(map(tuple, store.read("products").collect())) == stock

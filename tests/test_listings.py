@@ -245,3 +245,9 @@ def test_parse_csv_text_by_header_name(spark):
     )
     rows = [tuple(r) for r in parse_csv_text(files, schema).orderBy("record_no").collect()]
     assert rows == [("f.csv", 1, 'a "b", c', 4.0, 12, None), ("f.csv", 2, "multi\nline", None, 7, None)]
+
+
+def test_landed_files_with_nulls_and_repeats(spark, odd, odd_duck):
+    assert_same_rows(spark_rows(jobs.csv_scan(spark, odd)), plain_rows(_parse_by_hand(_landed(odd_duck))))
+    parsed = [r[2:] for r in _parse_by_hand(_landed(odd_duck))]
+    assert_same_rows(spark_rows(jobs.clean_listing_files(spark, odd)), plain_rows(_clean_by_hand(parsed)))
