@@ -20,7 +20,7 @@ Rules a delivery must pass (rule names as reported):
   summed quantity of it.
 
 Checking each delivery alone against the stored tables is one set of joins
-and aggregations (``static_checks``). Applying deliveries in arrival order is
+and aggregations (``prepare``). Applying deliveries in arrival order is
 a fold: whether a delivery applies depends on which earlier ones did (their
 orders and items become "stored", their quantities lower the stock). The
 fold is computed as a fixed point over all deliveries at once:
@@ -51,7 +51,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.joins import bounded_broadcast, keys_of
+from kirana.operators.joins import bounded_broadcast, present_keys
 from kirana.session import cut_lineage
 from kirana.sources.schema import ORDER_STATUSES
 
@@ -100,10 +100,6 @@ class Prepared:
     demand: DataFrame
 
 
-def _flag(name: str) -> Column:
-    return F.coalesce(F.max(F.col(name).cast("int")), F.lit(0)) > 0
-
-
 def prepare(
     batches: DataFrame,
     batch_lines: DataFrame,
@@ -117,9 +113,10 @@ def prepare(
     lines = batch_lines.select(*KEY, *_LINE_COLS).withColumn("arr", arrival())
     deliveries = orders.select(*KEY).unionByName(lines.select(*KEY)).distinct().withColumn("arr", arrival())
 
-    stored_order_ids = keys_of(stored_orders, "order_id").withColumn("_stored", F.lit(True))
-    stored_item_ids = keys_of(stored_items, "item_id").withColumn("_stored_item", F.lit(True))
-    known_customers = keys_of(customers, "customer_id").withColumn("_known", F.lit(True))
+    incoming_orders = orders.select("order_id").unionByName(lines.select("order_id"))
+    stored_order_ids = present_keys(stored_orders, "order_id", incoming_orders).withColumn("_stored", F.lit(True))
+    stored_item_ids = present_keys(stored_items, "item_id", lines).withColumn("_stored_item", F.lit(True))
+    known_customers = present_keys(customers, "customer_id", orders).withColumn("_known", F.lit(True))
     catalogue = bounded_broadcast(
         products.select("product_id", F.col("stock_qty").alias("stock0"), F.lit(True).alias("_product"))
     )
@@ -312,23 +309,24 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
     """
     static = cut_lineage(prep.deliveries)
     prep = Prepared(static, cut_lineage(prep.orders), cut_lineage(prep.lines), cut_lineage(prep.demand))
-    applied = static.where(_static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")).select(*KEY)
-    applied = cut_lineage(applied)
+    guess = static.select(*KEY, (_static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")).alias("applied"))
     rounds = 0
     while True:
         rounds += 1
+        applied = guess.where("applied").select(*KEY)
         dyn = _dynamic_rules(prep, applied)
-        decided = static.join(dyn, KEY, "inner").withColumn(
-            "applied",
-            _static_ok() & ~F.col("d_order_key") & ~F.col("d_line_key") & ~F.col("d_line_order") & ~F.col("d_stock"),
+        decided = (
+            static.join(dyn, KEY, "inner")
+            .join(guess.withColumnRenamed("applied", "_before"), KEY, "inner")
+            .withColumn(
+                "applied",
+                _static_ok() & ~F.col("d_order_key") & ~F.col("d_line_key") & ~F.col("d_line_order")
+                & ~F.col("d_stock"),
+            )
         )
         decided = cut_lineage(decided)
-        new_applied = decided.where("applied").select(*KEY)
-        changed = (
-            new_applied.join(applied, KEY, "left_anti").limit(1).count()
-            + applied.join(new_applied, KEY, "left_anti").limit(1).count()
-        )
-        applied = new_applied
+        changed = decided.where(F.col("applied") != F.col("_before")).limit(1).count()
+        guess = decided.select(*KEY, "applied")
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
     rules = {

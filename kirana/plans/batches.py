@@ -40,7 +40,7 @@ def _store(spark: SparkSession, data_dir: str, state_dir: str | None, job: str)
     return TableStore(spark, root, {name: table_path(data_dir, name) for name in STORED})
 
 
-def _prepare(spark: SparkSession, data_dir: str, store: TableStore, batches: DataFrame, lines: DataFrame):
+def _prepare(store: TableStore, batches: DataFrame, lines: DataFrame) -> ops.Prepared:
     return ops.prepare(
         batches,
         lines,
@@ -120,7 +120,7 @@ def process_delivery(
     received_at = _first_delivery_of(batches, batch_id)
     b = _delivery_rows(batches, batch_id, received_at)
     ls = _delivery_rows(lines, batch_id, received_at)
-    check = ops.static_report(_prepare(spark, data_dir, store, b, ls)).first()
+    check = ops.static_report(_prepare(store, b, ls)).first()
     rules = list(check["failed_rules"]) if check else ["order_key"]
     if rules:
         return spark.createDataFrame([(batch_id, False, rules, 0, 0, 0)], BATCH_RESULT_SCHEMA)
@@ -219,7 +219,7 @@ def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | No
     if store.tag() == ALL_DELIVERIES:
         return store
     batches, lines = _incoming(spark, data_dir)
-    fold = ops.apply_in_arrival_order(_prepare(spark, data_dir, store, batches, lines))
+    fold = ops.apply_in_arrival_order(_prepare(store, batches, lines))
     report = fold.report
     applied = report.where("applied").select(*ops.KEY)
     store.commit(
