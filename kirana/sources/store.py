@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,15 +41,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base)
-        # An empty log on first use; "ignore" leaves an existing log untouched.
-        spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").json(self.log_path)
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+        """The commit records; none before the first commit (which creates the log)."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            log.limit(0).collect()
+            return log
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def version(self) -> int:
         latest = self._log().agg(F.max("version")).first()[0]

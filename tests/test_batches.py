@@ -225,3 +225,11 @@ def test_replayed_delivery_changes_nothing(spark, sf, tmp_path):
     assert store.version() == before
     assert {n: store.read(n).count() for n in ("shop_orders", "order_items")} == counts
     assert sorted(map(tuple, store.read("products").collect())) == stock
+
+
+def test_rejected_batch_writes_nothing(spark, sf, tmp_path):
+    bad = jobs.first_batch_with_zero_quantity(spark, sf)
+    state = tmp_path / "store"
+    row = jobs.process_delivery(spark, sf, bad, state_dir=str(state)).collect()[0]
+    assert not row.applied and "quantity" in row.failed_rules
+    assert not state.exists()
