@@ -93,3 +93,25 @@ def test_stream_order_batches_late_chunks_and_restart(spark, sf):
         final_products,
         spark_rows(batch_jobs.apply_all_deliveries(spark, sf).read("products")),
     )
+
+
+def test_stream_listing_files_restart_neither_loses_nor_repeats(spark, sf):
+    files = spark.read.parquet(os.path.join(sf, "listing_files.parquet"))
+    names = sorted(r.file_name for r in files.select("file_name").distinct().collect())
+    src = tempfile.mkdtemp(prefix="kirana-landed-")
+    state = tempfile.mkdtemp(prefix="kirana-state-")
+    first, rest = names[: len(names) // 2], names[len(names) // 2 :]
+    files.where(F.col("file_name").isin(first)).write.parquet(os.path.join(src, "landing-1"))
+
+    def run():
+        query, out = listing_files.start_listing_stream(stream_parquet(spark, src + "/landing-*", 1), state)
+        query.awaitTermination()
+        return out
+
+    run()
+    # The rest lands, and the first files land a second time.
+    files.where(F.col("file_name").isin(rest)).write.parquet(os.path.join(src, "landing-2"))
+    files.where(F.col("file_name").isin(first)).write.parquet(os.path.join(src, "landing-3"))
+    out = run()
+    got = spark_rows(spark.read.parquet(out))
+    assert_same_rows(got, spark_rows(listing_jobs.clean_listing_files(spark, sf)))
