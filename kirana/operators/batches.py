@@ -39,9 +39,10 @@ costs one round at most.
 
 The stock rule needs, for every delivery and product, the quantity taken by
 earlier applied deliveries: a running sum per product in arrival order. It
-is computed in two levels - totals per product and arrival hour, summed over
-earlier hours, plus a running sum within the hour - so that a product sold
-in a tenth of all lines never puts all its deliveries into one task.
+is computed as a parallel prefix sum over range partitions of (product,
+arrival) - per-slice totals summed over earlier slices, plus a running sum
+within the slice - so that a product sold in a third of all lines never
+puts all its deliveries into one task.
 """
 
 from __future__ import annotations
@@ -90,8 +91,8 @@ class Prepared:
     ``orders``: the deliveries' order rows with ``arr``.
     ``lines``: the deliveries' line rows with ``arr``, ``orphan`` (order
     neither in the delivery nor stored).
-    ``demand``: per delivery and known product, ``qty`` (summed quantity),
-    ``stock0`` (stored stock) and ``hour`` (arrival bucket).
+    ``demand``: per delivery and known product, ``qty`` (summed quantity)
+    and ``stock0`` (stored stock).
     """
 
     deliveries: DataFrame
@@ -121,27 +122,20 @@ def prepare(
         products.select("product_id", F.col("stock_qty").alias("stock0"), F.lit(True).alias("_product"))
     )
 
-    per_order = Window.partitionBy(*KEY, "order_id")
-    o = (
-        orders.join(stored_order_ids, "order_id", "left")
-        .join(known_customers, "customer_id", "left")
-        .withColumn("_repeat", F.count(F.lit(1)).over(per_order) > 1)
-    )
+    o = orders.join(stored_order_ids, "order_id", "left").join(known_customers, "customer_id", "left")
     order_flags = o.groupBy(*KEY).agg(
-        _flag_expr(F.col("order_id").isNull() | F.col("_repeat") | F.col("_stored").isNotNull(), "s_order_key"),
+        _flag_expr(F.col("order_id").isNull() | F.col("_stored").isNotNull(), "_order_key"),
         _flag_expr(F.col("_known").isNull(), "customer"),
         _flag_expr(F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES), "status"),
         _flag_expr(F.col("total_amount").isNull() | (F.col("total_amount") < 0), "total"),
     )
 
     own_orders = orders.select(*KEY, "order_id").distinct().withColumn("_own", F.lit(True))
-    per_item = Window.partitionBy(*KEY, "item_id")
     line_ids = (
         lines.join(own_orders, [*KEY, "order_id"], "left")
         .join(stored_order_ids, "order_id", "left")
         .join(stored_item_ids, "item_id", "left")
         .join(catalogue, "product_id", "left")
-        .withColumn("_repeat", F.count(F.lit(1)).over(per_item) > 1)
         .withColumn("orphan", F.col("_own").isNull() & F.col("_stored").isNull())
     )
     line_flags = line_ids.groupBy(*KEY).agg(
@@ -149,31 +143,54 @@ def prepare(
         _flag_expr(F.col("quantity").isNull() | (F.col("quantity") <= 0), "quantity"),
         _flag_expr(F.col("unit_price").isNull() | (F.col("unit_price") <= 0), "price"),
         _flag_expr((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100), "discount"),
-        _flag_expr(F.col("item_id").isNull() | F.col("_repeat") | F.col("_stored_item").isNotNull(), "s_line_key"),
+        _flag_expr(F.col("item_id").isNull() | F.col("_stored_item").isNotNull(), "_line_key"),
         _flag_expr(F.col("orphan"), "s_line_order"),
     )
     demand = (
         line_ids.where(F.col("_product").isNotNull())
         .groupBy(*KEY, "arr", "product_id", "stock0")
         .agg(F.sum("quantity").alias("qty"))
-        .withColumn("hour", F.date_trunc("hour", F.col("received_at")))
     )
     static_stock = demand.groupBy(*KEY).agg(
         _flag_expr(F.col("stock0").isNull() | (F.col("stock0") < F.col("qty")), "s_stock")
     )
-    flags = ["s_order_key", "customer", "status", "total", "product", "quantity", "price", "discount",
-             "s_line_key", "s_line_order", "s_stock"]
+    flags = ["customer", "status", "total", "product", "quantity", "price", "discount", "s_line_order", "s_stock"]
     table = (
         deliveries.join(order_flags, KEY, "left")
         .join(line_flags, KEY, "left")
         .join(static_stock, KEY, "left")
-        .select(*KEY, "arr", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags])
+        .join(_repeated(orders, "order_id", "_order_repeat"), KEY, "left")
+        .join(_repeated(lines, "item_id", "_item_repeat"), KEY, "left")
+        .select(
+            *KEY,
+            "arr",
+            *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags],
+            (F.coalesce(F.col("_order_key"), F.lit(False)) | F.col("_order_repeat").isNotNull()).alias("s_order_key"),
+            (F.coalesce(F.col("_line_key"), F.lit(False)) | F.col("_item_repeat").isNotNull()).alias("s_line_key"),
+        )
     )
     return Prepared(
         deliveries=table,
         orders=orders.select(*KEY, "arr", "order_id"),
         lines=line_ids.select(*KEY, "arr", "item_id", "order_id", "orphan"),
-        demand=demand.select(*KEY, "arr", "hour", "product_id", "stock0", "qty"),
+        demand=demand.select(*KEY, "arr", "product_id", "stock0", "qty"),
+    )
+
+
+def _repeated(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Deliveries holding a non-null ``key`` value on more than one row.
+
+    Counted with a partially aggregated group-by, so even a value repeated on
+    a third of all rows is reduced in the tasks that read it.
+    """
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(*KEY, key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*KEY)
+        .distinct()
+        .withColumn(flag, F.lit(True))
     )
 
 
@@ -228,25 +245,39 @@ def _first_applied(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     )
 
 
+def range_slices(demand: DataFrame) -> DataFrame:
+    """Sort (product, arrival) rows into range partitions and remember each row's slice.
+
+    A product with many deliveries spans several slices, so no later window
+    holds more than one slice of it. Materialised once per fold, so the slice
+    numbers stay fixed across rounds.
+    """
+    return cut_lineage(
+        demand.repartitionByRange("product_id", "arr").withColumn("slice", F.spark_partition_id())
+    )
+
+
 def _taken_before(demand: DataFrame, applied_keys: DataFrame) -> DataFrame:
     """Quantity of each product taken by applied deliveries arriving before each delivery.
 
-    Two-level running sum: per (product, hour) totals summed over earlier
-    hours (a short window per product), plus a running sum within the hour.
+    A parallel running sum over the range slices of ``range_slices``: each
+    slice's total per product, summed over the earlier slices of that
+    product (a window of at most one row per slice), plus a running sum
+    within the slice (a window no larger than one slice).
     """
     d = demand.join(applied_keys.withColumn("_applied", F.lit(True)), KEY, "left").withColumn(
         "taken", F.when(F.col("_applied"), F.col("qty")).otherwise(F.lit(0))
     )
-    per_hour = d.groupBy("product_id", "hour").agg(F.sum("taken").alias("hour_taken"))
-    earlier_hours = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_hour.select(
-        "product_id", "hour", F.coalesce(F.sum("hour_taken").over(earlier_hours), F.lit(0)).alias("offset")
+    per_slice = d.groupBy("product_id", "slice").agg(F.sum("taken").alias("slice_taken"))
+    earlier_slices = Window.partitionBy("product_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "product_id", "slice", F.coalesce(F.sum("slice_taken").over(earlier_slices), F.lit(0)).alias("offset")
     )
-    earlier_in_hour = (
-        Window.partitionBy("product_id", "hour").orderBy("arr").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_slice = (
+        Window.partitionBy("product_id", "slice").orderBy("arr").rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = d.withColumn("within", F.coalesce(F.sum("taken").over(earlier_in_hour), F.lit(0)))
-    return within.join(offsets, ["product_id", "hour"], "inner").withColumn(
+    within = d.withColumn("within", F.coalesce(F.sum("taken").over(earlier_in_slice), F.lit(0)))
+    return within.join(offsets, ["product_id", "slice"], "inner").withColumn(
         "taken_before", F.col("offset") + F.col("within")
     )
 
@@ -308,7 +339,7 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
     construction the rounds stop after at most one per delivery.
     """
     static = cut_lineage(prep.deliveries)
-    prep = Prepared(static, cut_lineage(prep.orders), cut_lineage(prep.lines), cut_lineage(prep.demand))
+    prep = Prepared(static, cut_lineage(prep.orders), cut_lineage(prep.lines), range_slices(prep.demand))
     guess = static.select(*KEY, (_static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")).alias("applied"))
     rounds = 0
     while True:

@@ -304,12 +304,12 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame, status: str
 
     Orders are summarised per customer before meeting the customer table, so
     the join sees one row per customer however many orders a customer has.
-    Repeated order rows are collapsed first; the shuffle on order_id that does
-    it also serves the per-(customer, order) grouping.
+    Every step is an aggregation with a map-side partial step, so copies of
+    one order or the orders of one busy customer are collapsed in the task
+    that read them before anything is shuffled.
     """
     per_order = (
-        orders.repartition("order_id")
-        .distinct()
+        orders.distinct()
         .groupBy("customer_id", "order_id")
         .agg(
             F.sum(F.when(F.col("status") == F.lit(status), F.col("total_amount"))).alias("delivered"),
@@ -370,20 +370,19 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame, tolerance: float
 
     Only orders whose stored rows all agree (copies collapse, conflicting keys
     are left out) and whose total is known take part. Both sides are
-    aggregated to one row per order_id before they meet.
+    aggregated to one row per order_id before they meet, each through
+    partially aggregated steps, so a much-copied order never lands whole in
+    one task.
     """
     versions = (
-        orders.repartition("order_id")
-        .distinct()
+        orders.distinct()
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("versions"), F.first("total_amount").alias("total_amount"))
         .where((F.col("versions") == 1) & F.col("total_amount").isNotNull())
         .drop("versions")
     )
     lines = (
-        items.repartition("order_id")
-        .select("order_id", "item_id", line_value().alias("value"))
-        .dropDuplicates(["order_id", "item_id"])
+        distinct_lines(items)
         .groupBy("order_id")
         .agg(F.sum("value").alias("lines_total"))
     )
@@ -403,12 +402,11 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame, tolerance: float
 def order_key_conflicts(orders: DataFrame) -> DataFrame:
     """Order keys stored with more than one different row.
 
-    One shuffle on order_id serves both the distinct rows and the per-key
-    counts.
+    Copies are counted map-side first (one row per distinct row and task),
+    then versions and rows are summed per key.
     """
     return (
-        orders.repartition("order_id")
-        .groupBy(*orders.columns)
+        orders.groupBy(*orders.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("bigint").alias("rows"))
