@@ -67,6 +67,7 @@ def test_keys_repeated_and_null(spark):
 
 
 def test_unique_ignores_nulls_and_is_exact(spark):
+    # Made-up addresses for the test.
     df = spark.createDataFrame([("a@x",), ("a@x",), ("A@x",), (None,), (None,)], "email string")
     assert spark_rows(quality.shared_values(df, "email")) == [("a@x", 2)]
 
