@@ -52,7 +52,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.joins import bounded_broadcast, present_keys
+from kirana.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, present_keys
 from kirana.session import cut_lineage
 from kirana.sources.schema import ORDER_STATUSES
 
@@ -101,6 +101,18 @@ class Prepared:
     demand: DataFrame
 
 
+STATIC_FLAGS = (
+    "s_order_key", "customer", "status", "total", "product", "quantity", "price", "discount",
+    "s_line_key", "s_line_order", "s_stock",
+)
+DYNAMIC_FLAGS = ("d_order_key", "d_line_key", "d_line_order", "d_stock")
+
+
+def _any(flags: tuple[str, ...]) -> list[Column]:
+    """Per-group "any row true" for each flag, false when no row carries it."""
+    return [(F.coalesce(F.max(F.col(c).cast("int")), F.lit(0)) > 0).alias(c) for c in flags]
+
+
 def prepare(
     batches: DataFrame,
     batch_lines: DataFrame,
@@ -109,27 +121,38 @@ def prepare(
     products: DataFrame,
     customers: DataFrame,
 ) -> Prepared:
-    """Static checks of every delivery against the stored tables."""
+    """Static checks of every delivery against the stored tables.
+
+    Each source emits flag rows (order rows, line rows, repeated keys, stock
+    demand) and one aggregation per delivery combines them, instead of a
+    chain of joins. Incoming keys are looked up in the stored tables by
+    broadcasting the incoming keys (their count is bounded by the incoming
+    rows, which are counted once) so the stored tables are only scanned.
+    """
     orders = batches.select(*KEY, *_ORDER_COLS).withColumn("arr", arrival())
     lines = batch_lines.select(*KEY, *_LINE_COLS).withColumn("arr", arrival())
-    deliveries = orders.select(*KEY).unionByName(lines.select(*KEY)).distinct().withColumn("arr", arrival())
 
+    small = batches.count() + batch_lines.count() <= BROADCAST_MAX_ROWS
     incoming_orders = orders.select("order_id").unionByName(lines.select("order_id"))
-    stored_order_ids = present_keys(stored_orders, "order_id", incoming_orders).withColumn("_stored", F.lit(True))
-    stored_item_ids = present_keys(stored_items, "item_id", lines).withColumn("_stored_item", F.lit(True))
-    known_customers = present_keys(customers, "customer_id", orders).withColumn("_known", F.lit(True))
+    stored_order_ids = present_keys(stored_orders, "order_id", incoming_orders, small).withColumn("_stored", F.lit(True))
+    stored_item_ids = present_keys(stored_items, "item_id", lines, small).withColumn("_stored_item", F.lit(True))
+    known_customers = present_keys(customers, "customer_id", orders, small).withColumn("_known", F.lit(True))
     catalogue = bounded_broadcast(
         products.select("product_id", F.col("stock_qty").alias("stock0"), F.lit(True).alias("_product"))
     )
 
-    o = orders.join(stored_order_ids, "order_id", "left").join(known_customers, "customer_id", "left")
-    order_flags = o.groupBy(*KEY).agg(
-        _flag_expr(F.col("order_id").isNull() | F.col("_stored").isNotNull(), "_order_key"),
-        _flag_expr(F.col("_known").isNull(), "customer"),
-        _flag_expr(F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES), "status"),
-        _flag_expr(F.col("total_amount").isNull() | (F.col("total_amount") < 0), "total"),
+    order_rows = (
+        orders.join(stored_order_ids, "order_id", "left")
+        .join(known_customers, "customer_id", "left")
+        .select(
+            *KEY,
+            "arr",
+            (F.col("order_id").isNull() | F.col("_stored").isNotNull()).alias("s_order_key"),
+            F.col("_known").isNull().alias("customer"),
+            (F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES)).alias("status"),
+            (F.col("total_amount").isNull() | (F.col("total_amount") < 0)).alias("total"),
+        )
     )
-
     own_orders = orders.select(*KEY, "order_id").distinct().withColumn("_own", F.lit(True))
     line_ids = (
         lines.join(own_orders, [*KEY, "order_id"], "left")
@@ -138,37 +161,29 @@ def prepare(
         .join(catalogue, "product_id", "left")
         .withColumn("orphan", F.col("_own").isNull() & F.col("_stored").isNull())
     )
-    line_flags = line_ids.groupBy(*KEY).agg(
-        _flag_expr(F.col("_product").isNull(), "product"),
-        _flag_expr(F.col("quantity").isNull() | (F.col("quantity") <= 0), "quantity"),
-        _flag_expr(F.col("unit_price").isNull() | (F.col("unit_price") <= 0), "price"),
-        _flag_expr((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100), "discount"),
-        _flag_expr(F.col("item_id").isNull() | F.col("_stored_item").isNotNull(), "_line_key"),
-        _flag_expr(F.col("orphan"), "s_line_order"),
+    line_rows = line_ids.select(
+        *KEY,
+        "arr",
+        F.col("_product").isNull().alias("product"),
+        (F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("quantity"),
+        (F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("price"),
+        ((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100)).alias("discount"),
+        (F.col("item_id").isNull() | F.col("_stored_item").isNotNull()).alias("s_line_key"),
+        F.col("orphan").alias("s_line_order"),
     )
     demand = (
         line_ids.where(F.col("_product").isNotNull())
         .groupBy(*KEY, "arr", "product_id", "stock0")
         .agg(F.sum("quantity").alias("qty"))
     )
-    static_stock = demand.groupBy(*KEY).agg(
-        _flag_expr(F.col("stock0").isNull() | (F.col("stock0") < F.col("qty")), "s_stock")
-    )
-    flags = ["customer", "status", "total", "product", "quantity", "price", "discount", "s_line_order", "s_stock"]
-    table = (
-        deliveries.join(order_flags, KEY, "left")
-        .join(line_flags, KEY, "left")
-        .join(static_stock, KEY, "left")
-        .join(_repeated(orders, "order_id", "_order_repeat"), KEY, "left")
-        .join(_repeated(lines, "item_id", "_item_repeat"), KEY, "left")
-        .select(
-            *KEY,
-            "arr",
-            *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags],
-            (F.coalesce(F.col("_order_key"), F.lit(False)) | F.col("_order_repeat").isNotNull()).alias("s_order_key"),
-            (F.coalesce(F.col("_line_key"), F.lit(False)) | F.col("_item_repeat").isNotNull()).alias("s_line_key"),
-        )
+    stock_rows = demand.select(*KEY, "arr", (F.col("stock0").isNull() | (F.col("stock0") < F.col("qty"))).alias("s_stock"))
+    flag_rows = (
+        order_rows.unionByName(line_rows, allowMissingColumns=True)
+        .unionByName(stock_rows, allowMissingColumns=True)
+        .unionByName(_repeated(orders, "order_id", "s_order_key"), allowMissingColumns=True)
+        .unionByName(_repeated(lines, "item_id", "s_line_key"), allowMissingColumns=True)
     )
+    table = flag_rows.groupBy(*KEY).agg(F.min("arr").alias("arr"), *_any(STATIC_FLAGS))
     return Prepared(
         deliveries=table,
         orders=orders.select(*KEY, "arr", "order_id"),
@@ -178,7 +193,7 @@ def prepare(
 
 
 def _repeated(rows: DataFrame, key: str, flag: str) -> DataFrame:
-    """Deliveries holding a non-null ``key`` value on more than one row.
+    """Flag rows for deliveries holding a non-null ``key`` value on more than one row.
 
     Counted with a partially aggregated group-by, so even a value repeated on
     a third of all rows is reduced in the tasks that read it.
@@ -188,16 +203,10 @@ def _repeated(rows: DataFrame, key: str, flag: str) -> DataFrame:
         .groupBy(*KEY, key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select(*KEY)
-        .distinct()
-        .withColumn(flag, F.lit(True))
+        .select(*KEY, F.lit(True).alias(flag))
     )
 
 
-def _flag_expr(cond: Column, name: str) -> Column:
-    return (F.coalesce(F.max(cond.cast("int")), F.lit(0)) > 0).alias(name)
-
-
 def failed_rules(rule_flags: dict[str, Column]) -> Column:
     """Names of the rules whose flag is true, ascending."""
     names = [F.when(rule_flags[r], F.lit(r)) for r in RULES]
@@ -236,15 +245,6 @@ def _static_ok() -> Column:
     return out
 
 
-def _first_applied(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """For each value of ``key``, the earliest arrival of an applied delivery holding it."""
-    return (
-        rows.join(applied, KEY, "left_semi")
-        .groupBy(key)
-        .agg(F.min("arr").alias("first_arr"))
-    )
-
-
 def range_slices(demand: DataFrame) -> DataFrame:
     """Sort (product, arrival) rows into range partitions and remember each row's slice.
 
@@ -257,7 +257,7 @@ def range_slices(demand: DataFrame) -> DataFrame:
     )
 
 
-def _taken_before(demand: DataFrame, applied_keys: DataFrame) -> DataFrame:
+def _taken_before(demand: DataFrame, guess: DataFrame) -> DataFrame:
     """Quantity of each product taken by applied deliveries arriving before each delivery.
 
     A parallel running sum over the range slices of ``range_slices``: each
@@ -265,8 +265,8 @@ def _taken_before(demand: DataFrame, applied_keys: DataFrame) -> DataFrame:
     product (a window of at most one row per slice), plus a running sum
     within the slice (a window no larger than one slice).
     """
-    d = demand.join(applied_keys.withColumn("_applied", F.lit(True)), KEY, "left").withColumn(
-        "taken", F.when(F.col("_applied"), F.col("qty")).otherwise(F.lit(0))
+    d = demand.join(guess, KEY, "inner").withColumn(
+        "taken", F.when(F.col("applied"), F.col("qty")).otherwise(F.lit(0))
     )
     per_slice = d.groupBy("product_id", "slice").agg(F.sum("taken").alias("slice_taken"))
     earlier_slices = Window.partitionBy("product_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -282,45 +282,39 @@ def _taken_before(demand: DataFrame, applied_keys: DataFrame) -> DataFrame:
     )
 
 
-def _dynamic_rules(prep: Prepared, applied_keys: DataFrame) -> DataFrame:
-    """Per delivery: the rules that depend on earlier applied deliveries."""
-    first_order = _first_applied(prep.orders, applied_keys, "order_id")
-    first_item = _first_applied(prep.lines, applied_keys, "item_id")
+def _dynamic_rows(prep: Prepared, guess: DataFrame) -> DataFrame:
+    """Flag rows for the rules that depend on earlier applied deliveries.
 
-    order_taken = (
-        prep.orders.join(first_order, "order_id", "inner")
-        .where(F.col("first_arr") < F.col("arr"))
-        .select(*KEY)
-        .distinct()
-        .withColumn("d_order_key", F.lit(True))
+    ``guess`` holds every delivery's key and its current ``applied`` flag.
+    An order or item counts as stored from the earliest applied delivery
+    that holds it; stock counts as taken by applied deliveries that arrived
+    earlier.
+    """
+    o = prep.orders.join(guess, KEY, "inner")
+    li = prep.lines.join(guess, KEY, "inner")
+    first_arr = F.min(F.when(F.col("applied"), F.col("arr"))).alias("first_arr")
+    first_order = o.groupBy("order_id").agg(first_arr)
+    first_item = li.groupBy("item_id").agg(first_arr)
+    order_rows = o.join(first_order, "order_id", "left").select(
+        *KEY, (F.col("first_arr") < F.col("arr")).alias("d_order_key")
     )
-    item_taken = (
-        prep.lines.join(first_item, "item_id", "inner")
-        .where(F.col("first_arr") < F.col("arr"))
-        .select(*KEY)
-        .distinct()
-        .withColumn("d_line_key", F.lit(True))
+    line_rows = (
+        li.join(first_item, "item_id", "left")
+        .join(first_order.withColumnRenamed("first_arr", "order_arr"), "order_id", "left")
+        .select(
+            *KEY,
+            (F.col("first_arr") < F.col("arr")).alias("d_line_key"),
+            (F.col("orphan") & (F.col("order_arr").isNull() | (F.col("order_arr") >= F.col("arr")))).alias(
+                "d_line_order"
+            ),
+        )
     )
-    orphans = prep.lines.where(F.col("orphan"))
-    still_orphan = (
-        orphans.join(first_order, "order_id", "left")
-        .where(F.col("first_arr").isNull() | (F.col("first_arr") >= F.col("arr")))
-        .select(*KEY)
-        .distinct()
-        .withColumn("d_line_order", F.lit(True))
+    stock_rows = _taken_before(prep.demand, guess).select(
+        *KEY, (F.col("stock0").isNull() | (F.col("stock0") - F.col("taken_before") < F.col("qty"))).alias("d_stock")
     )
-    short = (
-        _taken_before(prep.demand, applied_keys)
-        .where(F.col("stock0").isNull() | (F.col("stock0") - F.col("taken_before") < F.col("qty")))
-        .select(*KEY)
-        .distinct()
-        .withColumn("d_stock", F.lit(True))
+    return order_rows.unionByName(line_rows, allowMissingColumns=True).unionByName(
+        stock_rows, allowMissingColumns=True
     )
-    out = prep.deliveries.select(*KEY)
-    for part in (order_taken, item_taken, still_orphan, short):
-        out = out.join(part, KEY, "left")
-    return out.select(*KEY, *[F.coalesce(F.col(c), F.lit(False)).alias(c)
-                              for c in ("d_order_key", "d_line_key", "d_line_order", "d_stock")])
 
 
 @dataclass
@@ -340,22 +334,22 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
     """
     static = cut_lineage(prep.deliveries)
     prep = Prepared(static, cut_lineage(prep.orders), cut_lineage(prep.lines), range_slices(prep.demand))
-    guess = static.select(*KEY, (_static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")).alias("applied"))
+    first_guess = _static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")
+    guess = static.select(*KEY, first_guess.alias("applied"))
     rounds = 0
     while True:
         rounds += 1
-        applied = guess.where("applied").select(*KEY)
-        dyn = _dynamic_rules(prep, applied)
-        decided = (
-            static.join(dyn, KEY, "inner")
-            .join(guess.withColumnRenamed("applied", "_before"), KEY, "inner")
-            .withColumn(
-                "applied",
-                _static_ok() & ~F.col("d_order_key") & ~F.col("d_line_key") & ~F.col("d_line_order")
-                & ~F.col("d_stock"),
-            )
+        combined = (
+            static.unionByName(guess.withColumnRenamed("applied", "_before"), allowMissingColumns=True)
+            .unionByName(_dynamic_rows(prep, guess), allowMissingColumns=True)
+        )
+        decided = combined.groupBy(*KEY).agg(
+            F.min("arr").alias("arr"), *_any(STATIC_FLAGS), *_any(DYNAMIC_FLAGS), *_any(("_before",))
         )
-        decided = cut_lineage(decided)
+        applied = _static_ok()
+        for flag in DYNAMIC_FLAGS:
+            applied = applied & ~F.col(flag)
+        decided = cut_lineage(decided.withColumn("applied", applied))
         changed = decided.where(F.col("applied") != F.col("_before")).limit(1).count()
         guess = decided.select(*KEY, "applied")
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):

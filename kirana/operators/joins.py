@@ -38,15 +38,23 @@ def keys_of(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def present_keys(stored: DataFrame, key: str, probe: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def present_keys(
+    stored: DataFrame, key: str, probe: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Distinct non-null ``key`` values of ``probe`` that also occur in ``stored``.
 
     For checking a few incoming keys against a large stored table: the
     probe's distinct keys are broadcast when their count allows, so the
     stored table is scanned (one column) and probed in place, never shuffled.
-    Beyond ``max_rows`` both sides are shuffled on the key instead.
+    ``small`` passes a bound the caller has already proven (for example the
+    probe's row count); when None the distinct keys are counted. Beyond the
+    bound both sides are shuffled on the key instead.
     """
-    wanted = bounded_broadcast(keys_of(probe, key), max_rows)
+    wanted = keys_of(probe, key)
+    if small is None:
+        wanted = bounded_broadcast(wanted, max_rows)
+    elif small:
+        wanted = F.broadcast(wanted)
     return stored.select(key).join(wanted, key, "left_semi").distinct()
 
 

@@ -12,7 +12,8 @@ A version lists, for every table, all the Parquet folders that make it up:
 the stored base folder plus appended parts, or a rewritten folder. Readers
 take the highest committed version; data folders without a commit record
 are never read. Nothing is deleted or overwritten. One writer per store is
-assumed; no isolation between concurrent writers is claimed.
+assumed (a store object keeps the log it read until it commits); no
+isolation between concurrent writers is claimed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
@@ -41,49 +41,48 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base)
+        self._cache: list | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _log(self) -> DataFrame:
-        """The commit records; none before the first commit (which creates the log)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-            log.limit(0).collect()
-            return log
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+    def _records(self) -> list:
+        """The commit records, read once and kept until this store commits again.
+
+        The log holds a few rows per version (one per table part), so it is
+        collected whole. Before the first commit there is no log.
+        """
+        if self._cache is None:
+            try:
+                self._cache = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._cache = []
+        return self._cache
 
     def version(self) -> int:
-        latest = self._log().agg(F.max("version")).first()[0]
-        return int(latest or 0)
+        return max((r["version"] for r in self._records()), default=0)
 
     def parts(self, version: int | None = None) -> dict[str, list[str]]:
         """Parquet folders of every table at ``version`` (latest when None)."""
         version = self.version() if version is None else version
         out = {name: [path] for name, path in self.base.items()}
-        if version == 0:
-            return out
-        rows = self._log().where(F.col("version") == version).select("table_name", "part").collect()
         listed: dict[str, list[str]] = {}
-        for r in rows:
-            listed.setdefault(r["table_name"], []).append(r["part"])
+        for r in self._records():
+            if r["version"] == version:
+                listed.setdefault(r["table_name"], []).append(r["part"])
         out.update(listed)
         return out
 
     def tags(self) -> set[str]:
         """Tags of every committed version."""
-        return {r["tag"] for r in self._log().select("tag").distinct().collect()}
+        return {r["tag"] for r in self._records()}
 
     def tag(self, version: int | None = None) -> str | None:
         version = self.version() if version is None else version
-        if version == 0:
-            return None
-        row = self._log().where(F.col("version") == version).select("tag").first()
-        return row["tag"] if row else None
+        return next((r["tag"] for r in self._records() if r["version"] == version), None)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         paths = self.parts(version)[name]
@@ -130,4 +129,5 @@ class TableStore:
             listing += [(new, name, p, tag) for p in parts[name]]
         record = self.spark.createDataFrame(listing, _LOG_SCHEMA).coalesce(1)
         record.write.mode("append").json(self.log_path)
+        self._cache = None
         return new
