@@ -44,3 +44,14 @@ def parse_currency(col: Column, strict: bool = True) -> Column:
     else:
         value = value.when(~is_number, F.lit(None).cast("double"))
     return value.otherwise(text.cast("double"))
+
+
+def capitalized(col: Column) -> Column:
+    """Surrounding white space removed, first letter upper-case, the rest lower-case."""
+    text = strip_space(col)
+    return F.concat(F.upper(text.substr(1, 1)), F.lower(text.substr(F.lit(2), F.length(text))))
+
+
+def folded(col: Column) -> Column:
+    """Surrounding white space removed and lower-cased, for comparing identifiers such as emails."""
+    return F.lower(strip_space(col))

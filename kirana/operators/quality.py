@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kirana.functions.text import folded
 from kirana.operators.joins import keys_of
 from kirana.sources.schema import STORED_AS, TableSpec
 
@@ -60,6 +61,21 @@ def shared_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def folded_collisions(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Values of ``column`` shared by several rows once case and surrounding space are ignored.
+
+    One row per folded value held by more than one ``key``: the folded
+    value, ``holders`` (distinct keys) and ``spellings`` (distinct raw
+    forms). Rows with a null value never collide.
+    """
+    raw = df.where(F.col(column).isNotNull()).select(key, F.col(column).alias("_raw"))
+    return (
+        raw.groupBy(folded(F.col("_raw")).alias(column))
+        .agg(F.count_distinct(key).alias("holders"), F.count_distinct("_raw").alias("spellings"))
+        .where(F.col("holders") > 1)
+    )
+
+
 def key_violation_rows(df: DataFrame, key: str) -> DataFrame:
     """Number of rows whose key is null or shared with another row (one row, ``violations``)."""
     return repeated_keys(df, key).agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions import sketch
 from kirana.functions.money import line_value, price_tier
+from kirana.functions.text import capitalized
 from kirana.operators.joins import bounded_broadcast, keys_of, with_unmatched
 
 DELIVERED = "Delivered"
@@ -116,6 +117,25 @@ def revenue_by_status(orders: DataFrame) -> DataFrame:
     )
 
 
+def status_revenue_cleaned(orders: DataFrame) -> DataFrame:
+    """Order count and revenue per status once spacing and case are fixed.
+
+    ``Delivered``, ``delivered`` and `` DELIVERED`` become one group;
+    ``spellings`` counts the raw forms folded into it. A null status stays
+    its own group. Highest revenue first.
+    """
+    raw = orders.select(F.col("status").alias("_raw"), "total_amount")
+    return (
+        raw.groupBy(capitalized(F.col("_raw")).alias("status"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.count_distinct("_raw").alias("spellings"),
+        )
+        .orderBy(F.col("total_revenue").desc_nulls_last())
+    )
+
+
 def conditional_counts(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     """Counts of rows with ``status`` and with another non-null status, in one scan.
 

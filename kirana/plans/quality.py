@@ -53,6 +53,19 @@ WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
 """
 
 
+def email_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails shared by several customers once case and surrounding space are ignored."""
+    customers = read_table(spark, data_dir, "customers")
+    return quality.folded_collisions(customers, "customer_id", "email")
+
+
+EMAIL_COLLISIONS_SQL = """
+SELECT lower(regexp_replace(email, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS email,
+       COUNT(DISTINCT customer_id) AS holders, COUNT(DISTINCT email) AS spellings
+FROM customers WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT customer_id) > 1
+"""
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the nineteen required columns."""
     return quality.not_null_report(sales_tables(spark, data_dir), SALES_SPECS)

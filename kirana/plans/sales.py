@@ -204,6 +204,23 @@ FROM shop_orders GROUP BY status ORDER BY total_revenue DESC NULLS LAST
 """
 
 
+def status_revenue_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and revenue per status once spacing and case are fixed."""
+    return sales.status_revenue_cleaned(read_table(spark, data_dir, "shop_orders"))
+
+
+STATUS_REVENUE_CLEANED_SQL = """
+WITH s AS (
+  SELECT status AS raw, total_amount,
+         regexp_replace(status, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS t
+  FROM shop_orders
+)
+SELECT upper(substr(t, 1, 1)) || lower(substr(t, 2)) AS status, COUNT(*) AS order_count,
+       SUM(total_amount) AS total_revenue, COUNT(DISTINCT raw) AS spellings
+FROM s GROUP BY 1 ORDER BY total_revenue DESC NULLS LAST
+"""
+
+
 def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered and not-delivered order counts in one row."""
     return sales.conditional_counts(read_table(spark, data_dir, "shop_orders"))

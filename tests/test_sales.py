@@ -44,19 +44,28 @@ CASES = {
     "reconcile_order_totals": (jobs.reconcile_order_totals, jobs.RECONCILE_ORDER_TOTALS_SQL),
     "order_key_conflicts": (jobs.order_key_conflicts, jobs.ORDER_KEY_CONFLICTS_SQL),
     "sql_query": (jobs.sql_query, jobs.SQL_QUERY_SQL),
+    "status_revenue_cleaned": (jobs.status_revenue_cleaned, jobs.STATUS_REVENUE_CLEANED_SQL),
     "preview_rows": (jobs.preview_rows, jobs.PREVIEW_ROWS_SQL),
 }
 
-# Jobs whose row order is part of the result, and the column that orders it.
+# Jobs whose row order is part of the result: the column that orders it, and
+# whether it runs descending (nulls last) or ascending.
 ORDERED_BY = {
-    "revenue_by_status": "total_revenue",
-    "sql_query": "total_revenue",
-    "sort_desc": "unit_price",
-    "preview_rows": "customer_id",
-    "top_products_by_revenue": "rank",
+    "revenue_by_status": ("total_revenue", True),
+    "sql_query": ("total_revenue", True),
+    "status_revenue_cleaned": ("total_revenue", True),
+    "sort_desc": ("unit_price", True),
+    "preview_rows": ("customer_id", False),
+    "top_products_by_revenue": ("rank", False),
 }
 
 
+def _in_order(values, descending):
+    present = [v for v in values if v is not None]
+    assert values[: len(present)] == present, "nulls come last"
+    assert present == sorted(present, reverse=descending)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(name, spark, sf, duck):
     job, sql = CASES[name]
@@ -65,8 +74,8 @@ def test_matches_sql(name, spark, sf, duck):
     want = plain_rows(duck.execute(sql).fetchall())
     assert_same_rows(got, want)
     if name in ORDERED_BY:
-        pos = df.columns.index(ORDERED_BY[name])
-        assert [r[pos] for r in got] == [r[pos] for r in want]
+        column, descending = ORDERED_BY[name]
+        _in_order([r[df.columns.index(column)] for r in got], descending)
 
 
 def test_approx_monthly_customers_within_five_percent(spark, sf, duck):
