@@ -23,8 +23,12 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Appended folders a table may collect before they are merged into one.
+MAX_PARTS = 32
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -47,48 +51,83 @@ class TableStore:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _records(self) -> list:
-        """The commit records, read once and kept until this store commits again.
-
-        The log holds a few rows per version (one per table part), so it is
-        collected whole. Before the first commit there is no log.
+    def _log(self) -> DataFrame | None:
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            log.limit(0).collect()
+            return log
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _snapshot(self) -> tuple[int, list, set[str]]:
+        """Latest version, its records and every tag; read once until this store commits.
+
+        Only the latest version's records (a bounded number, see
+        ``MAX_PARTS``) and the distinct tags reach the driver, however long
+        the log grows. Before the first commit there is no log.
         """
         if self._cache is None:
-            try:
-                self._cache = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
-            except AnalysisException as err:
-                if err.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._cache = []
+            log = self._log()
+            if log is None:
+                self._cache = (0, [], set())
+            else:
+                summary = log.agg(F.max("version").alias("v"), F.collect_set("tag").alias("tags")).first()
+                latest = int(summary["v"] or 0)
+                rows = log.where(F.col("version") == latest).collect()
+                self._cache = (latest, rows, set(summary["tags"] or []))
         return self._cache
 
     def version(self) -> int:
-        return max((r["version"] for r in self._records()), default=0)
+        return self._snapshot()[0]
 
     def parts(self, version: int | None = None) -> dict[str, list[str]]:
         """Parquet folders of every table at ``version`` (latest when None)."""
-        version = self.version() if version is None else version
+        latest, rows, _ = self._snapshot()
+        if version is not None and version != latest:
+            log = self._log()
+            rows = log.where(F.col("version") == version).collect() if log is not None else []
         out = {name: [path] for name, path in self.base.items()}
         listed: dict[str, list[str]] = {}
-        for r in self._records():
-            if r["version"] == version:
-                listed.setdefault(r["table_name"], []).append(r["part"])
+        for r in rows:
+            listed.setdefault(r["table_name"], []).append(r["part"])
         out.update(listed)
         return out
 
     def tags(self) -> set[str]:
         """Tags of every committed version."""
-        return {r["tag"] for r in self._records()}
+        return self._snapshot()[2]
 
     def tag(self, version: int | None = None) -> str | None:
-        version = self.version() if version is None else version
-        return next((r["tag"] for r in self._records() if r["version"] == version), None)
+        latest, rows, _ = self._snapshot()
+        if version is not None and version != latest:
+            log = self._log()
+            rows = log.where(F.col("version") == version).collect() if log is not None else []
+        return rows[0]["tag"] if rows else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         paths = self.parts(version)[name]
         frames = [self.spark.read.parquet(p) for p in paths]
         return reduce(lambda a, b: a.unionByName(b), frames)
 
+    def _merged(self, name: str, parts: list[str], version: int) -> list[str]:
+        """``parts`` with the appended folders merged into one once there are more than ``MAX_PARTS``.
+
+        The base folder is kept as it is; only the appended parts (each one
+        commit's rows) are rewritten, so the cost is bounded by what was
+        appended, and every version lists a bounded number of folders.
+        """
+        base = [p for p in parts if p == self.base.get(name)]
+        added = [p for p in parts if p != self.base.get(name)]
+        if len(added) <= MAX_PARTS:
+            return parts
+        merged = self._data_path(name, version) + "-merged"
+        reduce(lambda a, b: a.unionByName(b), [self.spark.read.parquet(p) for p in added]).write.mode(
+            "errorifexists"
+        ).parquet(merged)
+        return base + [merged]
+
     def _data_path(self, name: str, version: int) -> str:
         # A unique folder per attempt: a retry after a failed commit never
         # meets the folders the failed attempt left behind.
@@ -115,7 +154,7 @@ class TableStore:
         for name, rows in (appended or {}).items():
             path = self._data_path(name, new)
             rows.write.mode("errorifexists").parquet(path)
-            listing += [(new, name, p, tag) for p in parts.get(name, []) + [path]]
+            listing += [(new, name, p, tag) for p in self._merged(name, parts.get(name, []), new) + [path]]
         for name, rows in (rebased or {}).items():
             path = self._data_path(name, new)
             rows.write.mode("errorifexists").parquet(path)
