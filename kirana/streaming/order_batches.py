@@ -8,9 +8,11 @@ of tagged rows. Each trigger:
    decided so far, checks and applies just those deliveries, in arrival
    order, against the current tables;
 3. otherwise (a late delivery, or more rows of a delivery seen before)
-   decides every delivery seen so far again, in arrival order, against the
-   stored base tables, so a late delivery is never dropped and the tables
-   always equal applying all deliveries seen in arrival order;
+   keeps the decisions of every delivery that arrived before the earliest
+   one it brings, and decides that one and all later ones again, in arrival
+   order, against the stored tables plus the effects of the kept applied
+   deliveries; a late delivery is never dropped, and the tables always equal
+   applying all deliveries seen in arrival order;
 4. commits the incoming rows, the changed tables and the decisions as one
    new version of a ``TableStore``.
 
@@ -86,9 +88,26 @@ def apply_trigger(store: TableStore, rows: DataFrame, epoch: int) -> None:
         all_orders = store.read("incoming_orders").unionByName(new_orders)
         all_lines = store.read("incoming_lines").unionByName(new_lines)
         base = {n: store.spark.read.parquet(store.base[n]) for n in STORED}
-        prep = ops.prepare(all_orders, all_lines, *[base[n] for n in STORED])
+        # Deliveries arriving before the earliest new one keep their decisions;
+        # only the rest are decided again, against the base tables plus the
+        # effects of the earlier applied deliveries.
+        earlier = arrived_before(first["t"], first["b"])
+        kept = report.where(earlier)
+        kept_applied = kept.where("applied").select(*ops.KEY)
+        state = {
+            "shop_orders": base["shop_orders"].unionByName(ops.applied_orders(all_orders, kept_applied)),
+            "order_items": base["order_items"].unionByName(
+                ops.applied_lines(all_lines, kept_applied), allowMissingColumns=True
+            ),
+            "products": ops.lower_stock(base["products"], ops.units_taken(all_lines, kept_applied)),
+            "customers": base["customers"],
+        }
+        prep = ops.prepare(
+            all_orders.where(~earlier), all_lines.where(~earlier), *[state[n] for n in STORED]
+        )
         fold = ops.apply_in_arrival_order(prep)
-        applied = fold.report.where("applied").select(*ops.KEY)
+        decided = kept.unionByName(fold.report)
+        applied = decided.where("applied").select(*ops.KEY)
         store.commit(
             appended={"incoming_orders": new_orders, "incoming_lines": new_lines},
             rebased={
@@ -97,13 +116,19 @@ def apply_trigger(store: TableStore, rows: DataFrame, epoch: int) -> None:
             },
             replaced={
                 "products": ops.lower_stock(base["products"], ops.units_taken(all_lines, applied)),
-                "delivery_report": fold.report,
+                "delivery_report": decided,
             },
             tag=tag,
         )
     rows.unpersist()
 
 
+def arrived_before(received_at, batch_id) -> F.Column:
+    """True for deliveries that come before (received_at, batch_id) in arrival order."""
+    t = F.lit(received_at).cast("timestamp_ntz")
+    return (F.col("received_at") < t) | ((F.col("received_at") == t) & (F.col("batch_id") < F.lit(batch_id)))
+
+
 def start_order_batch_stream(
     spark: SparkSession,
     data_dir: str,
