@@ -233,3 +233,26 @@ def test_rejected_batch_writes_nothing(spark, sf, tmp_path):
     row = jobs.process_delivery(spark, sf, bad, state_dir=str(state)).collect()[0]
     assert not row.applied and "quantity" in row.failed_rules
     assert not state.exists()
+
+
+def test_fold_with_scarce_stock_matches_sequential_fold(spark):
+    import random
+
+    rng = random.Random(11)
+    stock = {1: 60, 2: 40, 3: 500}
+    orders, lines = [], []
+    for b in range(80):
+        t = T0 + dt.timedelta(minutes=b)
+        orders.append((b, 1000 + b, 7, dt.date(2026, 1, 1), "Pending", 5.0, t))
+        for k, p in enumerate(rng.sample([1, 2, 3], rng.choice([1, 2, 3]))):
+            lines.append((b, 10000 + b * 10 + k, 1000 + b, p, rng.randint(1, 4), 1.0, 0.0, t))
+    fold = ops.apply_in_arrival_order(_frames(spark, orders, lines, list(stock.items())))
+    got = sorted((r.batch_id, r.applied, list(r.failed_rules)) for r in fold.report.collect())
+    data = {
+        "orders": {1}, "items": {1}, "customers": {7}, "stock": dict(stock),
+        "batches": [(o[0], o[6], o[1], o[2], o[4], o[5]) for o in orders],
+        "lines": [(li[0], li[7], li[1], li[2], li[3], li[4], li[5], li[6]) for li in lines],
+    }
+    want = sorted((r[0], r[2], r[3]) for r in _fold(data)[0])
+    assert got == want
+    assert any(not applied for _, applied, _ in got)
