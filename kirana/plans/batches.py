@@ -72,11 +72,16 @@ def _first_delivery_of(batches: DataFrame, batch_id: int):
 # Checking
 
 
+def report_columns(report: DataFrame, *columns: str) -> DataFrame:
+    """Delivery key and ``columns``, with ``received_at`` as a session-zone timestamp."""
+    return report.select("batch_id", F.col("received_at").cast("timestamp").alias("received_at"), *columns)
+
+
 def batch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery checked alone against the stored tables, none applied."""
     batches, lines = _incoming(spark, data_dir)
     prep = ops.prepare(batches, lines, *[read_table(spark, data_dir, n) for n in STORED])
-    return ops.static_report(prep)
+    return report_columns(ops.static_report(prep), "valid", "failed_rules")
 
 
 def first_valid_batch(spark: SparkSession, data_dir: str) -> int | None:
@@ -240,7 +245,7 @@ def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | No
 def apply_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with whether it was applied and the rules it broke."""
     store = apply_all_deliveries(spark, data_dir)
-    return store.read("delivery_report").select(*ops.KEY, "applied", "failed_rules")
+    return report_columns(store.read("delivery_report"), "applied", "failed_rules")
 
 
 def stock_after_batches(spark: SparkSession, data_dir: str) -> DataFrame:

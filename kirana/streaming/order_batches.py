@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import batches as ops
+from kirana.plans.batches import report_columns
 from kirana.session import work_dir
 from kirana.sources.store import TableStore
 from kirana.sources.tables import table_path
@@ -160,4 +161,4 @@ def stream_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         state_dir,
     )
     query.awaitTermination()
-    return store.read("delivery_report").select(*ops.KEY, "applied", "failed_rules")
+    return report_columns(store.read("delivery_report"), "applied", "failed_rules")

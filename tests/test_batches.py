@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
@@ -236,8 +237,6 @@ def test_rejected_batch_writes_nothing(spark, sf, tmp_path):
 
 
 def test_fold_with_scarce_stock_matches_sequential_fold(spark):
-    import random
-
     rng = random.Random(11)
     stock = {1: 60, 2: 40, 3: 500}
     orders, lines = [], []
