@@ -55,9 +55,12 @@ def _incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "order_batches"), read_table(spark, data_dir, "batch_lines")
 
 
-def first_deliveries(batches: DataFrame) -> DataFrame:
-    """The first delivery (earliest ``received_at``) of every batch."""
-    return batches.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+def first_deliveries(batches: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The first delivery (earliest ``received_at`` over order and line rows) of every batch."""
+    keys = batches.select(*ops.KEY)
+    if lines is not None:
+        keys = keys.unionByName(lines.select(*ops.KEY))
+    return keys.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
 
 
 def _delivery_rows(df: DataFrame, batch_id: int, received_at) -> DataFrame:
@@ -87,7 +90,7 @@ def batch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_valid_batch(spark: SparkSession, data_dir: str) -> int | None:
     """Smallest batch id whose first delivery breaks no rule."""
     batches, lines = _incoming(spark, data_dir)
-    firsts = first_deliveries(batches)
+    firsts = first_deliveries(batches, lines)
     prep = ops.prepare(
         batches.join(firsts, ops.KEY, "left_semi"),
         lines.join(firsts, ops.KEY, "left_semi"),
@@ -99,7 +102,7 @@ def first_valid_batch(spark: SparkSession, data_dir: str) -> int | None:
 def first_batch_with_zero_quantity(spark: SparkSession, data_dir: str) -> int | None:
     """Smallest batch id whose first delivery holds a line of quantity 0."""
     batches, lines = _incoming(spark, data_dir)
-    firsts = first_deliveries(batches)
+    firsts = first_deliveries(batches, lines)
     zero = lines.where(F.col("quantity") == 0).join(firsts, ops.KEY, "left_semi")
     return zero.agg(F.min("batch_id")).first()[0]
 
@@ -122,7 +125,7 @@ def process_delivery(
     """
     store = _store(spark, data_dir, state_dir, "order_batch")
     batches, lines = _incoming(spark, data_dir)
-    received_at = _first_delivery_of(batches, batch_id)
+    received_at = _first_delivery_of(batches.select(*ops.KEY).unionByName(lines.select(*ops.KEY)), batch_id)
     b = _delivery_rows(batches, batch_id, received_at)
     ls = _delivery_rows(lines, batch_id, received_at)
     check = ops.static_report(_prepare(store, b, ls)).first()
