@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,3 +190,16 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         value = F.col(f.name) if f.name in present else F.lit(None)
         cols.append(value.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def rows_to_table(spark: SparkSession, rows: list[tuple], spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+    """Literal rows, given by position, as a DataFrame of the declared table.
+
+    ``columns`` names the positions when the rows give only some columns, as
+    an INSERT with a column list does; the rest get their declared default.
+    Values are converted to the declared types by Spark; nothing is checked.
+    """
+    names = columns or spec.columns
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    given = T.StructType([T.StructField(n, types[n], True) for n in names])
+    return conform(spark.createDataFrame(rows, given), spec)

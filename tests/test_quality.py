@@ -9,7 +9,9 @@ from compare import assert_same_rows, plain_rows, spark_rows
 
 from kirana.operators import quality
 from kirana.plans import quality as jobs
-from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, apply_defaults, conform
+from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, apply_defaults, conform, rows_to_table
+
+D = dt.date(2026, 1, 1)
 
 CASES = {
     "check_primary_key": (jobs.check_primary_key, jobs.CHECK_PRIMARY_KEY_SQL),
@@ -109,3 +111,12 @@ def test_row_rules_single_scan(spark, sf):
     plan = quality.row_rule_counts(tables["order_items"], ORDER_ITEMS)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == 1
+
+
+def test_rows_to_table_by_position_with_defaults(spark):
+    full = rows_to_table(spark, [(1, 7, D, "Shipped", 10.0)], ORDERS)
+    assert full.columns == ORDERS.columns and full.collect()[0].status == "Shipped"
+    partial = rows_to_table(spark, [(2, 7, D, 5.0)], ORDERS, ["order_id", "customer_id", "order_date", "total_amount"])
+    assert tuple(partial.collect()[0]) == (2, 7, D, "Pending", 5.0)
+    items = rows_to_table(spark, [(1, 2, 3, 4, 5.0)], ORDER_ITEMS, ["item_id", "order_id", "product_id", "quantity", "unit_price"])
+    assert items.collect()[0].discount_pct == 0.0
