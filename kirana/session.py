@@ -3,11 +3,13 @@
 Jobs that must write (cleaned CSV files, new table versions, lineage cuts)
 write below the folder the cluster names in ``spark.checkpoint.dir``. That
 folder is shared by every executor, so a lost executor never takes written
-state with it. The library never invents a machine-local folder.
+state with it. Only a local-mode session without one gets a temporary
+folder; on a cluster the library never invents a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +50,22 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, as the cluster set it."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, as the cluster set it.
+
+    Only a session running in local mode, where every task shares one
+    machine, gets a fresh temporary folder when none is set; on a cluster an
+    unset folder is an error, since a machine-local folder would not survive
+    the loss of that machine.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="kirana-checkpoints-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
