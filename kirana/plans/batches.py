@@ -230,15 +230,16 @@ def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | No
     fold = ops.apply_in_arrival_order(_prepare(store, batches, lines))
     report = fold.report
     applied = report.where("applied").select(*ops.KEY)
+    taken = ops.units_taken(lines, applied)
     store.commit(
         appended={
             "shop_orders": ops.applied_orders(batches, applied),
             "order_items": ops.applied_lines(lines, applied),
         },
         replaced={
-            "products": ops.lower_stock(store.read("products"), ops.units_taken(lines, applied)),
+            "products": ops.lower_stock(store.read("products"), taken),
             "delivery_report": report,
-            "units_taken": ops.units_taken(lines, applied),
+            "units_taken": taken,
         },
         tag=ALL_DELIVERIES,
     )

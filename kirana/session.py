@@ -15,13 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
-# splitting, and Arrow for the few pandas hand-offs.
+# splitting, Arrow for the few pandas hand-offs, and streaming state kept in
+# RocksDB on local disk rather than in executor memory (the listing stream's
+# deduplication state grows with the distinct rows seen).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
