@@ -1,6 +1,6 @@
-"""Cleaning scraped product listings.
+"""Cleaning scraped product listings and typed-in customer details.
 
-The cleaning job runs, in this order: fill gaps, drop repeated rows, parse
+The listing cleaning job runs, in this order: fill gaps, drop repeated rows, parse
 the price text, derive the amount. The order matters: rows that differ only
 by a missing versus a zero discount merge (the fill runs first), while rows
 that differ only by how the price is written (``₹1,000`` and ``1000``) both
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.functions.missing import is_floating, nan_to_null
-from kirana.functions.text import parse_currency
+from kirana.functions.text import folded, parse_currency, strip_space
 
 # Constants that fill the gaps of six listing columns.
 FILL_VALUES = {
@@ -105,3 +105,21 @@ def filter_threshold(df: DataFrame, threshold: float = 4.0, column: str = "ratin
     """Rows rated strictly above ``threshold``; null and NaN ratings are out."""
     c = F.col(column)
     return df.where((c > F.lit(threshold)) & ~F.isnan(c))
+
+
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """The customer register with typed-in text made consistent.
+
+    Names and cities lose surrounding white space; states also get each word
+    capitalised (``debeia `` becomes ``Debeia``); emails are trimmed and
+    lower-cased. Keys, dates and the premium flag are unchanged, nulls stay
+    null, and no row is added or removed. One projection, no shuffle.
+    """
+    fixes = {
+        "first_name": strip_space(F.col("first_name")),
+        "last_name": strip_space(F.col("last_name")),
+        "city": strip_space(F.col("city")),
+        "state": F.initcap(strip_space(F.col("state"))),
+        "email": folded(F.col("email")),
+    }
+    return customers.select(*[fixes.get(c, F.col(c)).alias(c) for c in customers.columns])

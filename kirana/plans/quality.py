@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators import quality
+from kirana.operators import clean, quality
 from kirana.session import work_dir
 from kirana.sources.schema import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SALES_SPECS, STORED_AS, conform
 from kirana.sources.tables import read_table
@@ -66,6 +66,23 @@ FROM customers WHERE email IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT customer
 """
 
 
+def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer register with spacing, state case and email case made consistent."""
+    return clean.clean_customers(read_table(spark, data_dir, "customers"))
+
+
+_STRIP = "regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, {_STRIP.format(c="first_name")} AS first_name, {_STRIP.format(c="last_name")} AS last_name,
+       lower({_STRIP.format(c="email")}) AS email, {_STRIP.format(c="city")} AS city,
+       array_to_string(list_transform(string_split(lower({_STRIP.format(c="state")}), ' '),
+                                      lambda w: upper(w[1:1]) || w[2:]), ' ') AS state,
+       join_date, is_premium
+FROM customers
+"""
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the nineteen required columns."""
     return quality.not_null_report(sales_tables(spark, data_dir), SALES_SPECS)

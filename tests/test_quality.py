@@ -17,6 +17,7 @@ CASES = {
     "check_primary_key": (jobs.check_primary_key, jobs.CHECK_PRIMARY_KEY_SQL),
     "check_unique": (jobs.check_unique, jobs.CHECK_UNIQUE_SQL),
     "email_collisions": (jobs.email_collisions, jobs.EMAIL_COLLISIONS_SQL),
+    "clean_customers": (jobs.clean_customers, jobs.CLEAN_CUSTOMERS_SQL),
     "check_not_null": (jobs.check_not_null, jobs.CHECK_NOT_NULL_SQL),
     "check_range": (jobs.check_range, jobs.CHECK_RANGE_SQL),
     "check_domain": (jobs.check_domain, jobs.CHECK_DOMAIN_SQL),
