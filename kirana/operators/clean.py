@@ -74,10 +74,6 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def with_price(df: DataFrame, text: str = "final_price", alias: str = "price", strict: bool = True) -> DataFrame:
-    return df.withColumn(alias, parse_currency(F.col(text), strict))
-
-
 def derive_amount(price: F.Column, quantity: F.Column) -> F.Column:
     """Price times quantity as a double; null when either is null. No rounding."""
     return price * quantity.cast("double")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators import sales
+from kirana.operators import profile, sales
 from kirana.sources.sql import run_sql
 from kirana.sources.tables import read_table
 
@@ -39,7 +39,7 @@ PROJECT_COLUMNS_SQL = "SELECT first_name, last_name, city FROM customers"
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` customers with the smallest ids, in id order (a top-k, not a sort)."""
-    return read_table(spark, data_dir, "customers").orderBy("customer_id").limit(n)
+    return profile.preview(read_table(spark, data_dir, "customers"), "customer_id", n)
 
 
 PREVIEW_ROWS_SQL = "SELECT * FROM customers ORDER BY customer_id LIMIT 5"

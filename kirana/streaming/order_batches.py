@@ -53,7 +53,7 @@ def _keys(df: DataFrame) -> DataFrame:
 def apply_trigger(store: TableStore, rows: DataFrame, epoch: int) -> None:
     """Check and apply the deliveries of one trigger (see the module notes)."""
     tag = f"epoch {epoch}"
-    if tag in store.tags():
+    if tag in store.tags() or rows.isEmpty():
         return
     rows = rows.persist()
     new_orders = rows.where(F.col("kind") == "order").select(*_ORDER_COLS)
