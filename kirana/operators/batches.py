@@ -82,25 +82,6 @@ def arrival() -> Column:
     return F.struct(F.col("received_at").alias("t"), F.col("batch_id").alias("b"))
 
 
-@dataclass
-class Prepared:
-    """Delivery rows with every rule that depends only on the stored tables.
-
-    ``deliveries``: one row per delivery - key, ``arr`` and a boolean column
-    per static rule.
-    ``orders``: the deliveries' order rows with ``arr``.
-    ``lines``: the deliveries' line rows with ``arr``, ``orphan`` (order
-    neither in the delivery nor stored).
-    ``demand``: per delivery and known product, ``qty`` (summed quantity)
-    and ``stock0`` (stored stock).
-    """
-
-    deliveries: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    demand: DataFrame
-
-
 STATIC_FLAGS = (
     "s_order_key", "customer", "status", "total", "product", "quantity", "price", "discount",
     "s_line_key", "s_line_order", "s_stock",
@@ -113,6 +94,64 @@ def _any(flags: tuple[str, ...]) -> list[Column]:
     return [(F.coalesce(F.max(F.col(c).cast("int")), F.lit(0)) > 0).alias(c) for c in flags]
 
 
+@dataclass
+class Prepared:
+    """The incoming rows with every fact that depends only on the stored tables.
+
+    ``order_facts``: one row per incoming order row - key, ``arr``,
+    ``order_id`` and the order rules (``s_order_key``, ``customer``,
+    ``status``, ``total``).
+    ``line_facts``: one row per incoming line row - key, ``arr``, ids,
+    ``quantity``, ``stock0`` (stored stock, null for an unknown product),
+    ``orphan`` (order neither in the delivery nor stored) and the line rules.
+
+    Everything else is derived from these two, so materialising them once
+    (``materialised``) scans the stored tables once, whatever is computed
+    afterwards.
+    """
+
+    order_facts: DataFrame
+    line_facts: DataFrame
+
+    def materialised(self) -> Prepared:
+        return Prepared(cut_lineage(self.order_facts), cut_lineage(self.line_facts))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.order_facts.select(*KEY, "arr", "order_id")
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.line_facts.select(*KEY, "arr", "item_id", "order_id", "orphan")
+
+    @property
+    def demand(self) -> DataFrame:
+        """Per delivery and known product: ``qty`` (summed quantity) and ``stock0``."""
+        return (
+            self.line_facts.where(F.col("_product"))
+            .groupBy(*KEY, "arr", "product_id", "stock0")
+            .agg(F.sum("quantity").alias("qty"))
+        )
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """One row per delivery: key, ``arr`` and one boolean column per static rule."""
+        stock_rows = self.demand.select(
+            *KEY, "arr", (F.col("stock0").isNull() | (F.col("stock0") < F.col("qty"))).alias("s_stock")
+        )
+        line_rows = self.line_facts.select(
+            *KEY, "arr", "product", "quantity_bad", "price", "discount", "s_line_key", "s_line_order"
+        ).withColumnRenamed("quantity_bad", "quantity")
+        flag_rows = (
+            self.order_facts.drop("order_id")
+            .unionByName(line_rows, allowMissingColumns=True)
+            .unionByName(stock_rows, allowMissingColumns=True)
+            .unionByName(_repeated(self.order_facts, "order_id", "s_order_key"), allowMissingColumns=True)
+            .unionByName(_repeated(self.line_facts, "item_id", "s_line_key"), allowMissingColumns=True)
+        )
+        return flag_rows.groupBy(*KEY).agg(F.min("arr").alias("arr"), *_any(STATIC_FLAGS))
+
+
 def prepare(
     batches: DataFrame,
     batch_lines: DataFrame,
@@ -121,13 +160,13 @@ def prepare(
     products: DataFrame,
     customers: DataFrame,
 ) -> Prepared:
-    """Static checks of every delivery against the stored tables.
+    """Facts of every incoming order and line row against the stored tables.
 
-    Each source emits flag rows (order rows, line rows, repeated keys, stock
-    demand) and one aggregation per delivery combines them, instead of a
-    chain of joins. Incoming keys are looked up in the stored tables by
-    broadcasting the incoming keys (their count is bounded by the incoming
-    rows, which are counted once) so the stored tables are only scanned.
+    Each source emits flag rows and one aggregation per delivery combines
+    them (``Prepared.deliveries``), instead of a chain of joins. Incoming
+    keys are looked up in the stored tables by broadcasting the incoming
+    keys (their count is bounded by the incoming rows, which are counted
+    once) so the stored tables are only scanned, never shuffled.
     """
     orders = batches.select(*KEY, *_ORDER_COLS).withColumn("arr", arrival())
     lines = batch_lines.select(*KEY, *_LINE_COLS).withColumn("arr", arrival())
@@ -141,12 +180,13 @@ def prepare(
         products.select("product_id", F.col("stock_qty").alias("stock0"), F.lit(True).alias("_product"))
     )
 
-    order_rows = (
+    order_facts = (
         orders.join(stored_order_ids, "order_id", "left")
         .join(known_customers, "customer_id", "left")
         .select(
             *KEY,
             "arr",
+            "order_id",
             (F.col("order_id").isNull() | F.col("_stored").isNotNull()).alias("s_order_key"),
             F.col("_known").isNull().alias("customer"),
             (F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES)).alias("status"),
@@ -154,42 +194,30 @@ def prepare(
         )
     )
     own_orders = orders.select(*KEY, "order_id").distinct().withColumn("_own", F.lit(True))
-    line_ids = (
+    line_facts = (
         lines.join(own_orders, [*KEY, "order_id"], "left")
         .join(stored_order_ids, "order_id", "left")
         .join(stored_item_ids, "item_id", "left")
         .join(catalogue, "product_id", "left")
-        .withColumn("orphan", F.col("_own").isNull() & F.col("_stored").isNull())
-    )
-    line_rows = line_ids.select(
-        *KEY,
-        "arr",
-        F.col("_product").isNull().alias("product"),
-        (F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("quantity"),
-        (F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("price"),
-        ((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100)).alias("discount"),
-        (F.col("item_id").isNull() | F.col("_stored_item").isNotNull()).alias("s_line_key"),
-        F.col("orphan").alias("s_line_order"),
-    )
-    demand = (
-        line_ids.where(F.col("_product").isNotNull())
-        .groupBy(*KEY, "arr", "product_id", "stock0")
-        .agg(F.sum("quantity").alias("qty"))
-    )
-    stock_rows = demand.select(*KEY, "arr", (F.col("stock0").isNull() | (F.col("stock0") < F.col("qty"))).alias("s_stock"))
-    flag_rows = (
-        order_rows.unionByName(line_rows, allowMissingColumns=True)
-        .unionByName(stock_rows, allowMissingColumns=True)
-        .unionByName(_repeated(orders, "order_id", "s_order_key"), allowMissingColumns=True)
-        .unionByName(_repeated(lines, "item_id", "s_line_key"), allowMissingColumns=True)
-    )
-    table = flag_rows.groupBy(*KEY).agg(F.min("arr").alias("arr"), *_any(STATIC_FLAGS))
-    return Prepared(
-        deliveries=table,
-        orders=orders.select(*KEY, "arr", "order_id"),
-        lines=line_ids.select(*KEY, "arr", "item_id", "order_id", "orphan"),
-        demand=demand.select(*KEY, "arr", "product_id", "stock0", "qty"),
+        .select(
+            *KEY,
+            "arr",
+            "item_id",
+            "order_id",
+            "product_id",
+            "quantity",
+            "stock0",
+            F.coalesce(F.col("_product"), F.lit(False)).alias("_product"),
+            (F.col("_own").isNull() & F.col("_stored").isNull()).alias("orphan"),
+            F.col("_product").isNull().alias("product"),
+            (F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("quantity_bad"),
+            (F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("price"),
+            ((F.col("discount_pct") < 0) | (F.col("discount_pct") > 100)).alias("discount"),
+            (F.col("item_id").isNull() | F.col("_stored_item").isNotNull()).alias("s_line_key"),
+            (F.col("_own").isNull() & F.col("_stored").isNull()).alias("s_line_order"),
+        )
     )
+    return Prepared(order_facts=order_facts, line_facts=line_facts)
 
 
 def _repeated(rows: DataFrame, key: str, flag: str) -> DataFrame:
@@ -282,7 +310,7 @@ def _taken_before(demand: DataFrame, guess: DataFrame) -> DataFrame:
     )
 
 
-def _dynamic_rows(prep: Prepared, guess: DataFrame) -> DataFrame:
+def _dynamic_rows(prep: Prepared, demand: DataFrame, guess: DataFrame) -> DataFrame:
     """Flag rows for the rules that depend on earlier applied deliveries.
 
     ``guess`` holds every delivery's key and its current ``applied`` flag.
@@ -309,7 +337,7 @@ def _dynamic_rows(prep: Prepared, guess: DataFrame) -> DataFrame:
             ),
         )
     )
-    stock_rows = _taken_before(prep.demand, guess).select(
+    stock_rows = _taken_before(demand, guess).select(
         *KEY, (F.col("stock0").isNull() | (F.col("stock0") - F.col("taken_before") < F.col("qty"))).alias("d_stock")
     )
     return order_rows.unionByName(line_rows, allowMissingColumns=True).unionByName(
@@ -332,8 +360,9 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
     decision changes. ``max_rounds`` only guards against a runaway; by
     construction the rounds stop after at most one per delivery.
     """
+    prep = prep.materialised()
     static = cut_lineage(prep.deliveries)
-    prep = Prepared(static, cut_lineage(prep.orders), cut_lineage(prep.lines), range_slices(prep.demand))
+    demand = range_slices(prep.demand)
     first_guess = _static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")
     guess = static.select(*KEY, first_guess.alias("applied"))
     rounds = 0
@@ -341,7 +370,7 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
         rounds += 1
         combined = (
             static.unionByName(guess.withColumnRenamed("applied", "_before"), allowMissingColumns=True)
-            .unionByName(_dynamic_rows(prep, guess), allowMissingColumns=True)
+            .unionByName(_dynamic_rows(prep, demand, guess), allowMissingColumns=True)
         )
         decided = combined.groupBy(*KEY).agg(
             F.min("arr").alias("arr"), *_any(STATIC_FLAGS), *_any(DYNAMIC_FLAGS), *_any(("_before",))
