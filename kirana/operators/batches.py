@@ -32,7 +32,10 @@ fold is computed as a fixed point over all deliveries at once:
 Each delivery's decision depends only on earlier decisions, so after a round
 every delivery up to and including the first one whose decision changed is
 final; the rounds therefore reach the sequential answer exactly, in at most
-one round per delivery and, in practice, a handful. Each round is a few
+one round per delivery and, in practice, a handful: a decision changes only
+when an earlier one did, and such chains are short - a re-sent batch meets
+its first copy, and once a product runs short only the few units left can
+change later decisions, for all products in the same round. Each round is a few
 joins and aggregations over the deliveries (never over the stored tables)
 and its result is checkpointed, so lineage stays short and a lost executor
 costs one round at most.
