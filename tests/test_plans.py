@@ -35,3 +35,11 @@ def test_reports_aggregate_before_the_customer_join(spark, sf):
     plan = sales.state_revenue(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [customer_id" in plan[join_at:]
+
+
+def test_incoming_keys_probe_the_stored_table_in_place(spark, sf):
+    stored = spark.read.parquet(f"{sf}/order_items.parquet")
+    incoming = spark.read.parquet(f"{sf}/batch_lines.parquet")
+    plan = joins.present_keys(stored, "item_id", incoming, small=True)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [item_id" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
