@@ -139,20 +139,52 @@ def parse_csv_text(
     return rows.select(F.col(file_key), "record_no", *texts).select(F.col(file_key), "record_no", *typed)
 
 
+def infer_types(text: DataFrame) -> T.StructType:
+    """Column types for an all-text DataFrame whose missing values are already null.
+
+    A column is ``bigint`` when every present value is an integer (a
+    trailing ``.0`` allowed), ``double`` when every present value is a
+    number, and ``string`` otherwise; a column with no value stays ``string``.
+    One aggregation over the data decides every column at once.
+    """
+    checks = []
+    for i, c in enumerate(text.columns):
+        value = F.col(c)
+        checks.append(F.count(value).alias(f"present_{i}"))
+        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_INTEGER)).alias(f"not_integer_{i}"))
+        checks.append(F.count_if(value.isNotNull() & ~value.rlike(_NUMBER)).alias(f"not_number_{i}"))
+    counts = text.agg(*checks).first()
+    fields = []
+    for i, c in enumerate(text.columns):
+        if counts[f"present_{i}"] and counts[f"not_integer_{i}"] == 0:
+            dtype = T.LongType()
+        elif counts[f"present_{i}"] and counts[f"not_number_{i}"] == 0:
+            dtype = T.DoubleType()
+        else:
+            dtype = T.StringType()
+        fields.append(T.StructField(c, dtype, True))
+    return T.StructType(fields)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     missing: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Read CSV files written with the conventions above, typed by ``schema``.
 
     Every field is read as text first, fields equal to one of ``missing``
     are nulled, then values are cast, so a stray ``NA`` never turns a numeric
-    column into text.
+    column into text. Without ``schema`` the column names come from the
+    header and the types from ``infer_types`` (one extra pass over the data).
     ``multiLine`` keeps quoted line breaks inside their record; such files are
     read whole by one task each, so write many moderate files, not one huge one.
     """
+    if schema is None:
+        raw = spark.read.options(**READ_OPTIONS).csv(path)
+        nulled = raw.select(*[null_tokens(F.col(c), missing).alias(c) for c in raw.columns])
+        schema = infer_types(nulled)
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
     raw = spark.read.options(**READ_OPTIONS).schema(as_text).csv(path)
     return raw.select(

@@ -251,3 +251,13 @@ def test_landed_files_with_nulls_and_repeats(spark, odd, odd_duck):
     assert_same_rows(spark_rows(jobs.csv_scan(spark, odd)), plain_rows(_parse_by_hand(_landed(odd_duck))))
     parsed = [r[2:] for r in _parse_by_hand(_landed(odd_duck))]
     assert_same_rows(spark_rows(jobs.clean_listing_files(spark, odd)), plain_rows(_clean_by_hand(parsed)))
+
+
+def test_read_csv_infers_types_around_missing_tokens(spark, tmp_path):
+    path = tmp_path / "landed"
+    path.mkdir()
+    # Made-up file for the test: a count with a token and a trailing .0, a price column, text.
+    (path / "part-0.csv").write_text('count,price,name\n3,1.5,a\nNA,2,"b, c"\n7.0,nan,\n', encoding="utf-8")
+    df = read_csv(spark, str(path))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string"]
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted([(3, 1.5, "a"), (None, 2.0, "b, c"), (7, None, None)], key=repr)
