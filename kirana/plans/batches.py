@@ -150,16 +150,26 @@ def process_delivery(
 
 
 def apply_order_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Apply one incoming batch all or nothing; by default the first batch that passes every rule."""
+    """Apply one incoming batch all or nothing; by default the first batch that passes every rule.
+
+    No row when no batch qualifies.
+    """
     if batch_id is None:
         batch_id = first_valid_batch(spark, data_dir)
+    if batch_id is None:
+        return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     return process_delivery(spark, data_dir, batch_id)
 
 
 def reject_order_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Refuse a batch that breaks a rule; by default the first batch holding a zero quantity."""
+    """Refuse a batch that breaks a rule; by default the first batch holding a zero quantity.
+
+    No row when no batch qualifies.
+    """
     if batch_id is None:
         batch_id = first_batch_with_zero_quantity(spark, data_dir)
+    if batch_id is None:
+        return spark.createDataFrame([], BATCH_RESULT_SCHEMA)
     return process_delivery(spark, data_dir, batch_id)
 
 
