@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
 
 from kirana.operators import batches as ops
+from kirana.sources.schema import CUSTOMERS, ORDERS, PRODUCTS
 from kirana.plans import batches as jobs
 
 ALLOWED = {"Pending", "Shipped", "Delivered", "Cancelled"}
@@ -255,3 +256,34 @@ def test_fold_with_scarce_stock_matches_sequential_fold(spark):
     want = sorted((r[0], r[2], r[3]) for r in _fold(data)[0])
     assert got == want
     assert any(not applied for _, applied, _ in got)
+
+
+def test_single_batch_jobs_on_a_built_folder(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    d = dt.date(2026, 1, 1)
+    # Made-up tables for the test: one stored order and one incoming batch that passes every rule.
+    tables = {
+        "customers": ([(7, "A", "B", "a@x", "Pune", "MH", d, True)], CUSTOMERS.schema),
+        "products": ([(50, "p", "c", "b", 10.0, 5)], PRODUCTS.schema),
+        "shop_orders": ([(1, 7, d, "Pending", 5.0)], ORDERS.schema),
+        "order_items": (
+            [(1, 1, 50, 1, 1, 10.0, None)],
+            "item_id bigint, order_id bigint, product_id bigint, line_no int, quantity bigint, "
+            "unit_price double, discount_pct double",
+        ),
+        "order_batches": (
+            [(9, 100, 7, d, "Pending", 20.0, T0)],
+            "batch_id bigint, order_id bigint, customer_id bigint, order_date date, status string, "
+            "total_amount double, received_at timestamp_ntz",
+        ),
+        "batch_lines": (
+            [(9, 1000, 100, 50, 2, 10.0, None, T0)],
+            "batch_id bigint, item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
+            "unit_price double, discount_pct double, received_at timestamp_ntz",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.reject_order_batch(spark, folder).count() == 0
+    row = jobs.apply_order_batch(spark, folder).collect()[0]
+    assert tuple(row) == (9, True, [], 1, 1, 1)
