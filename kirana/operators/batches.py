@@ -288,7 +288,11 @@ def range_slices(demand: DataFrame) -> DataFrame:
     )
 
 
-def _taken_before(demand: DataFrame, guess: DataFrame) -> DataFrame:
+def _small(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def _taken_before(demand: DataFrame, guess: DataFrame, small: bool = False) -> DataFrame:
     """Quantity of each product taken by applied deliveries arriving before each delivery.
 
     A parallel running sum over the range slices of ``range_slices``: each
@@ -296,7 +300,7 @@ def _taken_before(demand: DataFrame, guess: DataFrame) -> DataFrame:
     product (a window of at most one row per slice), plus a running sum
     within the slice (a window no larger than one slice).
     """
-    d = demand.join(guess, KEY, "inner").withColumn(
+    d = demand.join(_small(guess, small), KEY, "inner").withColumn(
         "taken", F.when(F.col("applied"), F.col("qty")).otherwise(F.lit(0))
     )
     per_slice = d.groupBy("product_id", "slice").agg(F.sum("taken").alias("slice_taken"))
@@ -313,19 +317,21 @@ def _taken_before(demand: DataFrame, guess: DataFrame) -> DataFrame:
     )
 
 
-def _dynamic_rows(prep: Prepared, demand: DataFrame, guess: DataFrame) -> DataFrame:
+def _dynamic_rows(prep: Prepared, demand: DataFrame, guess: DataFrame, small: bool = False) -> DataFrame:
     """Flag rows for the rules that depend on earlier applied deliveries.
 
     ``guess`` holds every delivery's key and its current ``applied`` flag.
     An order or item counts as stored from the earliest applied delivery
     that holds it; stock counts as taken by applied deliveries that arrived
-    earlier.
+    earlier. ``small`` says the incoming rows were counted and are few
+    enough for the per-round lookups (one row per delivery, order or item)
+    to be broadcast.
     """
-    o = prep.orders.join(guess, KEY, "inner")
-    li = prep.lines.join(guess, KEY, "inner")
+    o = prep.orders.join(_small(guess, small), KEY, "inner")
+    li = prep.lines.join(_small(guess, small), KEY, "inner")
     first_arr = F.min(F.when(F.col("applied"), F.col("arr"))).alias("first_arr")
-    first_order = o.groupBy("order_id").agg(first_arr)
-    first_item = li.groupBy("item_id").agg(first_arr)
+    first_order = _small(o.groupBy("order_id").agg(first_arr), small)
+    first_item = _small(li.groupBy("item_id").agg(first_arr), small)
     order_rows = o.join(first_order, "order_id", "left").select(
         *KEY, (F.col("first_arr") < F.col("arr")).alias("d_order_key")
     )
@@ -340,7 +346,7 @@ def _dynamic_rows(prep: Prepared, demand: DataFrame, guess: DataFrame) -> DataFr
             ),
         )
     )
-    stock_rows = _taken_before(demand, guess).select(
+    stock_rows = _taken_before(demand, guess, small).select(
         *KEY, (F.col("stock0").isNull() | (F.col("stock0") - F.col("taken_before") < F.col("qty"))).alias("d_stock")
     )
     return order_rows.unionByName(line_rows, allowMissingColumns=True).unionByName(
@@ -364,6 +370,7 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
     construction the rounds stop after at most one per delivery.
     """
     prep = prep.materialised()
+    small = prep.order_facts.count() + prep.line_facts.count() <= BROADCAST_MAX_ROWS
     static = cut_lineage(prep.deliveries)
     demand = range_slices(prep.demand)
     first_guess = _static_ok() & ~F.col("s_line_order") & ~F.col("s_stock")
@@ -373,7 +380,7 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
         rounds += 1
         combined = (
             static.unionByName(guess.withColumnRenamed("applied", "_before"), allowMissingColumns=True)
-            .unionByName(_dynamic_rows(prep, demand, guess), allowMissingColumns=True)
+            .unionByName(_dynamic_rows(prep, demand, guess, small), allowMissingColumns=True)
         )
         decided = combined.groupBy(*KEY).agg(
             F.min("arr").alias("arr"), *_any(STATIC_FLAGS), *_any(DYNAMIC_FLAGS), *_any(("_before",))
