@@ -97,6 +97,11 @@ def _any(flags: tuple[str, ...]) -> list[Column]:
     return [(F.coalesce(F.max(F.col(c).cast("int")), F.lit(0)) > 0).alias(c) for c in flags]
 
 
+def _small(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked for broadcast when the caller has proven it small."""
+    return F.broadcast(df) if small else df
+
+
 @dataclass
 class Prepared:
     """The incoming rows with every fact that depends only on the stored tables.
@@ -183,6 +188,11 @@ def prepare(
         products.select("product_id", F.col("stock_qty").alias("stock0"), F.lit(True).alias("_product"))
     )
 
+    # Every lookup below holds at most one row per incoming row, so the bound
+    # on the incoming rows lets them all be broadcast.
+    stored_order_ids = _small(stored_order_ids, small)
+    stored_item_ids = _small(stored_item_ids, small)
+    known_customers = _small(known_customers, small)
     order_facts = (
         orders.join(stored_order_ids, "order_id", "left")
         .join(known_customers, "customer_id", "left")
@@ -196,7 +206,7 @@ def prepare(
             (F.col("total_amount").isNull() | (F.col("total_amount") < 0)).alias("total"),
         )
     )
-    own_orders = orders.select(*KEY, "order_id").distinct().withColumn("_own", F.lit(True))
+    own_orders = _small(orders.select(*KEY, "order_id").distinct().withColumn("_own", F.lit(True)), small)
     line_facts = (
         lines.join(own_orders, [*KEY, "order_id"], "left")
         .join(stored_order_ids, "order_id", "left")
@@ -288,10 +298,6 @@ def range_slices(demand: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
 def _taken_before(demand: DataFrame, guess: DataFrame, small: bool = False) -> DataFrame:
     """Quantity of each product taken by applied deliveries arriving before each delivery.
 
