@@ -80,6 +80,15 @@ _ORDER_COLS = ["order_id", "customer_id", "order_date", "status", "total_amount"
 _LINE_COLS = ["item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct"]
 
 
+def wall_clock(value) -> Column:
+    """A literal for a ``received_at`` value collected from the table, with no time-zone shift.
+
+    ``received_at`` has no time zone; building the literal from its text keeps
+    it equal to the stored value whatever the session and process time zones.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def arrival() -> Column:
     """Arrival order of a delivery, comparable with < and usable in min()."""
     return F.struct(F.col("received_at").alias("t"), F.col("batch_id").alias("b"))

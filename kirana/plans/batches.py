@@ -64,7 +64,7 @@ def first_deliveries(batches: DataFrame, lines: DataFrame | None = None) -> Data
 
 
 def _delivery_rows(df: DataFrame, batch_id: int, received_at) -> DataFrame:
-    return df.where((F.col("batch_id") == F.lit(batch_id)) & (F.col("received_at") == F.lit(received_at)))
+    return df.where((F.col("batch_id") == F.lit(batch_id)) & (F.col("received_at") == ops.wall_clock(received_at)))
 
 
 def _first_delivery_of(batches: DataFrame, batch_id: int):

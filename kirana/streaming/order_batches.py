@@ -126,7 +126,7 @@ def apply_trigger(store: TableStore, rows: DataFrame, epoch: int) -> None:
 
 def arrived_before(received_at, batch_id) -> F.Column:
     """True for deliveries that come before (received_at, batch_id) in arrival order."""
-    t = F.lit(received_at).cast("timestamp_ntz")
+    t = ops.wall_clock(received_at)
     return (F.col("received_at") < t) | ((F.col("received_at") == t) & (F.col("batch_id") < F.lit(batch_id)))
 
 
