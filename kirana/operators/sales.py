@@ -122,15 +122,19 @@ def status_revenue_cleaned(orders: DataFrame) -> DataFrame:
 
     ``Delivered``, ``delivered`` and `` DELIVERED`` become one group;
     ``spellings`` counts the raw forms folded into it. A null status stays
-    its own group. Highest revenue first.
+    its own group. Highest revenue first. Rows are first summed per raw
+    spelling (a handful of values, partially aggregated), so the text is
+    cleaned once per spelling rather than once per order.
     """
-    raw = orders.select(F.col("status").alias("_raw"), "total_amount")
+    per_spelling = orders.groupBy(F.col("status").alias("_raw")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_amount")
+    )
     return (
-        raw.groupBy(capitalized(F.col("_raw")).alias("status"))
+        per_spelling.groupBy(capitalized(F.col("_raw")).alias("status"))
         .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.count_distinct("_raw").alias("spellings"),
+            F.sum("_n").cast("bigint").alias("order_count"),
+            F.sum("_amount").alias("total_revenue"),
+            F.count("_raw").alias("spellings"),
         )
         .orderBy(F.col("total_revenue").desc_nulls_last())
     )
