@@ -13,12 +13,15 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.tables import materialised, read_documents
+from kirana.llm.tables import KEY, NO_ID, keyed, materialised, read_documents
+from kirana.llm.words import text_bytes, word_spans
 
 SOURCE_WEIGHTS = (5, 2, 1)  # repeating over the sources in order
 MOST_REPEATS = 3  # times a source or document may be used
@@ -127,6 +130,36 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
     )
 
 
+def take_mix(documents: DataFrame, seed: int = 17) -> DataFrame:
+    """The mixed documents themselves, with all their columns.
+
+    A document appears once for every full time the mix takes it. Where a
+    shard's quota ends inside a document, that one ends with the last word
+    taken. Rows equal in id and text each appear as the most taken of them.
+    """
+    names = documents.columns
+    taken = mix_sources(documents, seed).where("taken > 0")
+    taken = taken.groupBy(F.coalesce("doc_id", F.lit(NO_ID)).alias(KEY[0]), F.col("text_hash").alias(KEY[1])).agg(
+        F.max("taken").alias("_taken"), F.max("size").alias("_size")
+    )
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            taken, size = (batch.column(c).to_numpy() for c in ("_taken", "_size"))
+            whole, rest = taken // size, taken % size
+            documents_only = batch.select(names)
+            yield documents_only.take(pa.array(np.repeat(np.arange(batch.num_rows), whole)))
+            for row in np.flatnonzero(rest).tolist():
+                part = documents_only.slice(row, 1)
+                data, offsets = text_bytes(part.column("text"))
+                _, ends, _ = word_spans(data, offsets)
+                text = pa.array([data[: ends[rest[row] - 1]].tobytes().decode()], pa.string())
+                yield part.set_column(part.schema.get_field_index("text"), "text", text)
+
+    joined = keyed(documents).join(taken, [*KEY]).select(*names, "_taken", "_size")
+    return joined.mapInArrow(copy, documents.schema)
+
+
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix over all stored documents."""
     return mix_sources(read_documents(spark, data_dir))

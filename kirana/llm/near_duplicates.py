@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm.components import smallest_reachable
 from kirana.llm.exact_duplicates import LOWER
-from kirana.llm.tables import by_hash_range, given_id, id_and_text, materialised, read_documents
+from kirana.llm.tables import KEY, by_hash_range, given_id, hashed_texts, keyed, materialised, read_documents
 from kirana.llm.words import mix, text_bytes
 
 SHINGLE_WORDS = 3
@@ -58,7 +58,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document's whole text."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of every document's whole text."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,9 +66,11 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             data, offsets = data.tobytes(), offsets.tolist()
             values = [simhash(data[a:b], shingle_words) for a, b in zip(offsets[:-1], offsets[1:])]
             values = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), values], ["doc_id", "text_hash", "fingerprint"]
+            )
 
-    return id_and_text(documents).mapInArrow(read, "doc_id long, fingerprint long")
+    return hashed_texts(documents).mapInArrow(read, "doc_id long, text_hash long, fingerprint long")
 
 
 def segment_counts(values: np.ndarray) -> np.ndarray:
@@ -176,6 +178,13 @@ def near_duplicates(
     others, so its group's ``component_id`` is null. Repeated rows and ids get
     the same group. Other columns are ignored; an empty table gives no rows.
     """
+    return component_ids(documents, shingle_words, most_bits, parts, most_in_cell).select(
+        given_id(), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), given_id("component_id")
+    )
+
+
+def component_ids(documents: DataFrame, shingle_words: int, most_bits: int, parts: int = PARTS, most_in_cell: int = CELL_FINGERPRINTS) -> DataFrame:
+    """Per row ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``, with ``NO_ID`` for null."""
     prints = materialised(fingerprints(documents, shingle_words))
     points = materialised(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     found = materialised(link(deal(points, part_masks(parts, 2, most_bits), True), most_bits, most_in_cell))
@@ -186,9 +195,17 @@ def near_duplicates(
         links = links.union(link(fine, most_bits, 1 << 62).select("a", "b"))
     roots = smallest_reachable(links)
     groups = points.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
-        given_id(), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), given_id("component_id")
-    )
+    return prints.join(groups, "fingerprint")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """The documents with all their columns, keeping the smallest id of every group.
+
+    Rows that repeat that id within the group are the same document and stay.
+    """
+    others = component_ids(documents, shingle_words, most_bits).where("doc_id != component_id")
+    others = others.select(F.col("doc_id").alias(KEY[0]), F.col("text_hash").alias(KEY[1]))
+    return keyed(documents).join(others, [*KEY], "left_anti").select(*documents.columns)
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.line_duplicates import hashed_texts
-from kirana.llm.tables import by_hash_range, given_id, read_documents
+from kirana.llm.tables import by_hash_range, given_id, hashed_texts, read_documents
 from kirana.llm.words import mix, text_bytes, text_groups, window_hashes, word_hashes, word_spans
 
 WINDOW_WORDS = 50

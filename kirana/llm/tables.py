@@ -10,6 +10,7 @@ from kirana.sources.tables import read_table
 
 NO_ID = -(2**63)  # stands for a null doc_id inside the operators; it sorts first
 HASH_RANGES = 1 << 16
+KEY = ("_document", "_text")  # join columns that no documents table has
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,21 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     )
 
 
+def hashed_texts(documents: DataFrame) -> DataFrame:
+    """``id_and_text`` with ``text_hash``, which tells apart rows that share an id."""
+    return id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """The documents as they are, with ``KEY`` to join results by id and text."""
+    return documents.withColumns(
+        {
+            KEY[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+            KEY[1]: F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))),
+        }
+    )
+
+
 def given_id(name: str = "doc_id") -> Column:
     """The id as the caller stored it: null where the operator used ``NO_ID``."""
     return F.when(F.col(name) != NO_ID, F.col(name)).alias(name)
