@@ -19,9 +19,12 @@ def sketch_input(col: Column, dtype: T.DataType) -> Column:
     """A value the sketch accepts (string, integer or binary) that keeps distinct values apart.
 
     Floating values are written as text with both zeros as one value and NaN
-    as one value, as equality in SQL grouping treats them.
+    as one value, as equality in SQL grouping treats them. Text gets a first
+    character, because sketches leave out empty strings.
     """
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.StringType, T.BinaryType)):
+    if isinstance(dtype, T.StringType):
+        return F.concat(F.lit("="), col)
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.BinaryType)):
         return col
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))

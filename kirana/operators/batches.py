@@ -377,12 +377,11 @@ class Fold:
     rounds: int
 
 
-def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fold:
+def apply_in_arrival_order(prep: Prepared) -> Fold:
     """Decide every delivery as if applied one by one in arrival order.
 
     Runs the fixed-point rounds described in the module notes until no
-    decision changes. ``max_rounds`` only guards against a runaway; by
-    construction the rounds stop after at most one per delivery.
+    decision changes, which takes at most one round per delivery.
     """
     prep = prep.materialised()
     small = prep.order_facts.count() + prep.line_facts.count() <= BROADCAST_MAX_ROWS
@@ -406,7 +405,7 @@ def apply_in_arrival_order(prep: Prepared, max_rounds: int | None = None) -> Fol
         decided = cut_lineage(decided.withColumn("applied", applied))
         changed = decided.where(F.col("applied") != F.col("_before")).limit(1).count()
         guess = decided.select(*KEY, "applied")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     rules = {
         "order_key": F.col("s_order_key") | F.col("d_order_key"),
@@ -434,15 +433,21 @@ def applied_orders(batches: DataFrame, applied_keys: DataFrame) -> DataFrame:
     return batches.join(applied_keys, KEY, "left_semi").select(*_ORDER_COLS)
 
 
-def applied_lines(batch_lines: DataFrame, applied_keys: DataFrame) -> DataFrame:
+def applied_lines(batch_lines: DataFrame, applied_keys: DataFrame, stored_items: DataFrame) -> DataFrame:
     """Line rows of the applied deliveries, shaped as stored order lines.
 
-    ``line_no`` numbers the lines of each new order by item id.
+    ``line_no`` numbers an order's lines by item id, after the highest number
+    that the order already has in ``stored_items``.
     """
     lines = batch_lines.join(applied_keys, KEY, "left_semi")
-    line_no = F.row_number().over(Window.partitionBy("order_id").orderBy("item_id"))
-    return lines.select(
-        "item_id", "order_id", "product_id", line_no.cast("int").alias("line_no"),
+    small = lines.count() <= BROADCAST_MAX_ROWS
+    orders = _small(lines.select("order_id").distinct(), small)
+    last = stored_items.join(orders, "order_id", "left_semi").groupBy("order_id").agg(F.max("line_no").alias("_last"))
+    number = F.row_number().over(Window.partitionBy("order_id").orderBy("item_id"))
+    numbered = lines.withColumn("_number", number).join(_small(last, small), "order_id", "left")
+    return numbered.select(
+        "item_id", "order_id", "product_id",
+        (F.col("_number") + F.coalesce("_last", F.lit(0))).cast("int").alias("line_no"),
         "quantity", "unit_price", "discount_pct",
     )
 

@@ -74,6 +74,17 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def drop_streamed_duplicates(df: DataFrame) -> DataFrame:
+    """``drop_duplicates`` for a stream: its state holds a 32-byte digest per distinct row.
+
+    Null columns are left out of what is digested, which keeps null and empty
+    text apart; both zeros count as one value, as in grouping.
+    """
+    values = [F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name)).alias(f.name) if is_floating(f.dataType) else f.name for f in df.schema]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return df.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def derive_amount(price: F.Column, quantity: F.Column) -> F.Column:
     """Price times quantity as a double; null when either is null. No rounding."""
     return price * quantity.cast("double")
@@ -92,7 +103,7 @@ def clean_listings(df: DataFrame, strict: bool = True) -> DataFrame:
     filled = fill_missing(df)
     if "rating" in filled.columns:
         filled = filled.withColumn("rating", nan_to_null(F.col("rating")))
-    unique = drop_duplicates(filled)
+    unique = drop_streamed_duplicates(filled) if df.isStreaming else drop_duplicates(filled)
     priced = unique.withColumn("final_price", parse_currency(F.col("final_price"), strict))
     return priced.withColumn("total_amount", derive_amount(F.col("final_price"), F.col("ratings_count")))
 

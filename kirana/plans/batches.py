@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 
 from kirana.operators import batches as ops
 from kirana.session import work_dir
-from kirana.sources.store import TableStore
+from kirana.sources.store import Part, TableStore
 from kirana.sources.tables import read_table, table_path
 
 STORED = ("shop_orders", "order_items", "products", "customers")
+ORDER_ROWS = ("batch_id", "received_at", "order_id", "customer_id", "order_date", "status", "total_amount")
+LINE_ROWS = ("batch_id", "received_at", "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
 
 BATCH_RESULT_SCHEMA = T.StructType(
     [
@@ -31,9 +33,6 @@ BATCH_RESULT_SCHEMA = T.StructType(
     ]
 )
 
-# Tag of the commit that holds the result of applying every delivery.
-ALL_DELIVERIES = "all-deliveries"
-
 
 def _store(spark: SparkSession, data_dir: str, state_dir: str | None, job: str) -> TableStore:
     root = state_dir or work_dir(spark, job)
@@ -126,17 +125,18 @@ def process_delivery(
     store = _store(spark, data_dir, state_dir, "order_batch")
     batches, lines = _incoming(spark, data_dir)
     received_at = _first_delivery_of(batches.select(*ops.KEY).unionByName(lines.select(*ops.KEY)), batch_id)
+    if received_at is None:
+        raise ValueError(f"no incoming batch has the id {batch_id}")
     b = _delivery_rows(batches, batch_id, received_at)
     ls = _delivery_rows(lines, batch_id, received_at)
-    check = ops.static_report(_prepare(store, b, ls)).first()
-    rules = list(check["failed_rules"]) if check else ["order_key"]
+    rules = list(ops.static_report(_prepare(store, b, ls)).first()["failed_rules"])
     if rules:
         return spark.createDataFrame([(batch_id, False, rules, 0, 0, 0)], BATCH_RESULT_SCHEMA)
     key = b.select(*ops.KEY).distinct()
     products = store.read("products")
     taken = ops.units_taken(ls, key)
     store.commit(
-        appended={"shop_orders": ops.applied_orders(b, key), "order_items": ops.applied_lines(ls, key)},
+        appended={"shop_orders": ops.applied_orders(b, key), "order_items": ops.applied_lines(ls, key, store.read("order_items"))},
         replaced={"products": ops.lower_stock(products, taken)},
         tag=f"batch {batch_id}",
     )
@@ -201,18 +201,23 @@ SELECT order_id, customer_id, order_date, status, total_amount FROM first
 
 
 def update_by_key(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Products with stock lowered by the quantities of one batch's first delivery."""
-    batches, lines = _incoming(spark, data_dir)
+    """Products with stock lowered by the quantities of one batch's first delivery.
+
+    By default the batch with the smallest id among the lines. A batch without
+    lines changes no product.
+    """
+    products, lines = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "batch_lines")
     if batch_id is None:
-        batch_id = batches.agg(F.min("batch_id")).first()[0]
-    received_at = lines.where(F.col("batch_id") == F.lit(batch_id)).agg(F.min("received_at")).first()[0]
-    ls = _delivery_rows(lines, batch_id, received_at)
-    taken = ops.units_taken(ls, ls.select(*ops.KEY).distinct())
-    return ops.lower_stock(read_table(spark, data_dir, "products"), taken)
+        batch_id = lines.agg(F.min("batch_id")).first()[0]
+    received_at = _first_delivery_of(lines, batch_id)
+    if received_at is None:
+        return products
+    taken = _delivery_rows(lines, batch_id, received_at).groupBy("product_id")
+    return ops.lower_stock(products, taken.agg(F.sum("quantity").alias("units_taken")))
 
 
 UPDATE_BY_KEY_SQL = """
-WITH l AS (SELECT * FROM batch_lines WHERE batch_id = (SELECT MIN(batch_id) FROM order_batches)),
+WITH l AS (SELECT * FROM batch_lines WHERE batch_id = (SELECT MIN(batch_id) FROM batch_lines)),
 first AS (SELECT * FROM l WHERE received_at = (SELECT MIN(received_at) FROM l)),
 taken AS (SELECT product_id, SUM(quantity) AS q FROM first GROUP BY product_id)
 SELECT p.product_id, p.product_name, p.category, p.brand, p.unit_price,
@@ -224,50 +229,94 @@ FROM products p LEFT JOIN taken t ON p.product_id = t.product_id
 # Every delivery in arrival order
 
 
-def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> TableStore:
-    """Apply every delivery in arrival order, each all or nothing; return the store.
+def _arrival_mark(received_at, batch_id: int) -> str:
+    """A delivery's place in arrival order, as text that sorts the same way."""
+    return f"{received_at.isoformat(timespec='microseconds')} {batch_id + 2**63:020d}"
+
 
-    The decisions and the three changed tables are committed as one version
-    tagged ``all-deliveries``. Run again with the same ``state_dir`` after a
-    stop, the job finds that commit and applies nothing twice; before the
-    commit nothing is visible, so a rerun decides every delivery afresh and
-    none is skipped.
+def apply_deliveries(store: TableStore, orders: DataFrame, lines: DataFrame, tag: str, epoch: int | None = None) -> None:
+    """Decide newly arrived rows, each delivery all or nothing, and commit the result.
+
+    Every commit writes one part per table and marks it with its latest
+    arrival. When all new deliveries arrived after every decided one, only they
+    are checked, against the current tables. A late one, or more rows of a
+    decided delivery, reopens the parts that reach as far as its arrival: their
+    deliveries are decided again together with the new ones, against the tables
+    without those parts, and one new part takes their place. Older parts, and
+    rows that other jobs added, are neither read for this nor written again.
     """
-    store = _store(spark, data_dir, state_dir, "order_batches")
-    if store.tag() == ALL_DELIVERIES:
-        return store
-    batches, lines = _incoming(spark, data_dir)
-    fold = ops.apply_in_arrival_order(_prepare(store, batches, lines))
-    report = fold.report
+    keys = orders.select(*ops.KEY).unionByName(lines.select(*ops.KEY))
+    ends = keys.agg(F.min(ops.arrival()).alias("first"), F.max(ops.arrival()).alias("last")).first()
+    first, until = (_arrival_mark(ends[end]["t"], ends[end]["b"]) for end in ("first", "last"))
+
+    def reopened(part: Part) -> bool:
+        return part.until is not None and part.until >= first
+
+    parts, products = store.parts(), store.read("products")
+    state = {name: store.read_parts([p for p in parts[name] if not reopened(p)]) for name in STORED}
+    again = [p for p in parts.get("delivery_report", []) if reopened(p)]
+    if again:
+        until = max(until, *(p.until for p in again))
+        earlier = {name: store.read_parts([p for p in parts[name] if reopened(p)]) for name in ("incoming_orders", "incoming_lines")}
+        applied = store.read_parts(again).where("applied").select(*ops.KEY)
+        returned = ops.units_taken(earlier["incoming_lines"], applied)
+        products = ops.lower_stock(products, returned.withColumn("units_taken", -F.col("units_taken")))
+        orders = earlier["incoming_orders"].unionByName(orders)
+        lines = earlier["incoming_lines"].unionByName(lines)
+    prep = ops.prepare(orders, lines, state["shop_orders"], state["order_items"], products, state["customers"])
+    report = ops.apply_in_arrival_order(prep).report
     applied = report.where("applied").select(*ops.KEY)
-    taken = ops.units_taken(lines, applied)
     store.commit(
         appended={
-            "shop_orders": ops.applied_orders(batches, applied),
-            "order_items": ops.applied_lines(lines, applied),
-        },
-        replaced={
-            "products": ops.lower_stock(store.read("products"), taken),
+            "incoming_orders": orders,
+            "incoming_lines": lines,
+            "shop_orders": ops.applied_orders(orders, applied),
+            "order_items": ops.applied_lines(lines, applied, state["order_items"]),
             "delivery_report": report,
-            "units_taken": taken,
         },
-        tag=ALL_DELIVERIES,
+        replaced={"products": ops.lower_stock(products, ops.units_taken(lines, applied))},
+        tag=tag,
+        until=until,
+        instead_of=reopened,
+        epoch=epoch,
     )
+
+
+def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> TableStore:
+    """Apply every delivery in arrival order, each all or nothing; return the store.
+
+    Run again with the same ``state_dir``, the job decides the deliveries that
+    the stored report does not hold yet, so none is applied twice or skipped:
+    not after a stop, and not when more have landed since.
+    """
+    store = _store(spark, data_dir, state_dir, "order_batches")
+    orders, lines = (rows.select(*columns) for rows, columns in zip(_incoming(spark, data_dir), (ORDER_ROWS, LINE_ROWS)))
+    if "delivery_report" in store.parts():
+        decided = store.read("delivery_report").select(*ops.KEY)
+        orders, lines = (rows.join(decided, ops.KEY, "left_anti") for rows in (orders, lines))
+        if orders.isEmpty() and lines.isEmpty():
+            return store
+    apply_deliveries(store, orders, lines, "deliveries")
     return store
 
 
-def apply_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery with whether it was applied and the rules it broke."""
-    store = apply_all_deliveries(spark, data_dir)
+def apply_order_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every delivery with whether it was applied and the rules it broke.
+
+    With ``state_dir``, where the changed tables are kept, a later run goes on
+    from there.
+    """
+    store = apply_all_deliveries(spark, data_dir, state_dir)
     return report_columns(store.read("delivery_report"), "applied", "failed_rules")
 
 
-def stock_after_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_after_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Product stock before and after every delivery has been applied in arrival order."""
-    store = apply_all_deliveries(spark, data_dir)
+    store = apply_all_deliveries(spark, data_dir, state_dir)
     before = read_table(spark, data_dir, "products").select("product_id", F.col("stock_qty").alias("stock_before"))
     after = store.read("products").select("product_id", F.col("stock_qty").alias("stock_after"))
-    taken = store.read("units_taken")
+    applied = store.read("delivery_report").where("applied").select(*ops.KEY)
+    taken = ops.units_taken(store.read("incoming_lines"), applied)
     return (
         before.join(after, "product_id", "inner")
         .join(taken, "product_id", "left")

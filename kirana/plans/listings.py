@@ -1,21 +1,21 @@
 """Listing jobs: profile, clean, parse landed CSV files and write CSV.
 
-Every job takes ``(spark, data_dir)``. Jobs that write put their output in
-a fresh folder below the session's shared checkpoint folder
-(``kirana.session.work_dir``) and return the rows they produced.
+Every job takes ``(spark, data_dir)``. Jobs that write also take the ``output``
+location, where their result replaces the one before, and return its rows.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.missing import nans_to_nulls
 from kirana.functions.text import parse_currency as parse_price
 from kirana.operators import clean, profile
-from kirana.session import work_dir
+from kirana.operators.joins import bounded_broadcast
 from kirana.sources.csv import parse_csv_text, read_csv, write_csv
+from kirana.sources.outputs import output_location, publish_csv
+from kirana.sources.store import TableStore
 from kirana.sources.tables import read_table
 
 
@@ -168,21 +168,14 @@ FILTER_THRESHOLD_SQL = "SELECT * FROM listings WHERE rating > 4.0 AND NOT isnan(
 # Whole cleaning jobs
 
 
-def _write_and_keep(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as CSV to a fresh folder and return it, kept for re-use.
+def clean_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the scraped listings and write the cleaned table as CSV.
 
-    The rows are computed once: the write fills the cache and the returned
-    DataFrame reads from it (spilling to disk when memory is short; a lost
-    block is recomputed from the plan).
+    The CSV replaces the one before at ``output``, by default the job's own
+    place (``kirana.sources.outputs``).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(kept, work_dir(df.sparkSession, job))
-    return kept
-
-
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the scraped listings and write the cleaned table as CSV."""
-    return _write_and_keep(clean.clean_listings(_listings(spark, data_dir)), "clean_listings")
+    cleaned = clean.clean_listings(_listings(spark, data_dir))
+    return publish_csv(cleaned, output or output_location(spark, "clean_listings"))
 
 
 CLEAN_LISTINGS_SQL = f"""
@@ -200,10 +193,18 @@ FROM kept
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed listing files, each file name once (a re-landed copy is identical)."""
-    return read_table(spark, data_dir, "listing_files").dropDuplicates(["file_name"]).select(
-        "file_name", "content"
-    )
+    """Landed listing files, each file name once (a re-landed copy is identical).
+
+    The copies to leave out are found from names and arrival times alone, as
+    places in the stored table, so that no file's text is moved to compare it.
+    """
+    where = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    files = read_table(spark, data_dir, "listing_files").select("file_name", "content", "landed_at", *where)
+    landed = files.select("file_name", F.struct("landed_at", "file", "row").alias("place"))
+    first = landed.groupBy("file_name").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = landed.join(first, landed["file_name"].eqNullSafe(first["file_name"])).where("place != first")
+    later = bounded_broadcast(later.select("place.file", "place.row"))
+    return files.join(later, ["file", "row"], "left_anti").select("file_name", "content")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,20 +212,22 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_text(landed_files(spark, data_dir), clean.LISTING_SCHEMA)
 
 
-def clean_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaning job from landed CSV files to a cleaned CSV."""
+def clean_listing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole cleaning job from landed CSV files to a cleaned CSV at ``output``."""
     rows = csv_scan(spark, data_dir).drop("file_name", "record_no")
-    return _write_and_keep(clean.clean_listings(rows), "clean_listing_files")
+    return publish_csv(clean.clean_listings(rows), output or output_location(spark, "clean_listing_files"))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listings as CSV and return the rows read back from the files.
+def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the listings as CSV at ``output`` and return the rows read back from the files.
 
     An empty string and a NaN rating come back as null; every other value
     comes back as written.
     """
     listings = _listings(spark, data_dir)
-    path = write_csv(listings, work_dir(spark, "csv_sink"))
+    store = TableStore(spark, output or output_location(spark, "csv_sink"), {})
+    path = write_csv(listings, store.new_path("csv"))
+    store.commit(written={"csv": path}, tag="csv")
     return nans_to_nulls(read_csv(spark, path, listings.schema, missing=("",)))
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from kirana.operators import clean, quality
 from kirana.session import work_dir
+from kirana.sources.outputs import output_location
 from kirana.sources.schema import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SALES_SPECS, STORED_AS, conform
+from kirana.sources.store import TableStore
 from kirana.sources.tables import read_table
 
 
@@ -200,9 +202,10 @@ VALIDATE_SALES_TABLES_SQL = _validate_sql()
 def gate_write(candidate: DataFrame, report: DataFrame, path: str) -> DataFrame:
     """Write ``candidate`` as Parquet at ``path`` only when ``report`` has no violation.
 
-    The report is small (one row per rule); its total is the only value
-    brought to the driver. Returns the report with ``accepted`` on every row.
+    The report is small (one row per rule) and is computed once, so that the
+    decision and the returned rows agree. Returns it with ``accepted`` on every row.
     """
+    report = report.sparkSession.createDataFrame(report.collect(), report.schema)
     total = report.agg(F.sum("violations")).first()[0] or 0
     accepted = total == 0
     if accepted:
@@ -250,22 +253,19 @@ FROM order_items
 """
 
 
-def load_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sales_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Conform the four sales tables to their declarations and write them as Parquet.
 
-    Returns one row per table with the number of rows written, counted from
-    the written files.
+    Together they replace the four tables before at ``output``. Returns one row
+    per table with the number of rows written, counted from the written files.
     """
-    root = work_dir(spark, "sales_tables")
-    counts = []
-    for spec in SALES_SPECS:
-        path = f"{root}/{spec.name}"
-        conform(read_table(spark, data_dir, STORED_AS[spec.name]), spec).write.mode("errorifexists").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(spec.name).alias("table_name"), "row_count"
-            )
-        )
+    store = TableStore(spark, output or output_location(spark, "sales_tables"), {})
+    tables = {spec.name: conform(read_table(spark, data_dir, STORED_AS[spec.name]), spec) for spec in SALES_SPECS}
+    store.commit(replaced=tables, tag="load")
+    counts = [
+        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in tables
+    ]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

@@ -9,13 +9,14 @@ tables; tests run it in a second engine and compare.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import profile, sales
 from kirana.sources.sql import run_sql
-from kirana.sources.tables import read_table
+from kirana.sources.tables import RETAIL_TABLES, read_table, read_tables
 
 # --------------------------------------------------------------------------
 # Scans and projections
@@ -518,8 +519,9 @@ FROM shop_orders GROUP BY status ORDER BY total_revenue DESC
 
 
 def sql_query(spark: SparkSession, data_dir: str, query: str = STATUS_REVENUE_QUERY) -> DataFrame:
-    """Run SQL text over the stored orders, visible as ``shop_orders``."""
-    return run_sql(spark, query, {"shop_orders": read_table(spark, data_dir, "shop_orders")})
+    """Run SQL text over the stored tables it names, each visible under its own name."""
+    named = [name for name in RETAIL_TABLES if re.search(rf"\b{name}\b", query, re.IGNORECASE)]
+    return run_sql(spark, query, read_tables(spark, data_dir, *named))
 
 
 SQL_QUERY_SQL = REVENUE_BY_STATUS_SQL

@@ -47,6 +47,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    "maxRecordsPerFile": "50000",  # one task reads a file whole, as its fields may span lines
 }
 READ_OPTIONS = {
     "header": "true",
@@ -106,8 +107,12 @@ def parse_csv_text(
     position among the file's data records), then the ``schema`` columns,
     matched to the file's header by name (a column the header lacks is null).
     Fields equal to a missing-value token are null; other text is kept
-    exactly, spaces included. Blank lines are skipped.
+    exactly, spaces included. Blank lines are skipped. A file with text that
+    belongs to no record (a quote that never closes, text after a closing one)
+    fails the job with the file's name instead of losing it.
     """
+    left_over = F.regexp_replace(F.col(content), RECORD_PATTERN, "").rlike(r"[^\r\n]")
+    broken = F.raise_error(F.concat(F.lit("not well-formed CSV: "), F.coalesce(F.col(file_key), F.lit("unnamed file"))))
     records = F.filter(
         F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0), lambda r: r != F.lit("")
     )
@@ -117,7 +122,7 @@ def parse_csv_text(
     ]
     data = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     per_file = (
-        files.select(F.col(file_key), records.alias("_records"))
+        files.select(F.col(file_key), F.when(left_over, broken).otherwise(records).alias("_records"))
         .select(F.col(file_key), "_records", header.alias("_header"))
         .select(F.col(file_key), data.alias("_data"), *positions)
     )
@@ -192,20 +197,12 @@ def read_csv(
     )
 
 
-# Output folders written by this process, the only ones it may replace.
-_WRITTEN: set[str] = set()
-
-
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
+def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header line and no index column.
 
     Fields are quoted with doubled quotes inside, and white space is never
-    trimmed, so reading the output back gives the same values. With
-    ``replace`` the earlier output at ``path`` is replaced; only output
-    written by this process may be replaced, never a folder it did not make.
+    trimmed, so reading the output back gives the same values. ``path`` must not
+    exist yet; ``kirana.sources.outputs`` replaces an earlier output by name.
     """
-    if replace and path not in _WRITTEN:
-        raise ValueError(f"refusing to replace {path}: it was not written by this process")
-    df.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
-    _WRITTEN.add(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path

@@ -3,170 +3,175 @@
 Parquet folders cannot be updated in place, and overwriting a folder that a
 job is reading from destroys its input. Changed tables are therefore written
 as new folders, and a change of several tables becomes visible together by
-appending one commit record to a small log written by Spark:
+writing one commit record:
 
-    <root>/<table>/v<version>-<id>/  data written for that version
-    <root>/_log/                   one JSON record per (version, table, part)
+    <root>/<table>/v<version>-<id>/   data written for that version
+    <root>/_log/<version>/            the record of that version, as JSON
 
-A version lists, for every table, all the Parquet folders that make it up:
-the stored base folder plus appended parts, or a rewritten folder. Readers
-take the highest committed version; data folders without a commit record
-are never read. Nothing is deleted or overwritten. One writer per store is
-assumed (a store object keeps the log it read until it commits); no
-isolation between concurrent writers is claimed.
+A record lists, for every table, all the folders that make it up, so the
+newest record alone describes the store and no other one is ever read. Data
+folders without a record are never read. Nothing is deleted or overwritten.
+One writer per store is assumed (a store object keeps the record it read until
+it commits); no isolation between concurrent writers is claimed.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Appended folders a table may collect before they are merged into one.
-MAX_PARTS = 32
-
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("part", T.StringType()),
-        T.StructField("tag", T.StringType()),
-    ]
+
+# Neighbouring parts of one size class that are merged into one of the next.
+# A row is rewritten once per class, and a table keeps a few parts per class.
+MERGED_PARTS = 8
+
+_LOG_SCHEMA = (
+    "version long, table_name string, position int, part string, level int, until string, tag string, epoch long"
 )
 
 
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table's rows.
+
+    ``until`` marks the latest arrival in it, for tables that grow in order of
+    arrival; a part without it belongs to no such order and is never rewritten.
+    """
+
+    path: str
+    level: int = 0
+    until: str | None = None
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base: dict[str, str]):
         """``base``: table name -> Parquet path of the stored table (version 0)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base)
-        self._cache: list | None = None
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
+        self._newest: tuple[int, list] | None = None
 
-    def _log(self) -> DataFrame | None:
+    def _record(self, version: int) -> DataFrame | None:
+        """The record of one version, or None where there is none."""
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-            log.limit(0).collect()
-            return log
+            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log/{version:012d}")
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
 
-    def _snapshot(self) -> tuple[int, list, set[str]]:
-        """Latest version, its records and every tag; read once until this store commits.
+    def _rows(self) -> tuple[int, list]:
+        """The newest version and its record, read once until this store commits.
 
-        Only the latest version's records (a bounded number, see
-        ``MAX_PARTS``) and the distinct tags reach the driver, however long
-        the log grows. Before the first commit there is no log.
+        Versions have no gaps, so the newest is found by looking for a few of
+        them by name: their number grows with the logarithm of the commits.
         """
-        if self._cache is None:
-            log = self._log()
-            if log is None:
-                self._cache = (0, [], set())
-            else:
-                summary = log.agg(F.max("version").alias("v"), F.collect_set("tag").alias("tags")).first()
-                latest = int(summary["v"] or 0)
-                rows = log.where(F.col("version") == latest).collect()
-                self._cache = (latest, rows, set(summary["tags"] or []))
-        return self._cache
+        if self._newest is None:
+            low, step = 0, 1
+            while self._record(low + step) is not None:
+                low, step = low + step, 2 * step
+            high = low + step
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = (middle, high) if self._record(middle) is not None else (low, middle)
+            self._newest = (low, self._record(low).collect() if low else [])
+        return self._newest
 
     def version(self) -> int:
-        return self._snapshot()[0]
-
-    def parts(self, version: int | None = None) -> dict[str, list[str]]:
-        """Parquet folders of every table at ``version`` (latest when None)."""
-        latest, rows, _ = self._snapshot()
-        if version is not None and version != latest:
-            log = self._log()
-            rows = log.where(F.col("version") == version).collect() if log is not None else []
-        out = {name: [path] for name, path in self.base.items()}
-        listed: dict[str, list[str]] = {}
-        for r in rows:
-            listed.setdefault(r["table_name"], []).append(r["part"])
-        out.update(listed)
-        return out
-
-    def tags(self) -> set[str]:
-        """Tags of every committed version."""
-        return self._snapshot()[2]
+        return self._rows()[0]
+
+    def _rows_of(self, version: int | None) -> list:
+        newest, rows = self._rows()
+        if version is None or version == newest:
+            return rows
+        record = self._record(version)
+        return record.collect() if record is not None else []
+
+    def parts(self, version: int | None = None) -> dict[str, list[Part]]:
+        """The parts of every table at ``version`` (newest when None), in order."""
+        out = {name: [Part(path)] for name, path in self.base.items()}
+        listed: dict[str, list[Part]] = {}
+        for r in sorted(self._rows_of(version), key=lambda r: (r["table_name"], r["position"])):
+            listed.setdefault(r["table_name"], []).append(Part(r["part"], r["level"], r["until"]))
+        return out | listed
 
     def tag(self, version: int | None = None) -> str | None:
-        latest, rows, _ = self._snapshot()
-        if version is not None and version != latest:
-            log = self._log()
-            rows = log.where(F.col("version") == version).collect() if log is not None else []
+        rows = self._rows_of(version)
         return rows[0]["tag"] if rows else None
 
+    def epoch(self) -> int:
+        """The last stream trigger committed, also by later commits' records; -1 before any."""
+        rows = self._rows()[1]
+        return rows[0]["epoch"] if rows else -1
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        paths = self.parts(version)[name]
-        frames = [self.spark.read.parquet(p) for p in paths]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        return self.read_parts(self.parts(version)[name])
+
+    def read_parts(self, parts: list[Part]) -> DataFrame:
+        """The rows of some parts of one table, as one scan with the first part's columns."""
+        schema = self.spark.read.parquet(parts[0].path).schema
+        return self.spark.read.schema(schema).parquet(*(p.path for p in parts))
 
-    def _merged(self, name: str, parts: list[str], version: int) -> list[str]:
-        """``parts`` with the appended folders merged into one once there are more than ``MAX_PARTS``.
+    def new_path(self, name: str) -> str:
+        """A fresh folder for the next version's rows of a table.
 
-        The base folder is kept as it is; only the appended parts (each one
-        commit's rows) are rewritten, so the cost is bounded by what was
-        appended, and every version lists a bounded number of folders.
+        It is unique per attempt: a retry after a failed commit never meets
+        the folders that the failed attempt left behind.
         """
-        base = [p for p in parts if p == self.base.get(name)]
-        added = [p for p in parts if p != self.base.get(name)]
-        if len(added) <= MAX_PARTS:
-            return parts
-        merged = self._data_path(name, version) + "-merged"
-        reduce(lambda a, b: a.unionByName(b), [self.spark.read.parquet(p) for p in added]).write.mode(
-            "errorifexists"
-        ).parquet(merged)
-        return base + [merged]
-
-    def _data_path(self, name: str, version: int) -> str:
-        # A unique folder per attempt: a retry after a failed commit never
-        # meets the folders the failed attempt left behind.
-        return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{name}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _written(self, name: str, rows: DataFrame, **about) -> Part:
+        path = self.new_path(name)
+        rows.write.mode("errorifexists").parquet(path)
+        return Part(path, **about)
+
+    def _merged(self, name: str, parts: list[Part]) -> list[Part]:
+        """Merge the newest parts while enough of them are of one size class."""
+        while True:
+            tail = parts[-MERGED_PARTS:]
+            alike = {(p.level, p.until is None) for p in tail}
+            if len(tail) < MERGED_PARTS or len(alike) > 1 or any(p.path == self.base.get(name) for p in tail):
+                return parts
+            merged = self._written(name, self.read_parts(tail), level=tail[0].level + 1, until=tail[-1].until)
+            parts = [*parts[:-MERGED_PARTS], merged]
 
     def commit(
         self,
         appended: dict[str, DataFrame] | None = None,
         replaced: dict[str, DataFrame] | None = None,
         tag: str = "",
-        rebased: dict[str, DataFrame] | None = None,
+        written: dict[str, str] | None = None,
+        until: str | None = None,
+        instead_of: Callable[[Part], bool] = lambda part: False,
+        epoch: int | None = None,
     ) -> int:
         """Write the changed tables as a new version and make it visible at once.
 
-        ``appended`` tables gain the given rows as a new part; ``replaced``
-        tables are rewritten; ``rebased`` tables become their base folder
-        plus the given rows. All data is written before the commit record,
-        so a failure part-way leaves the previous version current.
+        ``appended`` tables gain the given rows as a new part that ends with
+        arrival ``until``, in place of the parts that ``instead_of`` picks;
+        ``replaced`` tables are rewritten; ``written`` names folders that the
+        caller has already filled. All data is there before the record, so a
+        failure part-way leaves the previous version current.
         """
-        current = self.version()
-        new = current + 1
-        parts = self.parts(current)
-        listing: list[tuple[int, str, str, str]] = []
+        parts = self.parts()
         for name, rows in (appended or {}).items():
-            path = self._data_path(name, new)
-            rows.write.mode("errorifexists").parquet(path)
-            listing += [(new, name, p, tag) for p in self._merged(name, parts.get(name, []), new) + [path]]
-        for name, rows in (rebased or {}).items():
-            path = self._data_path(name, new)
-            rows.write.mode("errorifexists").parquet(path)
-            listing += [(new, name, p, tag) for p in [self.base[name], path]]
+            own = parts.get(name, [])
+            kept = [p for p in own if not instead_of(p)]
+            level = max((p.level for p in own if instead_of(p)), default=0)
+            parts[name] = self._merged(name, [*kept, self._written(name, rows, level=level, until=until)])
         for name, rows in (replaced or {}).items():
-            path = self._data_path(name, new)
-            rows.write.mode("errorifexists").parquet(path)
-            listing.append((new, name, path, tag))
-        untouched = set(parts) - set(appended or {}) - set(replaced or {}) - set(rebased or {})
-        for name in sorted(untouched):
-            listing += [(new, name, p, tag) for p in parts[name]]
-        record = self.spark.createDataFrame(listing, _LOG_SCHEMA).coalesce(1)
-        record.write.mode("append").json(self.log_path)
-        self._cache = None
+            parts[name] = [self._written(name, rows)]
+        parts |= {name: [Part(path)] for name, path in (written or {}).items()}
+        new, epoch = self.version() + 1, self.epoch() if epoch is None else epoch
+        record = [
+            (new, name, position, p.path, p.level, p.until, tag, epoch)
+            for name in sorted(parts)
+            for position, p in enumerate(parts[name])
+        ]
+        frame = self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1)
+        frame.write.mode("errorifexists").json(f"{self.root}/_log/{new:012d}")
+        self._newest = None
         return new

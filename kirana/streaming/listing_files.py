@@ -14,7 +14,7 @@ def cleaned_listing_stream(files: DataFrame) -> DataFrame:
     """The cleaning job as a streaming plan over landed files.
 
     Two pieces of state are kept in the stream's checkpoint: the file names
-    already seen (a re-landed file is skipped) and the cleaned rows already
+    already seen (a re-landed file is skipped) and a digest of each cleaned row
     written (a row equal to an earlier one, in any file, is dropped). Both
     grow with the distinct values seen; on a cluster, a RocksDB state store
     keeps them on local disk instead of executor memory.

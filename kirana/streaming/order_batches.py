@@ -1,24 +1,15 @@
 """Apply order batch deliveries continuously as they arrive.
 
 Order rows and line rows are read as two streams and merged into one stream
-of tagged rows. Each trigger:
-
-1. skips itself if its version is already committed (a replayed trigger);
-2. when every delivery it brings is new and arrives after every delivery
-   decided so far, checks and applies just those deliveries, in arrival
-   order, against the current tables;
-3. otherwise (a late delivery, or more rows of a delivery seen before)
-   keeps the decisions of every delivery that arrived before the earliest
-   one it brings, and decides that one and all later ones again, in arrival
-   order, against the stored tables plus the effects of the kept applied
-   deliveries; a late delivery is never dropped, and the tables always equal
-   applying all deliveries seen in arrival order;
-4. commits the incoming rows, the changed tables and the decisions as one
-   new version of a ``TableStore``.
-
-Stopping and restarting the query resumes from its checkpoint; a trigger
-that was committed but not yet acknowledged is recognised by its tag, so no
-delivery is applied twice.
+of tagged rows. Each trigger skips itself if it is already committed (a
+replayed trigger) and otherwise hands its rows to the same step as the batch
+job, ``kirana.plans.batches.apply_deliveries``, which also deals with late
+deliveries. The tables always equal applying all deliveries seen in arrival
+order.
+
+Stopping and restarting the query resumes from its checkpoint; a trigger that
+was committed but not yet acknowledged is recognised by its number in the
+newest commit record, so no delivery is applied twice.
 """
 
 from __future__ import annotations
@@ -26,108 +17,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators import batches as ops
-from kirana.plans.batches import report_columns
+from kirana.plans.batches import LINE_ROWS, ORDER_ROWS, STORED, apply_deliveries, report_columns
 from kirana.session import work_dir
 from kirana.sources.store import TableStore
 from kirana.sources.tables import table_path
 from kirana.streaming.sources import stream_table
 
-STORED = ("shop_orders", "order_items", "products", "customers")
-_ORDER_COLS = ["batch_id", "received_at", "order_id", "customer_id", "order_date", "status", "total_amount"]
-_LINE_COLS = ["batch_id", "received_at", "item_id", "order_id", "product_id", "quantity", "unit_price",
-              "discount_pct"]
-
-
 def tagged_rows(order_stream: DataFrame, line_stream: DataFrame) -> DataFrame:
     """One stream of order rows and line rows, told apart by ``kind``."""
-    orders = order_stream.select(*_ORDER_COLS).withColumn("kind", F.lit("order"))
-    lines = line_stream.select(*_LINE_COLS).withColumn("kind", F.lit("line"))
+    orders = order_stream.select(*ORDER_ROWS).withColumn("kind", F.lit("order"))
+    lines = line_stream.select(*LINE_ROWS).withColumn("kind", F.lit("line"))
     return orders.unionByName(lines, allowMissingColumns=True)
 
 
-def _keys(df: DataFrame) -> DataFrame:
-    return df.select(*ops.KEY).distinct()
-
-
 def apply_trigger(store: TableStore, rows: DataFrame, epoch: int) -> None:
-    """Check and apply the deliveries of one trigger (see the module notes)."""
-    tag = f"epoch {epoch}"
-    if tag in store.tags() or rows.isEmpty():
+    """Check and apply the deliveries of one trigger, once."""
+    if epoch <= store.epoch() or rows.isEmpty():
         return
     rows = rows.persist()
-    new_orders = rows.where(F.col("kind") == "order").select(*_ORDER_COLS)
-    new_lines = rows.where(F.col("kind") == "line").select(*_LINE_COLS)
-    parts = store.parts()
-    seen = "delivery_report" in parts
-    incremental = True
-    if seen:
-        report = store.read("delivery_report")
-        new_keys = _keys(new_orders).unionByName(_keys(new_lines)).distinct()
-        repeated = new_keys.join(report.select(*ops.KEY), ops.KEY, "left_semi").limit(1).count() > 0
-        last = report.agg(F.max(ops.arrival())).first()[0]
-        first = new_keys.agg(F.min(ops.arrival())).first()[0]
-        incremental = not repeated and (first is None or last is None or tuple(first) > tuple(last))
-    if incremental:
-        prep = ops.prepare(
-            new_orders, new_lines, *[store.read(n) for n in STORED]
-        )
-        fold = ops.apply_in_arrival_order(prep)
-        applied = fold.report.where("applied").select(*ops.KEY)
-        store.commit(
-            appended={
-                "incoming_orders": new_orders,
-                "incoming_lines": new_lines,
-                "shop_orders": ops.applied_orders(new_orders, applied),
-                "order_items": ops.applied_lines(new_lines, applied),
-                "delivery_report": fold.report,
-            },
-            replaced={"products": ops.lower_stock(store.read("products"), ops.units_taken(new_lines, applied))},
-            tag=tag,
-        )
-    else:
-        all_orders = store.read("incoming_orders").unionByName(new_orders)
-        all_lines = store.read("incoming_lines").unionByName(new_lines)
-        base = {n: store.spark.read.parquet(store.base[n]) for n in STORED}
-        # Deliveries arriving before the earliest new one keep their decisions;
-        # only the rest are decided again, against the base tables plus the
-        # effects of the earlier applied deliveries.
-        earlier = arrived_before(first["t"], first["b"])
-        kept = report.where(earlier)
-        kept_applied = kept.where("applied").select(*ops.KEY)
-        state = {
-            "shop_orders": base["shop_orders"].unionByName(ops.applied_orders(all_orders, kept_applied)),
-            "order_items": base["order_items"].unionByName(
-                ops.applied_lines(all_lines, kept_applied), allowMissingColumns=True
-            ),
-            "products": ops.lower_stock(base["products"], ops.units_taken(all_lines, kept_applied)),
-            "customers": base["customers"],
-        }
-        prep = ops.prepare(
-            all_orders.where(~earlier), all_lines.where(~earlier), *[state[n] for n in STORED]
-        )
-        fold = ops.apply_in_arrival_order(prep)
-        decided = kept.unionByName(fold.report)
-        applied = decided.where("applied").select(*ops.KEY)
-        store.commit(
-            appended={"incoming_orders": new_orders, "incoming_lines": new_lines},
-            rebased={
-                "shop_orders": ops.applied_orders(all_orders, applied),
-                "order_items": ops.applied_lines(all_lines, applied),
-            },
-            replaced={
-                "products": ops.lower_stock(base["products"], ops.units_taken(all_lines, applied)),
-                "delivery_report": decided,
-            },
-            tag=tag,
-        )
-    rows.unpersist()
-
-
-def arrived_before(received_at, batch_id) -> F.Column:
-    """True for deliveries that come before (received_at, batch_id) in arrival order."""
-    t = ops.wall_clock(received_at)
-    return (F.col("received_at") < t) | ((F.col("received_at") == t) & (F.col("batch_id") < F.lit(batch_id)))
+    try:
+        orders = rows.where(F.col("kind") == "order").select(*ORDER_ROWS)
+        lines = rows.where(F.col("kind") == "line").select(*LINE_ROWS)
+        apply_deliveries(store, orders, lines, f"epoch {epoch}", epoch)
+    finally:
+        rows.unpersist()
 
 
 def start_order_batch_stream(

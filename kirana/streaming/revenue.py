@@ -26,9 +26,8 @@ def start_revenue_by_status(orders: DataFrame, state_dir: str, trigger: dict | N
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch {epoch}"
-        if tag not in store.tags():
-            store.commit(replaced={"revenue_by_status": batch}, tag=tag)
+        if epoch > store.epoch():
+            store.commit(replaced={"revenue_by_status": batch}, tag=f"epoch {epoch}", epoch=epoch)
 
     writer = (
         result.writeStream.outputMode("complete")

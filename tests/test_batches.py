@@ -8,10 +8,13 @@ from collections import defaultdict
 
 import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
+from pyspark.sql import functions as F
 
 from kirana.operators import batches as ops
-from kirana.sources.schema import CUSTOMERS, ORDERS, PRODUCTS
 from kirana.plans import batches as jobs
+from kirana.sources.schema import CUSTOMERS, ORDERS, PRODUCTS
+from kirana.sources.store import TableStore
+from kirana.sources.tables import read_table, table_path
 
 ALLOWED = {"Pending", "Shipped", "Delivered", "Cancelled"}
 
@@ -287,3 +290,71 @@ def test_single_batch_jobs_on_a_built_folder(spark, tmp_path):
     assert jobs.reject_order_batch(spark, folder).count() == 0
     row = jobs.apply_order_batch(spark, folder).collect()[0]
     assert tuple(row) == (9, True, [], 1, 1, 1)
+
+
+# --------------------------------------------------------------------------
+# Going on from an earlier run
+
+
+def _landed_until(spark, sf, folder, when):
+    """The tables of ``sf`` with only the deliveries received up to a time."""
+    for name in (*jobs.STORED, "order_batches", "batch_lines"):
+        rows = read_table(spark, sf, name)
+        if name.startswith(("order_b", "batch")):
+            rows = rows.where(F.col("received_at") <= ops.wall_clock(when))
+        rows.write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
+def test_deliveries_that_land_later_are_applied_on_the_next_run(spark, sf, folded, tmp_path):
+    middle = read_table(spark, sf, "order_batches").agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    some, state = _landed_until(spark, sf, tmp_path / "some", middle), str(tmp_path / "state")
+    first = spark_rows(jobs.apply_order_batches(spark, some, state))
+    # Another job commits in between, which must not undo any decision.
+    TableStore(spark, state, {}).commit(replaced={"note": spark.range(1)}, tag="other job")
+    again = spark_rows(jobs.apply_order_batches(spark, some, state))
+    assert_same_rows(again, first)
+    assert 0 < len(first) < read_table(spark, sf, "order_batches").select(*ops.KEY).distinct().count()
+    got = spark_rows(jobs.apply_order_batches(spark, sf, state))
+    assert_same_rows(got, spark_rows(jobs.apply_order_batches(spark, sf)))
+    assert_same_rows(spark_rows(jobs.stock_after_batches(spark, sf, state)), spark_rows(jobs.stock_after_batches(spark, sf)))
+
+
+def test_a_late_delivery_reopens_only_the_parts_after_it(spark, sf, tmp_path):
+    orders, lines = read_table(spark, sf, "order_batches"), read_table(spark, sf, "batch_lines")
+    cuts = orders.agg(F.expr("percentile_approx(received_at, array(0.25, 0.5, 0.75))")).first()[0]
+    edges = [dt.datetime(2000, 1, 1), *cuts, dt.datetime(2100, 1, 1)]
+    store = jobs._store(spark, sf, str(tmp_path / "state"), "x")
+
+    def land(i):
+        inside = (F.col("received_at") > ops.wall_clock(edges[i])) & (F.col("received_at") <= ops.wall_clock(edges[i + 1]))
+        jobs.apply_deliveries(store, orders.where(inside).select(*jobs.ORDER_ROWS), lines.where(inside).select(*jobs.LINE_ROWS), f"part {i}")
+
+    for i in (0, 1, 3):
+        land(i)
+    before = store.parts()
+    land(2)
+    after = store.parts()
+    for name in ("shop_orders", "order_items", "delivery_report", "incoming_lines"):
+        assert after[name][:-1] == before[name][:-1] and after[name][-1] != before[name][-1]
+    whole = jobs.apply_all_deliveries(spark, sf)
+    for name in ("delivery_report", "products", "shop_orders"):
+        assert_same_rows(spark_rows(store.read(name)), spark_rows(whole.read(name)))
+
+
+def test_lines_of_stored_orders_are_numbered_on(spark):
+    key = "batch_id bigint, received_at timestamp_ntz"
+    lines = spark.createDataFrame(
+        [(1, T0, 50, 7, 1, 1, 1.0, None), (1, T0, 51, 7, 1, 1, 1.0, None), (1, T0, 52, 8, 1, 1, 1.0, None)],
+        f"{key}, item_id bigint, order_id bigint, product_id bigint, quantity bigint, unit_price double, discount_pct double",
+    )
+    stored = spark.createDataFrame([(7, 1), (7, 2), (9, 5)], "order_id bigint, line_no int")
+    got = ops.applied_lines(lines, spark.createDataFrame([(1, T0)], key), stored).collect()
+    assert sorted((r.item_id, r.line_no) for r in got) == [(50, 3), (51, 4), (52, 1)]
+
+
+def test_a_batch_without_lines_changes_no_product(spark, sf):
+    products = spark_rows(read_table(spark, sf, "products"))
+    assert_same_rows(spark_rows(jobs.update_by_key(spark, sf, batch_id=-5)), products)
+    with pytest.raises(ValueError, match="-5"):
+        jobs.process_delivery(spark, sf, -5)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.functions.missing import MISSING_TOKENS
+from kirana.functions.sketch import approx_count_distinct
 from kirana.functions.text import parse_currency
 from kirana.operators import clean
 from kirana.plans import listings as jobs
-from kirana.session import checkpoint_root
 from kirana.sources.csv import parse_csv_text, read_csv, write_csv
+from kirana.sources.outputs import current_output, output_location
 
 CASES = {
     "profile_shape": (jobs.profile_shape, jobs.PROFILE_SHAPE_SQL),
@@ -122,16 +123,10 @@ def test_clean_listing_files_matches_hand_cleaning(spark, sf, duck):
     assert_same_rows(got, plain_rows(_clean_by_hand(parsed)))
 
 
-def _latest_output(spark, job):
-    root = checkpoint_root(spark).removeprefix("file:")
-    runs = glob.glob(os.path.join(root, "kirana", job, "*"))
-    return max(runs, key=os.path.getmtime)
-
-
 def test_clean_listings_writes_the_cleaned_csv(spark, sf):
     cleaned = jobs.clean_listings(spark, sf)
     assert cleaned.columns[-1] == "total_amount"
-    out = _latest_output(spark, "clean_listings")
+    out = current_output(spark, output_location(spark, "clean_listings")).removeprefix("file:")
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     with open(sorted(glob.glob(os.path.join(out, "part-*.csv")))[0], encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n").split(",")[0] == '"title"'
@@ -221,14 +216,19 @@ def test_csv_round_trip_keeps_values(spark):
     )
 
 
-def test_csv_replace_only_own_output(spark):
-    df = _listing_rows(spark, _AWKWARD[:1])
-    root = tempfile.mkdtemp(prefix="kirana-csv-")
-    with pytest.raises(ValueError):
-        write_csv(df, root, replace=True)
-    path = write_csv(df, os.path.join(root, "out"))
-    write_csv(_listing_rows(spark, _AWKWARD), path, replace=True)
-    assert read_csv(spark, path, clean.LISTING_SCHEMA).count() == 2
+@pytest.mark.parametrize("broken", ['"never closed,1\nx,2\n', '"x"y,1\n'])
+def test_text_outside_every_record_fails_with_the_file_name(spark, broken):
+    # Corrupted on purpose for the test.
+    rows = [("good.csv", "title,rating\na,1\n"), ("bad.csv", "title,rating\n" + broken)]
+    files = spark.createDataFrame(rows, "file_name string, content string")
+    with pytest.raises(Exception, match="bad.csv"):
+        parse_csv_text(files, clean.LISTING_SCHEMA).collect()
+
+
+def test_file_text_is_never_shuffled(spark, sf):
+    plan = jobs.csv_scan(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "content" in line]
+    assert "content" in plan
 
 
 def test_parse_csv_text_by_header_name(spark):
@@ -261,3 +261,14 @@ def test_read_csv_infers_types_around_missing_tokens(spark, tmp_path):
     df = read_csv(spark, str(path))
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "string"]
     assert sorted(map(tuple, df.collect()), key=repr) == sorted([(3, 1.5, "a"), (None, 2.0, "b, c"), (7, None, None)], key=repr)
+
+
+def test_estimates_count_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("",), (None,)], "t string")
+    assert df.agg(approx_count_distinct(F.col("t"), T.StringType())).first()[0] == pytest.approx(3)
+
+
+def test_streamed_rows_are_told_apart_by_a_digest(spark):
+    rows = [("a", None, 0.0), ("a", "", 0.0), ("a", "", -0.0), (None, "a", 0.0), ("a", None, None), ("a", None, 0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert clean.drop_streamed_duplicates(df).count() == clean.drop_duplicates(df).count() == 4

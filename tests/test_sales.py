@@ -96,3 +96,8 @@ def test_filters_reach_the_scan(spark, sf):
 def test_projection_reads_three_columns(spark, sf):
     plan = jobs.project_columns(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<first_name:string,last_name:string,city:string>" in plan
+
+
+def test_sql_text_sees_every_stored_table(spark, sf, duck):
+    query = "SELECT c.state, COUNT(*) AS n FROM customers c JOIN shop_orders o ON c.customer_id = o.customer_id GROUP BY c.state"
+    assert_same_rows(spark_rows(jobs.sql_query(spark, sf, query)), plain_rows(duck.execute(query).fetchall()))

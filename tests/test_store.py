@@ -1,24 +1,46 @@
-"""Versioned table store: atomic versions, appended parts merged, nothing before a commit."""
+"""Versioned table store: atomic versions, few parts, one record read however many there are."""
 
 from __future__ import annotations
 
 from kirana.sources import store as store_module
+from kirana.sources.outputs import current_output, publish_csv
 from kirana.sources.store import TableStore
 
 
 def test_versions_and_merged_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "MERGED_PARTS", 2)
     base = str(tmp_path / "base")
     spark.range(5).write.parquet(base)
     root = tmp_path / "store"
     st = TableStore(spark, str(root), {"t": base})
-    assert st.version() == 0 and not root.exists() and st.read("t").count() == 5
-    for i in range(6):
-        st.commit(appended={"t": spark.range(100 + i, 101 + i)}, tag=f"c{i}")
-    assert st.version() == 6 and st.tags() == {f"c{i}" for i in range(6)}
+    assert st.version() == 0 and st.epoch() == -1 and not root.exists() and st.read("t").count() == 5
+    for i in range(7):
+        st.commit(appended={"t": spark.range(100 + i, 101 + i)}, tag=f"c{i}", epoch=3 if i == 2 else None)
+    assert st.version() == 7 and st.epoch() == 3
     parts = st.parts()["t"]
-    assert parts[0] == base and len(parts) <= 1 + 3 + 1
-    assert sorted(r.id for r in st.read("t").collect()) == [0, 1, 2, 3, 4] + list(range(100, 106))
+    assert parts[0].path == base and [p.level for p in parts[1:]] == [2, 1, 0]
+    assert sorted(r.id for r in st.read("t").collect()) == [0, 1, 2, 3, 4] + list(range(100, 107))
     assert st.read("t", version=2).count() == 7 and st.tag(2) == "c1"
     again = TableStore(spark, str(root), {"t": base})
-    assert again.version() == 6 and again.read("t").count() == 11
+    assert again.version() == 7 and again.read("t").count() == 12
+
+
+def test_only_the_newest_record_is_read(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    for i in range(6):
+        TableStore(spark, root, {}).commit(replaced={"t": spark.range(i)}, tag=f"c{i}")
+    for version in range(1, 6):
+        for file in (tmp_path / "store" / "_log" / f"{version:012d}").glob("part-*"):
+            file.write_text("not a record")
+    assert TableStore(spark, root, {}).read("t").count() == 5
+
+
+def test_a_later_run_replaces_the_output_and_deletes_nothing(spark, tmp_path):
+    location = str(tmp_path / "out")
+    publish_csv(spark.range(3).selectExpr("id", "'a' AS text"), location)
+    first = current_output(spark, location)
+    assert publish_csv(spark.range(4).selectExpr("id", "'b' AS text"), location).count() == 4
+    second = current_output(spark, location)
+    assert second != first
+    assert spark.read.option("header", True).csv(first).count() == 3
+    assert spark.read.option("header", True).csv(second).count() == 4
