@@ -30,6 +30,7 @@ from kirana.llm.words import text_bytes, text_groups
 LEAST_CHARACTERS = 40  # shorter lines are never removed
 LEAST_DOCUMENTS = 5  # documents that must share a line
 SPACES = b" \t\n\x0b\x0c\r"
+SPREAD = 0x9E3779B97F4A7C15  # odd, so that different ids stay different
 GROUP_BYTES = 32 << 20  # text whose lines are compared before they are sent on
 
 LINES = pa.schema(
@@ -48,8 +49,9 @@ def line_keys(text: bytes) -> Iterator[tuple[int, bytes]]:
 def shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of lines; those this group of texts already settles are marked.
 
-    ``settled`` rows are to be removed. They travel under their document's hash
-    instead of the line's, so that a line in every document stays spread out.
+    ``settled`` rows are to be removed. They travel under a hash of their id and
+    text instead of the line's, so that neither a line in every document nor a
+    document with many copies gathers in one task.
     """
     for batch in chain.from_iterable(text_groups(b, most=GROUP_BYTES) for b in batches):
         data, offsets = text_bytes(batch.column("text"))
@@ -67,7 +69,8 @@ def shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, position in places:
                 doc_id, text_hash = documents[row]
                 if last is not None and doc_id != last:
-                    out.append((text_hash, 0, doc_id, text_hash, position, True))
+                    own_hash = (text_hash ^ doc_id * SPREAD) % (1 << 64) - (1 << 63)
+                    out.append((own_hash, 0, doc_id, text_hash, position, True))
                 else:
                     # One that stays here stands for enough documents when it meets others.
                     out.append((high, low, doc_id, text_hash, position, False))

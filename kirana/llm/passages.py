@@ -151,7 +151,8 @@ def removed_windows(texts: DataFrame, size: int) -> DataFrame:
             of = np.flatnonzero(settled)[runs]
             open_ = ~settled
             columns = [
-                np.concatenate((high[open_].view(np.int64), hashes[row[of]])),
+                # Known repeats travel under their own document, wherever their copies are.
+                np.concatenate((high[open_], mix(ids[row[of]].view(np.uint64) ^ hashes[row[of]].view(np.uint64)))).view(np.int64),
                 np.concatenate((low[open_].view(np.int64), np.zeros(len(of), np.int64))),
                 np.concatenate((ids[row[open_]], ids[row[of]])),
                 np.concatenate((hashes[row[open_]], hashes[row[of]])),
