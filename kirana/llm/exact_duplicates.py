@@ -100,10 +100,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     )
     quotient_bits = max(4, math.ceil(math.log2(max(1, prints.count()) / RUN_ENTRIES + 1)))
     repeated = repeated_fingerprints(prints, quotient_bits)
+    # Copies are counted where they are read, before any are brought together.
     groups = (
-        prints.join(repeated, "fingerprint", "left_semi")
-        .groupBy("fingerprint", "digest")
+        prints.groupBy("fingerprint", "digest")
         .agg(F.count("*").alias("size"), F.max(F.struct("doc_id", "row")).alias("keep"))
+        .join(repeated, "fingerprint")
         .where("size > 1")
     )
     joined = prints.join(groups, ["fingerprint", "digest"], "left")
