@@ -108,6 +108,19 @@ def clean_listings(df: DataFrame, strict: bool = True) -> DataFrame:
     return priced.withColumn("total_amount", derive_amount(F.col("final_price"), F.col("ratings_count")))
 
 
+def seller_summary(cleaned: DataFrame) -> DataFrame:
+    """Per seller: listings, mean rating weighted by the number of ratings, and summed amount.
+
+    Only sums are gathered, so a seller with very many listings fills no task.
+    """
+    weight = F.sum(F.when(F.col("rating").isNotNull(), F.col("ratings_count")))
+    return cleaned.groupBy("seller_name").agg(
+        F.count("*").alias("listings"),
+        (F.sum(F.col("rating") * F.col("ratings_count")) / F.nullif(weight, F.lit(0))).alias("average_rating"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
 def filter_threshold(df: DataFrame, threshold: float = 4.0, column: str = "rating") -> DataFrame:
     """Rows rated strictly above ``threshold``; null and NaN ratings are out."""
     c = F.col(column)

@@ -436,3 +436,21 @@ def order_key_conflicts(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("bigint").alias("rows"))
         .where(F.col("versions") > 1)
     )
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Customers of each first-order month who order again in each later month.
+
+    Cancelled orders and those without a date or customer are left out. Orders
+    are reduced to one row per customer and month before anything else.
+    """
+    kept = F.col("order_date").isNotNull() & F.col("customer_id").isNotNull() & ~F.col("status").eqNullSafe("Cancelled")
+    active = orders.where(kept).select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.join(first, "customer_id").groupBy("cohort_month", months).agg(F.count("*").alias("active_customers"))
+    sizes = first.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "active_customers", "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

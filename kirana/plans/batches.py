@@ -327,3 +327,10 @@ def stock_after_batches(spark: SparkSession, data_dir: str, state_dir: str | Non
             F.coalesce(F.col("units_taken"), F.lit(0)).cast("bigint").alias("units_taken"),
         )
     )
+
+
+def batch_rule_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Deliveries that broke each rule, per day of arrival, when applied in arrival order."""
+    report = apply_all_deliveries(spark, data_dir, state_dir).read("delivery_report")
+    broken = report.select(F.explode("failed_rules").alias("rule"), F.to_date("received_at").alias("day"))
+    return broken.groupBy("rule", "day").agg(F.count("*").alias("deliveries"))

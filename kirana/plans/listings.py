@@ -192,6 +192,20 @@ FROM kept
 """
 
 
+def seller_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, average rating and amount per seller, from the cleaned listings."""
+    return clean.seller_summary(clean.clean_listings(_listings(spark, data_dir)))
+
+
+SELLER_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_LISTINGS_SQL})
+SELECT seller_name, COUNT(*) AS listings,
+       SUM(rating * ratings_count) / NULLIF(SUM(ratings_count) FILTER (WHERE rating IS NOT NULL), 0) AS average_rating,
+       SUM(total_amount) AS total_amount
+FROM c GROUP BY seller_name
+"""
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed listing files, each file name once (a re-landed copy is identical).
 

@@ -507,6 +507,23 @@ FROM d GROUP BY order_id HAVING COUNT(*) > 1
 """
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in each later month."""
+    return sales.customer_retention(read_table(spark, data_dir, "shop_orders"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM shop_orders
+           WHERE order_date IS NOT NULL AND customer_id IS NOT NULL AND status IS DISTINCT FROM 'Cancelled'),
+f AS (SELECT customer_id, MIN(m) AS cohort_month FROM a GROUP BY customer_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since,
+       COUNT(*) AS active_customers, cohort_size, COUNT(*) / cohort_size AS retention
+FROM a JOIN f USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY cohort_month, date_diff('month', cohort_month, m), cohort_size
+"""
+
+
 # --------------------------------------------------------------------------
 # SQL text
 

@@ -358,3 +358,12 @@ def test_a_batch_without_lines_changes_no_product(spark, sf):
     assert_same_rows(spark_rows(jobs.update_by_key(spark, sf, batch_id=-5)), products)
     with pytest.raises(ValueError, match="-5"):
         jobs.process_delivery(spark, sf, -5)
+
+
+def test_rule_summary_counts_each_delivery_once_per_rule(spark, sf, folded, tmp_path):
+    state, want = str(tmp_path / "state"), defaultdict(int)
+    for r in jobs.apply_order_batches(spark, sf, state).collect():
+        for rule in r.failed_rules:
+            want[rule, r.received_at.date()] += 1
+    got = {(r.rule, r.day): r.deliveries for r in jobs.batch_rule_summary(spark, sf, state).collect()}
+    assert got == want

@@ -272,3 +272,9 @@ def test_streamed_rows_are_told_apart_by_a_digest(spark):
     rows = [("a", None, 0.0), ("a", "", 0.0), ("a", "", -0.0), (None, "a", 0.0), ("a", None, None), ("a", None, 0.0)]
     df = spark.createDataFrame(rows, "x string, y string, z double")
     assert clean.drop_streamed_duplicates(df).count() == clean.drop_duplicates(df).count() == 4
+
+
+@pytest.mark.parametrize("tables", ["sf", "odd"])
+def test_seller_summary_matches_sql(spark, tables, request):
+    folder, con = request.getfixturevalue(tables), request.getfixturevalue("duck" if tables == "sf" else "odd_duck")
+    assert_same_rows(spark_rows(jobs.seller_summary(spark, folder)), plain_rows(con.execute(jobs.SELLER_SUMMARY_SQL).fetchall()))

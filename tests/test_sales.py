@@ -10,6 +10,7 @@ from kirana.plans import sales as jobs
 # (job, SQL stating its result)
 CASES = {
     "table_scan": (jobs.table_scan, jobs.TABLE_SCAN_SQL),
+    "customer_retention": (jobs.customer_retention, jobs.CUSTOMER_RETENTION_SQL),
     "project_columns": (jobs.project_columns, jobs.PROJECT_COLUMNS_SQL),
     "filter_equals": (jobs.filter_equals, jobs.FILTER_EQUALS_SQL),
     "filter_and": (jobs.filter_and, jobs.FILTER_AND_SQL),
