@@ -107,14 +107,29 @@ def repeated_anchors(texts: DataFrame, size: int, bits: int) -> np.ndarray:
         if waiting:
             yield segments(np.concatenate(waiting))
 
-    def merge(key, parts):
-        import pandas as pd
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up one segment at a time, however many sketches come in."""
 
-        cells = np.frombuffer(b"".join(parts["cells"]), np.uint32)
-        twice = np.bincount(cells, minlength=1 << segment_bits) > 1
-        return pd.DataFrame({"segment": [key[0]], "twice": [np.packbits(twice, bitorder="little").tobytes()]})
+        def done(segment: int, counts: np.ndarray) -> pa.RecordBatch:
+            twice = np.packbits(counts > 1, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([twice], pa.binary())], ["segment", "twice"])
 
-    merged = texts.select("text").mapInArrow(sketch, "segment long, cells binary").groupBy("segment").applyInPandas(merge, "segment long, twice binary")
+        current, counts = None, None
+        for batch in batches:
+            for segment, cells in zip(batch.column("segment").to_pylist(), batch.column("cells").to_pylist()):
+                if segment != current:
+                    if counts is not None:
+                        yield done(current, counts)
+                    current, counts = segment, np.zeros(1 << segment_bits, np.uint8)
+                cells = np.frombuffer(cells, np.uint32)
+                again = cells[1:][cells[1:] == cells[:-1]]  # listed twice by one sketch
+                counts[cells] = np.minimum(counts[cells], 1) + 1
+                counts[again] = 2
+        if counts is not None:
+            yield done(current, counts)
+
+    found = texts.select("text").mapInArrow(sketch, "segment long, cells binary")
+    merged = found.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment long, twice binary")
     out = np.zeros(SKETCH_ROWS << bits >> 3, np.uint8)
     length = 1 << segment_bits >> 3
     for row in merged.collect():
