@@ -25,6 +25,7 @@ from kirana.llm.tables import given_id, id_and_text, materialised, read_document
 from kirana.llm.words import text_bytes
 
 RUN_ENTRIES = 50_000  # distinct fingerprints of one run, about; bounds a merge
+FILTER_ROWS = 4_000_000  # documents in one filter; a task with more builds several
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z to a-z, all else unchanged
 
 
@@ -61,14 +62,24 @@ def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
     """Fingerprints that the merged filters count more than once."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            runs = list(filter_runs(values, np.ones(len(values), np.int64), quotient_bits))
-            yield pa.RecordBatch.from_pylist(
+        def built(values: list[np.ndarray]) -> pa.RecordBatch:
+            values = np.concatenate(values)
+            runs = filter_runs(values, np.ones(len(values), np.int64), quotient_bits)
+            return pa.RecordBatch.from_pylist(
                 [{"quotient": q, "remainders": r, "counts": c} for q, r, c in runs],
                 pa.schema([("quotient", pa.int64()), ("remainders", pa.binary()), ("counts", pa.binary())]),
             )
 
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch.column("fingerprint").to_numpy().view(np.uint64))
+            rows += batch.num_rows
+            if rows >= FILTER_ROWS:
+                yield built(waiting)
+                waiting, rows = [], 0
+        if rows:
+            yield built(waiting)
+
     def merge(key, runs):
         import pandas as pd
 
