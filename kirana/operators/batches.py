@@ -55,7 +55,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, present_keys
+from kirana.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, keys_of, present_keys
 from kirana.session import cut_lineage
 from kirana.sources.schema import ORDER_STATUSES
 
@@ -472,3 +472,32 @@ def lower_stock(products: DataFrame, taken: DataFrame) -> DataFrame:
         .withColumn("stock_qty", F.col("stock_qty") - F.coalesce(F.col("units_taken"), F.lit(0)))
         .select(*products.columns)
     )
+
+
+def priced_carts(carts: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Carts with their ``total_amount`` and the ``reasons`` to refuse them, and their lines with prices.
+
+    Lines are priced beside the catalogue and summed per cart before they meet
+    the carts, so neither a popular product nor a busy customer fills one task.
+    """
+    cart = ["batch_id", "order_id"]
+    catalogue = products.select("product_id", "unit_price", F.lit(True).alias("known_product"))
+    priced = lines.join(bounded_broadcast(catalogue), "product_id", "left")
+    found = priced.groupBy(*cart).agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("total_amount"),
+        F.count_if(~F.coalesce(F.col("quantity") > 0, F.lit(False))).alias("bad_quantity"),
+        F.count_if(F.col("known_product").isNull()).alias("unknown_product"),
+        F.count_if(F.col("known_product") & ~F.coalesce(F.col("unit_price") > 0, F.lit(False))).alias("no_price"),
+        F.lit(True).alias("has_lines"),
+    )
+    known = keys_of(customers, "customer_id").withColumn("known_customer", F.lit(True))
+    reasons = {
+        "customer": F.col("known_customer").isNull(),
+        "lines": F.col("has_lines").isNull(),
+        "price": F.col("no_price") > 0,
+        "product": F.col("unknown_product") > 0,
+        "quantity": F.col("bad_quantity") > 0,
+    }
+    judged = carts.join(found, cart, "left").join(known, "customer_id", "left")
+    broken = F.array_compact(F.array(*(F.when(test, F.lit(reason)) for reason, test in reasons.items())))
+    return judged.select(*cart, "customer_id", "total_amount", broken.alias("reasons")), priced

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.text import folded
-from kirana.operators.joins import keys_of
+from kirana.operators.joins import bounded_broadcast, keys_of
+from kirana.session import cut_lineage
 from kirana.sources.schema import STORED_AS, TableSpec
 
 
@@ -242,3 +243,50 @@ def validation_report(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]
                 )
             )
     return _union(frames)
+
+
+# --------------------------------------------------------------------------
+# Rows with the rules they break
+
+
+def with_broken_rules(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]) -> dict[str, DataFrame]:
+    """The distinct rows of every table with ``failed_rules``, empty for a valid row.
+
+    ``specs`` lists parents before their children, since a link to an invalid
+    row is broken too. Every column is required but those that may be unknown by
+    declaration. What a rule finds is reduced to the offending keys before it
+    meets the rows, so a common key is one row there.
+    """
+    judged: dict[str, DataFrame] = {}
+    for spec in specs:
+        rows = tables[spec.name].distinct()
+        columns, optional = rows.columns, {c for c in spec.columns if c not in (spec.key, *spec.required)}
+        broken = {
+            "not_null": [F.col(c).isNull() for c in columns if c not in optional],
+            "range": [b.broken() for b in spec.bounds],
+            "domain": [F.col(c).isNotNull() & ~F.col(c).isin(*allowed) for c, allowed in spec.domains.items()],
+        }
+        offending = [("primary_key", spec.key, rows.groupBy(spec.key).count().where("count > 1").select(spec.key))]
+        for c in spec.unique:
+            holders = rows.select(c, spec.key).distinct().groupBy(c).count()
+            offending.append(("unique", c, holders.where("count > 1").select(c)))
+        for link in spec.links:
+            valid = judged[link.parent_table].where(F.size("failed_rules") == 0)
+            offending.append(
+                ("foreign_key", link.column, orphan_keys(rows, link.column, valid, link.parent_column).select(F.col("child_key").alias(link.column)))
+            )
+        for i, (rule, column, keys) in enumerate(offending):
+            mark = f"_broken_{i}"
+            rows = rows.join(bounded_broadcast(keys.withColumn(mark, F.lit(True))), column, "left")
+            broken.setdefault(rule, []).append(F.col(mark).isNotNull())
+        named = [F.when(reduce(lambda a, b: a | b, found), F.lit(rule)) for rule, found in broken.items() if found]
+        judged[spec.name] = cut_lineage(rows.select(*columns, F.array_sort(F.array_compact(F.array(*named))).alias("failed_rules")))
+    return judged
+
+
+def quarantined_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key with an invalid row: the rules its rows broke and how many rows it has."""
+    return rows.groupBy(F.col(spec.key).alias("key")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed_rules")))).alias("failed_rules"),
+        F.count("*").alias("versions"),
+    ).select(F.lit(stored_name(spec)).alias("table_name"), "key", "failed_rules", "versions")

@@ -1,7 +1,7 @@
 """Sales questions over customers, products, orders and order lines.
 
 Each function takes DataFrames and plain parameters and returns a lazy
-DataFrame; nothing is collected. Text is compared exactly (case and spaces
+DataFrame; no rows are collected. Text is compared exactly (case and spaces
 matter), as the stored values are the truth: cleaning them is a separate job.
 Filters are written on the bare columns with typed literals, so that they
 reach the Parquet scan as pushed filters.
@@ -18,6 +18,8 @@ from kirana.functions import sketch
 from kirana.functions.money import line_value, price_tier
 from kirana.functions.text import capitalized
 from kirana.operators.joins import bounded_broadcast, keys_of, with_unmatched
+from kirana.operators.ranking import equal_groups
+from kirana.session import cut_lineage
 
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
@@ -454,3 +456,69 @@ def customer_retention(orders: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "active_customers", "cohort_size",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def customer_lifetime_value(customers: DataFrame, orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Per customer: delivered orders and revenue, first and last order date, and a revenue tier.
+
+    Orders stored with differing rows are left out. Tiers 1 (highest revenue) to
+    4 are equal shares of the customers with revenue, ties by customer id.
+    """
+    own = [c for c in orders.columns if c != "order_id"]
+    agreed = (
+        orders.distinct()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("versions"), F.first(F.struct(*own)).alias("order"))
+        .where("versions = 1")
+        .select("order.*")
+    )
+    delivered = F.col("status") == F.lit(status)
+    per_customer = agreed.groupBy("customer_id").agg(
+        F.count_if(delivered).alias("delivered_orders"),
+        F.sum(F.when(delivered, F.col("total_amount"))).alias("delivered_revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    # Written once: both those with revenue, who are ranked, and the others are read from it.
+    valued = cut_lineage(customers.select("customer_id").join(per_customer, "customer_id", "left"))
+    with_revenue = valued.where("delivered_revenue is not null")
+    order = [F.round("delivered_revenue", 2).desc(), F.col("customer_id").asc()]
+    tiered = equal_groups(with_revenue, order, 4, "tier")
+    rest = valued.where("delivered_revenue is null").withColumn("tier", F.lit(None).cast("int"))
+    return tiered.unionByName(rest).select(
+        "customer_id",
+        F.coalesce("delivered_orders", F.lit(0)).cast("bigint").alias("delivered_orders"),
+        "delivered_revenue",
+        "first_order_date",
+        "last_order_date",
+        "tier",
+    )
+
+
+def bought_together(items: DataFrame, products: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """Pairs of products that at least one basket in ``one_in`` holds, with their lift.
+
+    A basket is the set of catalogued products on an order's lines of positive
+    quantity. Products too rare to be in such a pair are dropped before baskets
+    are paired with themselves, which loses no pair.
+    """
+    catalogue = bounded_broadcast(products.select("product_id").distinct())
+    sold = items.where((F.col("quantity") > 0) & F.col("order_id").isNotNull()).select("order_id", "product_id")
+    lines = cut_lineage(sold.join(catalogue, "product_id", "left_semi").distinct())
+    n = lines.select("order_id").distinct().count()
+    often = F.col("baskets") * one_in >= n
+    frequent = lines.groupBy("product_id").agg(F.count("*").alias("baskets")).where(often)
+    kept = lines.join(bounded_broadcast(frequent.select("product_id")), "product_id", "left_semi")
+    a, b = (kept.select("order_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = (
+        a.join(b, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("baskets"))
+        .where(often)
+    )
+    for side in "ab":
+        own = frequent.select(F.col("product_id").alias(f"product_{side}"), F.col("baskets").cast("double").alias(f"baskets_{side}"))
+        pairs = pairs.join(own, f"product_{side}")
+    lift = F.col("baskets") * F.lit(float(n)) / (F.col("baskets_a") * F.col("baskets_b"))
+    return pairs.select("product_a", "product_b", "baskets", lift.alias("lift"))

@@ -9,12 +9,15 @@ lets a stopped run resume).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators import batches as ops
 from kirana.session import work_dir
+from kirana.sources.outputs import output_location
 from kirana.sources.store import Part, TableStore
 from kirana.sources.tables import read_table, table_path
 
@@ -334,3 +337,59 @@ def batch_rule_summary(spark: SparkSession, data_dir: str, state_dir: str | None
     report = apply_all_deliveries(spark, data_dir, state_dir).read("delivery_report")
     broken = report.select(F.explode("failed_rules").alias("rule"), F.to_date("received_at").alias("day"))
     return broken.groupBy("rule", "day").agg(F.count("*").alias("deliveries"))
+
+
+def product_stock_alerts(
+    spark: SparkSession, data_dir: str, reorder_level: int = 200, state_dir: str | None = None
+) -> DataFrame:
+    """Products at or below the reorder level once every delivery is applied, with units sold a day.
+
+    The days run from the first to the last order date among the deliveries.
+    """
+    stock = stock_after_batches(spark, data_dir, state_dir).where(F.col("stock_after") <= reorder_level)
+    days = F.datediff(F.max("order_date"), F.min("order_date")) + 1
+    days = read_table(spark, data_dir, "order_batches").agg(days).first()[0]
+    return stock.join(read_table(spark, data_dir, "products").select("product_id", "product_name"), "product_id").select(
+        "product_id",
+        "product_name",
+        "stock_after",
+        F.col("units_taken").alias("units_sold"),
+        (F.col("units_taken") / F.lit(days)).cast("double").alias("units_per_day"),
+    )
+
+
+# --------------------------------------------------------------------------
+# New orders
+
+
+def build_order_batch(
+    carts: DataFrame,
+    cart_lines: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    today: dt.date | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Turn carts into new orders, ready to be applied as batches.
+
+    ``carts`` has batch_id, order_id and customer_id, ``cart_lines`` batch_id,
+    order_id, item_id, product_id and quantity. New orders are pending, dated
+    ``today`` (the current UTC date when None) and priced from the catalogue. A
+    cart that breaks a rule is refused whole. The location ``output`` then holds
+    ``order_batches``, ``batch_lines`` and ``refused_carts`` with the reasons,
+    replacing the ones before. Returns the new orders.
+    """
+    spark = carts.sparkSession
+    store = TableStore(spark, output or output_location(spark, "new_orders"), {})
+    today = today or dt.datetime.now(dt.timezone.utc).date()
+    judged, priced = ops.priced_carts(carts, cart_lines, products, customers)
+    accepted, sent = F.size("reasons") == 0, F.lit(today).cast("timestamp_ntz").alias("received_at")
+    orders = judged.where(accepted).select(
+        "batch_id", "order_id", "customer_id", F.lit(today).alias("order_date"), F.lit("Pending").alias("status"), "total_amount", sent
+    )
+    lines = priced.join(judged.where(accepted).select("batch_id", "order_id"), ["batch_id", "order_id"], "left_semi").select(
+        "batch_id", "item_id", "order_id", "product_id", "quantity", "unit_price", F.lit(0.0).alias("discount_pct"), sent
+    )
+    refused = judged.where(~accepted).select("batch_id", "order_id", "customer_id", "reasons")
+    store.commit(replaced={"order_batches": orders, "batch_lines": lines, "refused_carts": refused}, tag="new orders")
+    return store.read("order_batches").drop("received_at")

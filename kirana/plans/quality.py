@@ -275,3 +275,60 @@ UNION ALL SELECT 'products', COUNT(*) FROM products
 UNION ALL SELECT 'orders', COUNT(*) FROM shop_orders
 UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
 """
+
+
+def load_valid_sales_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the valid rows of the four sales tables and set the others aside.
+
+    Each table at ``output`` holds its valid distinct rows, and ``<table>_quarantine``
+    the invalid ones with the rules they break; all eight are replaced together.
+    Returns one row per table and key with an invalid row.
+    """
+    store = TableStore(spark, output or output_location(spark, "valid_sales_tables"), {})
+    judged = quality.with_broken_rules(sales_tables(spark, data_dir), SALES_SPECS)
+    valid = F.size("failed_rules") == 0
+    tables = {}
+    for name, rows in judged.items():
+        tables[STORED_AS[name]] = rows.where(valid).drop("failed_rules")
+        tables[f"{STORED_AS[name]}_quarantine"] = rows.where(~valid)
+    store.commit(replaced=tables, tag="load valid")
+    reports = [quality.quarantined_keys(store.read(f"{STORED_AS[s.name]}_quarantine"), s) for s in SALES_SPECS]
+    return reduce(DataFrame.unionByName, reports)
+
+
+LOAD_VALID_SALES_TABLES_SQL = """
+WITH c0 AS (SELECT DISTINCT * FROM customers), p0 AS (SELECT DISTINCT * FROM products),
+o0 AS (SELECT DISTINCT * FROM shop_orders), i0 AS (SELECT DISTINCT * FROM order_items),
+c AS (
+  SELECT customer_id AS key, [
+    CASE WHEN COUNT(*) OVER (PARTITION BY customer_id) > 1 THEN 'primary_key' END,
+    CASE WHEN email IN (SELECT email FROM c0 GROUP BY email HAVING COUNT(DISTINCT customer_id) > 1) THEN 'unique' END,
+    CASE WHEN customer_id IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR city IS NULL
+           OR state IS NULL OR join_date IS NULL THEN 'not_null' END] AS found FROM c0),
+p AS (
+  SELECT product_id AS key, [
+    CASE WHEN COUNT(*) OVER (PARTITION BY product_id) > 1 THEN 'primary_key' END,
+    CASE WHEN product_id IS NULL OR product_name IS NULL OR category IS NULL OR brand IS NULL
+           OR unit_price IS NULL OR stock_qty IS NULL THEN 'not_null' END,
+    CASE WHEN unit_price <= 0 OR stock_qty < 0 THEN 'range' END] AS found FROM p0),
+o AS (
+  SELECT order_id AS key, [
+    CASE WHEN COUNT(*) OVER (PARTITION BY order_id) > 1 THEN 'primary_key' END,
+    CASE WHEN order_id IS NULL OR customer_id IS NULL OR order_date IS NULL OR status IS NULL
+           OR total_amount IS NULL THEN 'not_null' END,
+    CASE WHEN total_amount < 0 THEN 'range' END,
+    CASE WHEN status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled') THEN 'domain' END,
+    CASE WHEN customer_id NOT IN (SELECT key FROM c WHERE list_count(found) = 0) THEN 'foreign_key' END] AS found FROM o0),
+i AS (
+  SELECT item_id AS key, [
+    CASE WHEN COUNT(*) OVER (PARTITION BY item_id) > 1 THEN 'primary_key' END,
+    CASE WHEN item_id IS NULL OR order_id IS NULL OR product_id IS NULL OR line_no IS NULL OR quantity IS NULL
+           OR unit_price IS NULL THEN 'not_null' END,
+    CASE WHEN quantity <= 0 OR unit_price <= 0 OR discount_pct < 0 OR discount_pct > 100 THEN 'range' END,
+    CASE WHEN order_id NOT IN (SELECT key FROM o WHERE list_count(found) = 0)
+           OR product_id NOT IN (SELECT key FROM p WHERE list_count(found) = 0) THEN 'foreign_key' END] AS found FROM i0),
+a AS (SELECT 'customers' AS table_name, * FROM c UNION ALL SELECT 'products', * FROM p
+      UNION ALL SELECT 'shop_orders', * FROM o UNION ALL SELECT 'order_items', * FROM i)
+SELECT table_name, key, list_sort(list_distinct(flatten(list(found)))) AS failed_rules, COUNT(*) AS versions
+FROM a WHERE list_count(found) > 0 GROUP BY table_name, key
+"""

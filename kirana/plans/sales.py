@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import profile, sales
+from kirana.sources.outputs import output_location, publish_rows
 from kirana.sources.sql import run_sql
 from kirana.sources.tables import RETAIL_TABLES, read_table, read_tables
 
@@ -524,6 +525,48 @@ GROUP BY cohort_month, date_diff('month', cohort_month, m), cohort_size
 """
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: delivered revenue of distinct orders, order dates and a tier by revenue."""
+    return sales.customer_lifetime_value(
+        read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "shop_orders")
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shop_orders),
+o AS (SELECT * FROM d WHERE order_id IN (SELECT order_id FROM d GROUP BY order_id HAVING COUNT(*) = 1)),
+v AS (
+  SELECT c.customer_id, COUNT(*) FILTER (WHERE o.status = 'Delivered') AS delivered_orders,
+         SUM(o.total_amount) FILTER (WHERE o.status = 'Delivered') AS delivered_revenue,
+         MIN(o.order_date) AS first_order_date, MAX(o.order_date) AS last_order_date
+  FROM customers c LEFT JOIN o ON c.customer_id = o.customer_id GROUP BY c.customer_id
+),
+t AS (SELECT customer_id, NTILE(4) OVER (ORDER BY ROUND(delivered_revenue, 2) DESC, customer_id) AS tier
+      FROM v WHERE delivered_revenue IS NOT NULL)
+SELECT v.*, CAST(t.tier AS INTEGER) AS tier FROM v LEFT JOIN t ON v.customer_id = t.customer_id
+"""
+
+
+def bought_together(spark: SparkSession, data_dir: str, one_in: int = 10_000) -> DataFrame:
+    """Pairs of products that customers buy in the same order, and how much more often than by chance."""
+    return sales.bought_together(
+        read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "products"), one_in
+    )
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items
+           WHERE quantity > 0 AND product_id IN (SELECT product_id FROM products)),
+n AS (SELECT COUNT(DISTINCT order_id) AS n FROM b),
+s AS (SELECT product_id, COUNT(*) AS c FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, baskets, baskets * n.n / (CAST(sa.c AS DOUBLE) * sb.c) AS lift
+FROM p CROSS JOIN n JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b
+WHERE baskets * 10000 >= n.n
+"""
+
+
 # --------------------------------------------------------------------------
 # SQL text
 
@@ -542,3 +585,26 @@ def sql_query(spark: SparkSession, data_dir: str, query: str = STATUS_REVENUE_QU
 
 
 SQL_QUERY_SQL = REVENUE_BY_STATUS_SQL
+
+
+# What the saved report holds by default: units and revenue per state and category.
+STATE_CATEGORY_QUERY = """
+SELECT c.state, p.category, COUNT(*) AS order_lines, SUM(i.quantity) AS units, SUM(i.quantity * i.unit_price) AS gross_revenue
+FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+JOIN order_items i ON i.order_id = o.order_id JOIN products p ON p.product_id = i.product_id
+WHERE o.status = 'Delivered' GROUP BY c.state, p.category
+"""
+
+
+def save_sql_report(
+    spark: SparkSession, data_dir: str, query: str = STATE_CATEGORY_QUERY, output: str | None = None
+) -> DataFrame:
+    """Run SQL text over the stored tables and keep its result at ``output``.
+
+    A later run replaces the result there; ``current_output(spark, output,
+    "rows")`` gives its folder to any process. Returns the saved rows.
+    """
+    return publish_rows(sql_query(spark, data_dir, query), output or output_location(spark, "sql_report"))
+
+
+SAVE_SQL_REPORT_SQL = STATE_CATEGORY_QUERY

@@ -38,3 +38,10 @@ def publish_csv(rows: DataFrame, location: str) -> DataFrame:
     write_csv(written, text)
     store.commit(written={"rows": stored, "csv": text}, tag="csv")
     return written
+
+
+def publish_rows(rows: DataFrame, location: str) -> DataFrame:
+    """Write rows as Parquet, make them the current output, and return them read back."""
+    store = TableStore(rows.sparkSession, location, {})
+    store.commit(replaced={"rows": rows}, tag="rows")
+    return store.read("rows")

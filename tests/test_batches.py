@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from kirana.operators import batches as ops
@@ -367,3 +368,38 @@ def test_rule_summary_counts_each_delivery_once_per_rule(spark, sf, folded, tmp_
             want[rule, r.received_at.date()] += 1
     got = {(r.rule, r.day): r.deliveries for r in jobs.batch_rule_summary(spark, sf, state).collect()}
     assert got == want
+
+
+def test_alerts_are_the_products_left_with_little_stock(spark, sf, folded, tmp_path):
+    state = str(tmp_path / "state")
+    stock = {r["product_id"]: r for r in jobs.stock_after_batches(spark, sf, state).collect()}
+    alerts = jobs.product_stock_alerts(spark, sf, 200, state).collect()
+    assert {r["product_id"] for r in alerts} == {p for p, r in stock.items() if r["stock_after"] is not None and r["stock_after"] <= 200}
+    days = read_table(spark, sf, "order_batches").select("order_date").distinct().toPandas()["order_date"]
+    days = (days.max() - days.min()).days + 1
+    for r in alerts:
+        assert r["units_sold"] == stock[r["product_id"]]["units_taken"]
+        assert r["units_per_day"] == pytest.approx(r["units_sold"] / days)
+
+
+def test_carts_become_orders_or_are_refused_whole(spark, tmp_path):
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    products = spark.createDataFrame([(10, 2.5), (11, 4.0), (12, None), (13, 0.0)], "product_id long, unit_price double")
+    carts = spark.createDataFrame(
+        [(1, 100, 1), (1, 101, 9), (1, 102, 2), (2, 103, 2), (2, 104, 1), (2, 105, 1), (2, 106, 1)], "batch_id long, order_id long, customer_id long"
+    )
+    lines = spark.createDataFrame(
+        [(1, 100, 1, 10, 2), (1, 100, 2, 11, 1), (1, 101, 3, 10, 1), (2, 103, 4, 10, 1), (2, 103, 5, 12, 1), (2, 104, 6, 99, 1),
+         (2, 105, 7, 10, None), (2, 106, 8, 13, 0)],
+        "batch_id long, order_id long, item_id long, product_id long, quantity long",
+    )
+    place, today = str(tmp_path / "orders"), dt.date(2026, 5, 2)
+    new = jobs.build_order_batch(carts, lines, products, customers, today, place)
+    assert spark_rows(new) == [(1, 100, 1, today, "Pending", 9.0)]
+    store = TableStore(spark, place, {})
+    assert {r["order_id"]: r["reasons"] for r in store.read("refused_carts").collect()} == {
+        101: ["customer"], 102: ["lines"], 103: ["price"], 104: ["product"], 105: ["quantity"], 106: ["price", "quantity"],
+    }
+    written = store.read("batch_lines").orderBy("item_id").select("item_id", "unit_price", "discount_pct")
+    assert spark_rows(written) == [(1, 2.5, 0.0), (2, 4.0, 0.0)]
+    assert set(read_table(spark, data_dir("sf0.01"), "batch_lines").columns) == set(store.read("batch_lines").columns)

@@ -10,6 +10,8 @@ from compare import assert_same_rows, plain_rows, spark_rows
 from kirana.operators import quality
 from kirana.plans import quality as jobs
 from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, apply_defaults, conform, rows_to_table
+from kirana.sources.store import TableStore
+from kirana.sources.tables import read_table
 
 D = dt.date(2026, 1, 1)
 
@@ -25,6 +27,7 @@ CASES = {
     "validate_sales_tables": (jobs.validate_sales_tables, jobs.VALIDATE_SALES_TABLES_SQL),
     "reject_invalid": (jobs.reject_invalid, jobs.REJECT_INVALID_SQL),
     "table_define": (jobs.table_define, jobs.TABLE_DEFINE_SQL),
+    "load_valid_sales_tables": (jobs.load_valid_sales_tables, jobs.LOAD_VALID_SALES_TABLES_SQL),
     "load_sales_tables": (jobs.load_sales_tables, jobs.LOAD_SALES_TABLES_SQL),
 }
 
@@ -121,3 +124,16 @@ def test_rows_to_table_by_position_with_defaults(spark):
     assert tuple(partial.collect()[0]) == (2, 7, D, "Pending", 5.0)
     items = rows_to_table(spark, [(1, 2, 3, 4, 5.0)], ORDER_ITEMS, ["item_id", "order_id", "product_id", "quantity", "unit_price"])
     assert items.collect()[0].discount_pct == 0.0
+
+
+def test_every_row_is_stored_or_quarantined(spark, odd, tmp_path):
+    jobs.load_valid_sales_tables(spark, odd, str(tmp_path / "valid"))
+    store = TableStore(spark, str(tmp_path / "valid"), {})
+    for name in ("customers", "products", "shop_orders", "order_items"):
+        parts = store.read(name).union(store.read(f"{name}_quarantine").drop("failed_rules"))
+        assert parts.exceptAll(read_table(spark, odd, name).distinct()).isEmpty()
+        assert parts.count() == read_table(spark, odd, name).distinct().count()
+    orders, items = store.read("shop_orders"), store.read("order_items")
+    assert orders.join(store.read("customers"), "customer_id", "left_anti").isEmpty()
+    assert items.join(orders, "order_id", "left_anti").isEmpty()
+    assert items.join(store.read("products"), "product_id", "left_anti").isEmpty()

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
+from pyspark.sql import functions as F
 
+from kirana.operators.ranking import equal_groups
 from kirana.plans import sales as jobs
+from kirana.sources.outputs import current_output
 
 # (job, SQL stating its result)
 CASES = {
     "table_scan": (jobs.table_scan, jobs.TABLE_SCAN_SQL),
     "customer_retention": (jobs.customer_retention, jobs.CUSTOMER_RETENTION_SQL),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, jobs.CUSTOMER_LIFETIME_VALUE_SQL),
+    "bought_together": (jobs.bought_together, jobs.BOUGHT_TOGETHER_SQL),
+    "save_sql_report": (jobs.save_sql_report, jobs.SAVE_SQL_REPORT_SQL),
     "project_columns": (jobs.project_columns, jobs.PROJECT_COLUMNS_SQL),
     "filter_equals": (jobs.filter_equals, jobs.FILTER_EQUALS_SQL),
     "filter_and": (jobs.filter_and, jobs.FILTER_AND_SQL),
@@ -102,3 +108,19 @@ def test_projection_reads_three_columns(spark, sf):
 def test_sql_text_sees_every_stored_table(spark, sf, duck):
     query = "SELECT c.state, COUNT(*) AS n FROM customers c JOIN shop_orders o ON c.customer_id = o.customer_id GROUP BY c.state"
     assert_same_rows(spark_rows(jobs.sql_query(spark, sf, query)), plain_rows(duck.execute(query).fetchall()))
+
+
+def test_a_later_report_replaces_the_saved_one(spark, sf, tmp_path):
+    place = str(tmp_path / "report")
+    jobs.save_sql_report(spark, sf, "SELECT 1 AS n", place)
+    first = current_output(spark, place, "rows")
+    jobs.save_sql_report(spark, sf, "SELECT ' two ' AS word", place)
+    assert spark_rows(spark.read.parquet(current_output(spark, place, "rows"))) == [(" two ",)]
+    assert spark_rows(spark.read.parquet(first)) == [(1,)], "nothing is deleted"
+
+
+@pytest.mark.parametrize("n, sizes", [(0, []), (3, [1, 1, 1]), (10, [3, 3, 2, 2]), (12, [3, 3, 3, 3])])
+def test_groups_differ_by_one_at_most(spark, n, sizes):
+    rows = equal_groups(spark.range(n).repartition(5), [F.col("id").desc()], 4, "tier").collect()
+    tiers = [r["tier"] for r in sorted(rows, key=lambda r: -r["id"])]
+    assert tiers == [tier + 1 for tier, size in enumerate(sizes) for _ in range(size)]
