@@ -412,10 +412,10 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame, tolerance: float
         .groupBy("order_id")
         .agg(F.sum("value").alias("lines_total"))
     )
-    diff = F.col("total_amount") - F.col("lines_total")
     # Money has at most four decimals here, so rounding the difference to six
     # removes summation noise and the flag is decided as in exact arithmetic.
-    close = F.abs(F.round(diff, 6)) <= F.lit(tolerance)
+    diff = F.round(F.col("total_amount") - F.col("lines_total"), 6)
+    close = F.abs(diff) <= F.lit(tolerance)
     return versions.join(lines, "order_id", "left").select(
         "order_id",
         "total_amount",

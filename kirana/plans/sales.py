@@ -489,7 +489,7 @@ v AS (
 ),
 o AS (SELECT order_id, total_amount FROM v WHERE versions = 1 AND total_amount IS NOT NULL),
 t AS (SELECT order_id, SUM(value) AS lines_total FROM lines GROUP BY order_id)
-SELECT o.order_id, o.total_amount, t.lines_total, o.total_amount - t.lines_total AS difference,
+SELECT o.order_id, o.total_amount, t.lines_total, ROUND(o.total_amount - t.lines_total, 6) AS difference,
        COALESCE(ABS(ROUND(o.total_amount - t.lines_total, 6)) <= 0.005, false) AS matches
 FROM o LEFT JOIN t ON o.order_id = t.order_id
 """
