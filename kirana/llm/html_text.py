@@ -2,7 +2,9 @@
 
 The standard library's parser streams a page's events. They become lines, one
 per block element, each with its text-to-tag ratio. Parts that say what they
-are (menus, footers, adverts, forms, comments) are left out as they stream by.
+are (menus, footers, adverts, forms, comments) are left out. Where only a name
+says so, the part is judged at the end of the page and stays if it holds most
+of the main text: a name often describes the layout around an article.
 The ratios of the other lines are smoothed with a Gaussian and split into two
 clusters; the high one marks the regions with content. An article element
 around them, if there is one, then sets the region's bounds, so that its
@@ -12,6 +14,7 @@ headings and short paragraphs stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,7 +37,7 @@ BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold main text.
 LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea "
     "title video".split()
 )
 # Words in an element's class, id or role that name a part around the main text.
@@ -44,6 +47,9 @@ PARTS = frozenset(
     "promo promoted recommended related replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+COMMENTS = frozenset("comment comments reply replies".split())
+# First words of names for a state of the whole layout, like has-sidebar or no-comments.
+STATES = frozenset("has is no not with without".split())
 ARTICLES = frozenset(("article", "main"))
 _CLOSES_P = BLOCKS - {"html", "head", "body"}
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -51,20 +57,41 @@ _SCOPES = frozenset("article aside body div dl footer form header main menu nav
 _PART_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
+def part_named(tag: str, attrs: list[tuple[str, str | None]], article: int, heading: bool) -> str:
+    """What an element's names make it: ``comments``, another ``part`` around the main text, or nothing."""
+    given = {name: value for name, value in attrs if name in ("class", "id", "role") and value}
+    if not given:
+        return ""
+    names = [[word.lower() for word in _PART_WORDS.findall(name)] for key in ("class", "role") for name in given.get(key, "").split()]
+    own = [word.lower() for word in _PART_WORDS.findall(given.get("id", ""))]
+    if tag == "section" or ["section"] in names:  # the id is mostly its title
+        names += [own] if COMMENTS.issuperset(own) else []
+    elif tag in ("div", "form", "ol", "ul") and not heading:  # elsewhere it is a link's target
+        names += [own] if not article or PARTS.issuperset(own) else []
+    names = [words for words in names if words and words[0] not in STATES]
+    if any(COMMENTS.issuperset(words) for words in names):
+        return "comments"
+    known = COMMENTS if tag == "article" else PARTS  # an article may be about any of these; a reader's comment is one too
+    return "part" if any(not known.isdisjoint(words) for words in names) else ""
+
+
 class Lines(HTMLParser):
-    """A page's text as lines: text, tags in them, whether a heading, and the article around."""
+    """A page's text as lines: pieces of text, tags in them, whether a heading, and the article around.
+
+    Every piece has the number of the innermost article or named part around it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, article
-        self.lines: list[tuple[str, int, bool, int]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, article, named part
+        self.parts: list[tuple[int, str]] = [(0, "")]  # the part around, and what it is
+        self.lines: list[tuple[list[tuple[str, int]], int, bool, int]] = []
+        self.text: list[tuple[str, int]] = []
         self.tags, self.heading, self.articles = 0, False, 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, self.heading, self.open[-1][2] if self.open else 0))
+        if self.text:
+            self.lines.append((self.text, self.tags, self.heading, self.open[-1][2] if self.open else 0))
         self.text, self.tags, self.heading = [], 0, False
 
     def pop_to(self, tags: tuple[str, ...]) -> None:
@@ -79,7 +106,7 @@ class Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", self.open[-1][3] if self.open else 0))
         if tag in BLOCKS:
             self.end_line()
             if tag in _CLOSES_P:
@@ -87,22 +114,24 @@ class Lines(HTMLParser):
             self.heading = tag in HEADINGS
         if tag in VOID:
             return
-        _, out, article = self.open[-1] if self.open else ("", False, 0)
+        _, out, article, part = self.open[-1] if self.open else ("", False, 0, 0)
         if tag in ARTICLES and not out:
             self.articles += not article
             article = article or self.articles
-        self.open.append((tag, out or self.left_out(tag, attrs, article), article))
-
-    def left_out(self, tag: str, attrs: list[tuple[str, str | None]], article: int) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not article:
-            return True
-        if tag in ("html", "body", "main") or not attrs:
-            return False
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        parts = {word.lower() for word in _PART_WORDS.findall(names)} & PARTS if names else ()
-        if tag == "article":  # an article may be about any of these; a reader's comment is one too
-            parts = {"comment", "comments", "reply", "replies"} & set(parts)
-        return bool(parts) or any(name == "hidden" for name, _ in attrs)
+        out = out or tag in LEFT_OUT or tag == "header" and not article or any(name == "hidden" for name, _ in attrs) and tag not in ("html", "body", "main")
+        if not out and tag not in ("html", "body"):
+            if tag == "main":  # what is around it is no part beside it
+                around = part
+                while around:
+                    above, kind = self.parts[around]
+                    self.parts[around] = above, "article" if kind == "article" else ""
+                    around = above
+            kind = "" if tag == "main" else part_named(tag, attrs, article, self.heading)
+            kind = kind or ("part" if tag == "form" else "article" if tag in ARTICLES else "")
+            if kind:
+                self.parts.append((part, kind))
+                part = len(self.parts) - 1
+        self.open.append((tag, out, article, part))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -118,7 +147,44 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3] if self.open else 0))
+
+    def parts_left_out(self) -> list[bool]:
+        """Whether each part is left out: named as one, and without most of the main text.
+
+        The main text is the longest article, or the whole page if more text
+        than that is in neither articles nor named parts. Comments count only
+        where there is nothing else.
+        """
+        own = Counter()
+        for pieces, *_ in self.lines:
+            for text, part in pieces:
+                own[part] += len("".join(text.split()))
+        article, named, comments = [0], [False], [False]  # around each part, itself included
+        for part, (around, kind) in enumerate(self.parts[1:], 1):
+            article.append(part if kind == "article" else article[around])
+            named.append(named[around] or kind in ("part", "comments"))
+            comments.append(comments[around] or kind == "comments")
+        sizes = Counter({0: 0})
+        for part, size in own.items():
+            if not comments[part] and (article[part] or not named[part]):
+                sizes[article[part]] += size
+        main = max(sizes, key=sizes.get)
+        held = [own[part] if not comments[part] and main in (0, article[part]) else 0 for part in range(len(self.parts))]
+        if not any(held):
+            held = [own[part] for part in range(len(self.parts))]
+        for part in range(len(self.parts) - 1, 0, -1):
+            held[self.parts[part][0]] += held[part]
+        out = [False]
+        for part, (around, kind) in enumerate(self.parts[1:], 1):
+            out.append(out[around] or kind in ("part", "comments") and 2 * held[part] <= held[0])
+        return out
+
+    def kept(self) -> list[tuple[str, int, bool, int]]:
+        """The lines with text outside the parts left out."""
+        out = self.parts_left_out()
+        lines = ((" ".join("".join(text for text, part in pieces if not out[part]).split()), *rest) for pieces, *rest in self.lines)
+        return [line for line in lines if line[0]]
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -141,7 +207,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.kept()
     if not lines:
         return ""
     content = content_lines(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]))

@@ -25,6 +25,21 @@ PAGES = {
         f"Heading\n{LONG}\n{LONG}\n{LONG}",
     ),
     "comments inside": (f"<main><p>{LONG}</p><article class='comment'><p>{LONG} I agree.</p></article></main>", LONG),
+    "wrapper named after a sidebar": (
+        f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'><p>{LONG} Not this.</p></div></div>",
+        LONG,
+    ),
+    "wrapper named after comments": (f"<div id='page' class='comments-open'><div><p>{LONG}</p><p>{LONG}</p></div></div><footer>End</footer>", f"{LONG}\n{LONG}"),
+    "wrapper of main": (f"<div class='social'><main><p>{LONG}</p></main></div><div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}"),
+    "form around the page": (f"<form id='page'><p>{LONG}</p><form class='search'>Find <input></form></form>", LONG),
+    "titles as ids": (
+        f"<article><h2 id='related-work'>Related work</h2><p>{LONG}</p><h2 id='search'>Search</h2><p>{LONG}</p><h2><span id='Notices'>Notices</span></h2>"
+        f"<section id='social-history'><h3>Social history</h3><p>{LONG}</p></section><div class='section' id='comment-syntax'><p>Short.</p></div></article>",
+        f"Related work\n{LONG}\nSearch\n{LONG}\nNotices\nSocial history\n{LONG}\nShort.",
+    ),
+    "several posts": (f"<div class='post no-comments'><article>{LONG} {LONG}</article></div><div class='post no-comments'><article>{LONG}</article></div>", f"{LONG} {LONG}\n{LONG}"),
+    "related articles": (f"<article><p>{LONG} {LONG}</p></article><div class='related'><article><p>{LONG}</p></article></div>", f"{LONG} {LONG}"),
+    "article with long comments": (f"<article><p>{LONG}</p><section id='comments'><p>{LONG}</p><p>{LONG}</p></section></article>", LONG),
     "script": (f"<article><script>if (a < b) document.write('<p>x</p>')</script><style>p {{}}</style><p>a&nbsp; b\n\tc<!-- not this --></p></article>", "a b c"),
     "cut off": (f"<article><p>{LONG}</p><p>unfinished &amp", f"{LONG}\nunfinished &"),
     "plain": ("just text", "just text"),
