@@ -2,9 +2,10 @@
 
 Three patterns find the known forms. Beyond them, two Markov models over
 characters, one of random strings and one of ordinary identifiers, judge every
-long token: it is a secret where its characters follow each other as they do in
-random strings. Both models are counted from labelled samples. Everything runs
-as Spark expressions.
+long token: it holds a secret where its characters, or those of a long stretch
+between separators, follow each other as they do in random strings. So a name or
+path joined to a secret does not hide it. Both models are counted from labelled
+samples. Everything runs as Spark expressions.
 
 Offsets come without a Python matcher: a text split at a pattern gives the gaps
 between its matches, and gaps and matches in turn add up to positions.
@@ -30,7 +31,9 @@ KNOWN_FORMS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"  # what the models judge
+LEAST_LENGTH = 20  # characters of what the models judge
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
+SEPARATORS = "+/_=-"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{9,}(?![A-Za-z0-9+/_=-])"
 SAMPLE_PER_LABEL = 20_000  # distinct strings the models may learn from, for each label
 ALPHABET = 65  # characters a token can hold
@@ -102,15 +105,43 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
 
 
 def looks_random(value: Column, ratios: Column) -> Column:
-    """Whether a token's characters follow each other as in random strings."""
-    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
+    """Whether characters follow each other as in random strings, in the token or a stretch of it.
 
-    def add(score: Column, character: Column) -> Column:
-        code = F.ascii(character)
-        ratio = F.when(score["last"] >= 0, F.element_at(ratios, score["last"] * 128 + code + 1)).otherwise(0.0)
-        return F.struct(code.alias("last"), (score["sum"] + ratio).alias("sum"))
+    A stretch has ``LEAST_LENGTH`` characters or more and runs from one separator,
+    or the token's start, to another or the end. It may hold further separators,
+    as random strings in base64 do. One pass finds the best: ``sum`` is how far
+    the ratios so far exceed the least, ``low`` the smallest sum at a start far
+    enough back, and ``near`` has the starts that are still too close.
+    """
+    begin = F.struct(
+        F.lit(0).alias("at"),
+        F.lit(-1).alias("last"),
+        F.lit(True).alias("starts"),
+        F.lit(0.0).alias("sum"),
+        F.lit(float("inf")).alias("low"),
+        F.array().cast("array<struct<at: int, sum: double>>").alias("near"),
+        F.lit(False).alias("found"),
+    )
+
+    def add(state: Column, character: Column) -> Column:
+        code, separates = F.ascii(character), F.lit(SEPARATORS).contains(character)
+        ratio = F.element_at(ratios, state["last"] * 128 + code + 1) - LEAST_RATIO
+        total = F.when(state["last"] >= 0, state["sum"] + ratio).otherwise(0.0)
+        far = F.filter(state["near"], lambda start: start["at"] <= state["at"] - LEAST_LENGTH)
+        low = F.when(separates, F.least(state["low"], F.array_min(F.transform(far, lambda start: start["sum"])))).otherwise(state["low"])
+        near = F.when(separates, F.filter(state["near"], lambda start: start["at"] > state["at"] - LEAST_LENGTH)).otherwise(state["near"])
+        own = F.array(F.struct(state["at"].alias("at"), total.alias("sum")))
+        return F.struct(
+            (state["at"] + 1).alias("at"),
+            code.alias("last"),
+            separates.alias("starts"),
+            total.alias("sum"),
+            low.alias("low"),
+            F.when(state["starts"], F.concat(near, own)).otherwise(near).alias("near"),
+            (state["found"] | separates & (state["sum"] >= low)).alias("found"),
+        )
 
-    return F.aggregate(F.split(value, ""), start, add, lambda score: score["sum"]) >= LEAST_RATIO * (F.length(value) - 1)
+    return F.aggregate(F.split(F.concat(value, F.lit("=")), ""), begin, add, lambda state: state["found"])
 
 
 def scan(documents: DataFrame, ratios: list[float]) -> DataFrame:
@@ -125,7 +156,7 @@ def scan(documents: DataFrame, ratios: list[float]) -> DataFrame:
     # A literal string, so that the plan holds one constant instead of 16384 expressions.
     table = F.split(F.lit(",".join(f"{r:.5g}" for r in ratios)), ",").cast("array<double>")
     known = [spans("text", kind, rank, *form) for rank, (kind, form) in enumerate(KNOWN_FORMS.items())]
-    judged = spans("text", "random", len(known), TOKEN, 0, 20, lambda value: looks_random(value, table))
+    judged = spans("text", "random", len(known), TOKEN, 0, LEAST_LENGTH, lambda value: looks_random(value, table))
     found = id_and_text(documents).select("doc_id", F.concat(*known).alias("base"), judged.alias("random"))
 
     def add(both: Column, span: Column) -> Column:

@@ -69,6 +69,17 @@ def test_the_models_tell_random_strings_from_words(spark, ratios):
     assert sum(r.n_random > 0 for r in stored) <= 0.01 * len(stored)
 
 
+@pytest.mark.parametrize("before", ["database_connection_credential=", "/shared/documents/archive/download/attachments/"])
+def test_names_and_paths_do_not_hide_a_secret(spark, ratios, before):
+    rng = random.Random(5)
+    secrets = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=32)) for _ in range(300)]
+    texts = [before + secret + after for secret, after in zip(secrets, ["", "/latest/version/information"] * 150)]
+    got = secret_scan.scan(documents(spark, list(enumerate(texts))), ratios).collect()
+    assert sum(r.n_random for r in got) >= 290
+    plain = secret_scan.scan(documents(spark, [(1, before), (2, before * 3), (3, before + "of/the/ordinary/kind")]), ratios).collect()
+    assert [r.n_random for r in plain] == [0, 0, 0]
+
+
 def test_odd_tables(spark):
     none = documents(spark, [])
     flat = secret_scan.likelihood_ratios(secret_scan.labelled_strings(none))
