@@ -285,18 +285,31 @@ def apply_deliveries(store: TableStore, orders: DataFrame, lines: DataFrame, tag
     )
 
 
+def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of new deliveries, and those that decided deliveries have gained since.
+
+    Only deliveries with more rows than stored are compared row by row.
+    """
+    counts = rows.groupBy(*ops.KEY).agg(F.count("*").alias("landed"))
+    known = stored.groupBy(*ops.KEY).agg(F.count("*").alias("known"))
+    grown = counts.join(known, ops.KEY, "left").where(F.col("landed") > F.coalesce("known", F.lit(0))).select(*ops.KEY)
+    return rows.join(grown, ops.KEY, "left_semi").select(*rows.columns).exceptAll(
+        stored.join(grown, ops.KEY, "left_semi").select(*rows.columns)
+    )
+
+
 def apply_all_deliveries(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> TableStore:
     """Apply every delivery in arrival order, each all or nothing; return the store.
 
-    Run again with the same ``state_dir``, the job decides the deliveries that
-    the stored report does not hold yet, so none is applied twice or skipped:
-    not after a stop, and not when more have landed since.
+    Run again with the same ``state_dir``, the job takes the rows that are not
+    stored yet, so no delivery is applied twice or skipped: not after a stop, and
+    not when more have landed since. A delivery that gained rows is decided again.
     """
     store = _store(spark, data_dir, state_dir, "order_batches")
     orders, lines = (rows.select(*columns) for rows, columns in zip(_incoming(spark, data_dir), (ORDER_ROWS, LINE_ROWS)))
     if "delivery_report" in store.parts():
-        decided = store.read("delivery_report").select(*ops.KEY)
-        orders, lines = (rows.join(decided, ops.KEY, "left_anti") for rows in (orders, lines))
+        orders = rows_not_stored(orders, store.read("incoming_orders"))
+        lines = rows_not_stored(lines, store.read("incoming_lines"))
         if orders.isEmpty() and lines.isEmpty():
             return store
     apply_deliveries(store, orders, lines, "deliveries")

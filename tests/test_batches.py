@@ -321,6 +321,21 @@ def test_deliveries_that_land_later_are_applied_on_the_next_run(spark, sf, folde
     assert_same_rows(spark_rows(jobs.stock_after_batches(spark, sf, state)), spark_rows(jobs.stock_after_batches(spark, sf)))
 
 
+def test_lines_that_land_after_their_orders_are_applied_on_the_next_run(spark, sf, tmp_path):
+    some, state = tmp_path / "some", str(tmp_path / "state")
+    for name in (*jobs.STORED, "order_batches", "batch_lines"):
+        rows = read_table(spark, sf, name)
+        if name == "batch_lines":  # of some deliveries none, of others a part
+            rows = rows.where((F.col("batch_id") % 3 == 0) | (F.col("batch_id") % 3 == 1) & (F.col("item_id") % 2 == 0))
+        rows.write.parquet(table_path(str(some), name))
+    jobs.apply_all_deliveries(spark, str(some), state)
+    store, whole = jobs.apply_all_deliveries(spark, sf, state), jobs.apply_all_deliveries(spark, sf)
+    for name in ("incoming_orders", "incoming_lines", "delivery_report", "products", "shop_orders"):
+        assert_same_rows(spark_rows(store.read(name)), spark_rows(whole.read(name)))
+    version = store.version()
+    assert jobs.apply_all_deliveries(spark, sf, state).version() == version
+
+
 def test_a_late_delivery_reopens_only_the_parts_after_it(spark, sf, tmp_path):
     orders, lines = read_table(spark, sf, "order_batches"), read_table(spark, sf, "batch_lines")
     cuts = orders.agg(F.expr("percentile_approx(received_at, array(0.25, 0.5, 0.75))")).first()[0]
