@@ -4,9 +4,12 @@ Every task reduces its documents to 64-bit fingerprints and builds a counting
 quotient filter of them: the top bits of a fingerprint, its quotient, name a
 run, and the run holds the sorted remainders with a count each. Filters of
 different tasks merge without loss, run by run, by adding up the counts of
-equal remainders, so a text with a billion copies is one entry per task. Only
-fingerprints counted more than once send their documents on to the comparison
-of whole texts, made by the SHA-256 of every byte.
+equal remainders, so a text with a billion copies is one entry per task.
+
+Whole texts are compared by the SHA-256 of every byte. All documents are grouped
+by fingerprint and SHA-256, counted first where they are read, so that no task
+gets all copies of one text. That grouping decides which texts are equal; the
+filters' repeated fingerprints are joined to it afterwards and change nothing.
 """
 
 from __future__ import annotations
