@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -40,6 +41,34 @@ PAGES = {
     "several posts": (f"<div class='post no-comments'><article>{LONG} {LONG}</article></div><div class='post no-comments'><article>{LONG}</article></div>", f"{LONG} {LONG}\n{LONG}"),
     "related articles": (f"<article><p>{LONG} {LONG}</p></article><div class='related'><article><p>{LONG}</p></article></div>", f"{LONG} {LONG}"),
     "article with long comments": (f"<article><p>{LONG}</p><section id='comments'><p>{LONG}</p><p>{LONG}</p></section></article>", LONG),
+    "text in divs beside teaser cards": (
+        f"<div class='story'><h1>Title</h1><div>By <a>A. Writer</a></div><div>{LONG} {LONG}</div><div>{LONG}</div><div>{LONG}</div><div>Good night.</div></div>"
+        f"<article class='card'><a>Other news</a><p>A few words on something else that happened.</p></article><article class='card'><a>More</a><p>Yet another story.</p></article>",
+        f"Title\nBy A. Writer\n{LONG} {LONG}\n{LONG}\n{LONG}\nGood night.",
+    ),
+    "teaser cards in main": (
+        f"<main><div><h1>Title</h1><p>{LONG} {LONG}</p><p>{LONG}</p></div><article class='card'><h3><a>Other news</a></h3><p>A few words.</p></article></main>",
+        f"Title\n{LONG} {LONG}\n{LONG}",
+    ),
+    "teaser cards beside an article": (
+        f"<article class='post'><h1>Title</h1><p>{LONG} {LONG} {LONG}</p><p>{LONG} {LONG}</p></article><article class='card'><p>{LONG}</p></article>",
+        f"Title\n{LONG} {LONG} {LONG}\n{LONG} {LONG}",
+    ),
+    "plain page": (
+        f"<body><div><a>Home</a> <a>News</a> <a>About</a></div><h1>Title</h1><p>By A. Writer, 3 May</p><p>A short lead.</p><p>{LONG}</p><p>{LONG}</p><h2>Next</h2>"
+        f"<p>{LONG}</p><p>The end.</p><p>© A. Writer</p></body>",
+        f"Title\nBy A. Writer, 3 May\nA short lead.\n{LONG}\n{LONG}\nNext\n{LONG}\nThe end.",
+    ),
+    "title above the text's element": (
+        f"<body><div><a>Home</a> <a>News</a></div><div><h1>Title</h1><div>3 May</div><div><p>{LONG}</p><p>{LONG}</p><p>Ends.</p></div><div><a>Tweet</a></div></div><div>Call us</div></body>",
+        f"Title\n3 May\n{LONG}\n{LONG}\nEnds.",
+    ),
+    "short section beside a long one": (f"<main><div id='lead'><p>{LONG}</p></div><div id='text'>{f'<p>{LONG}</p>' * 9}</div></main>", "\n".join([LONG] * 10)),
+    "title above the article": (f"<main><div><a>News</a></div><h1>Title</h1><p>3 May</p><article><p>{LONG}</p><h2>Next</h2><p>{LONG}</p></article></main>", f"Title\n3 May\n{LONG}\nNext\n{LONG}"),
+    "last section in an element of its own": (
+        f"<body><div><h1>Title</h1><p>{LONG} {LONG} {LONG}</p><p>{LONG}</p></div><div><h2>Next</h2><p>{LONG}</p></div><div><a>Call us</a></div></body>",
+        f"Title\n{LONG} {LONG} {LONG}\n{LONG}\nNext\n{LONG}",
+    ),
     "script": (f"<article><script>if (a < b) document.write('<p>x</p>')</script><style>p {{}}</style><p>a&nbsp; b\n\tc<!-- not this --></p></article>", "a b c"),
     "cut off": (f"<article><p>{LONG}</p><p>unfinished &amp", f"{LONG}\nunfinished &"),
     "plain": ("just text", "just text"),
@@ -55,6 +84,16 @@ def test_main_text(name):
     assert html_text.main_text(page) == want
 
 
+@pytest.mark.parametrize(
+    "piece",
+    ["<b>x", "<b>x</i>", "<main>x", "<main>x</div>", "<div class='menu'>x</p>", "<p><i>x</li>", "<article>x</section>", "<li>x<ul>", "</p>x", "<a>x<td>"],
+)
+def test_malformed_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    html_text.main_text(piece * 50_000)
+    assert time.process_time() - start < 10
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 1), (None, None, "<p>a</p>", 1), (2, "v", "<p>a</p>", None), (2, "v", "<p>a</p>", None)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text long")
