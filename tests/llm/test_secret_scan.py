@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -80,6 +81,32 @@ def test_names_and_paths_do_not_hide_a_secret(spark, ratios, before):
     assert [r.n_random for r in plain] == [0, 0, 0]
 
 
+def test_ordinary_names_with_digits_and_separators_are_no_secrets(spark, ratios):
+    names = """
+        /usr/local/lib/python/dist-packages/numpy/core /2021/03/04/how-the-city-council-works-for-you w3c-html5-css3-level4-spec-2021
+        12345678901234567890123 99999999999999999999 SOME_VERY_LONG_CONSTANT_NAME_FOR_TESTS myVeryLongCamelCaseVariableNameForTesting
+        /wp-content/uploads/2018/05/summer-photo-1024x768 ISBN-978-0-306-40615-7-978-0-306 +49-30-1234567890-1234567890
+        2023-11-05-142233-backup-database-full org/apache/spark/sql/catalyst/expressions/codegen ----------------------------
+        /questions/11227809/why-is-processing-a-sorted-array-faster ubuntu-20-04-lts-server-amd64-install 00000000-0000-0000-0000-000000000000
+    """.split()
+    got = secret_scan.scan(documents(spark, list(enumerate(names))), ratios).collect()
+    assert [names[r.doc_id] for r in got if r.spans] == []
+
+
+def test_a_long_list_costs_no_more_for_each_hash(spark, ratios):
+    rng = random.Random(9)
+    hashes = ["%040x" % rng.getrandbits(160) for _ in range(16_000)]
+
+    def seconds(n):
+        start = time.perf_counter()
+        (row,) = secret_scan.scan(documents(spark, [(1, "\n".join(hashes[:n]))]), ratios).collect()
+        assert row.n_hex == n
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 2 * seconds(8_000) + 3
+
+
 def test_odd_tables(spark):
     none = documents(spark, [])
     flat = secret_scan.likelihood_ratios(secret_scan.labelled_strings(none))
