@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.tables import KEY, by_hash_range, given_id, hashed_texts, keyed, read_documents
+from kirana.llm.tables import by_hash_range, given_id, hashed_texts, join_to_documents, read_documents
 from kirana.llm.words import text_bytes, text_groups
 
 LEAST_CHARACTERS = 40  # shorter lines are never removed
@@ -184,20 +184,18 @@ def line_duplicates(documents: DataFrame) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with all their columns, without the lines ``line_duplicates`` drops."""
     names = documents.columns
-    marked = keyed(documents).join(
-        keep_bitmaps(hashed_texts(documents)).toDF(*KEY, "_keep").hint("shuffle_hash"), [*KEY], "left"
-    )
+    marked, (keep_name,) = join_to_documents(documents, keep_bitmaps(hashed_texts(documents)), "left")
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for row, keep in enumerate(batch.column("_keep").to_pylist()):
+            for row, keep in enumerate(batch.column(keep_name).to_pylist()):
                 if keep is not None:
                     texts[row] = b"\n".join(kept_lines(texts[row].encode(), keep)[0]).decode()
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return marked.select(*names, "_keep").mapInArrow(edit, documents.schema)
+    return marked.mapInArrow(edit, documents.schema)
 
 
 def find_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.tables import KEY, NO_ID, keyed, materialised, read_documents
+from kirana.llm.tables import NO_ID, join_to_documents, materialised, read_documents
 from kirana.llm.words import text_bytes, word_spans
 
 SOURCE_WEIGHTS = (5, 2, 1)  # repeating over the sources in order
@@ -139,13 +139,14 @@ def take_mix(documents: DataFrame, seed: int = 17) -> DataFrame:
     """
     names = documents.columns
     taken = mix_sources(documents, seed).where("taken > 0")
-    taken = taken.groupBy(F.coalesce("doc_id", F.lit(NO_ID)).alias(KEY[0]), F.col("text_hash").alias(KEY[1])).agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")
+    taken = taken.groupBy(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text_hash").agg(
+        F.max("taken").alias("taken"), F.max("size").alias("size")
     )
+    joined, added = join_to_documents(documents, taken, "inner")
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            taken, size = (batch.column(c).to_numpy() for c in ("_taken", "_size"))
+            taken, size = (batch.column(c).to_numpy() for c in added)
             whole, rest = taken // size, taken % size
             documents_only = batch.select(names)
             yield documents_only.take(pa.array(np.repeat(np.arange(batch.num_rows), whole)))
@@ -156,7 +157,6 @@ def take_mix(documents: DataFrame, seed: int = 17) -> DataFrame:
                 text = pa.array([data[: ends[rest[row] - 1]].tobytes().decode()], pa.string())
                 yield part.set_column(part.schema.get_field_index("text"), "text", text)
 
-    joined = keyed(documents).join(taken, [*KEY]).select(*names, "_taken", "_size")
     return joined.mapInArrow(copy, documents.schema)
 
 

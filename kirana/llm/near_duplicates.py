@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kirana.llm.components import smallest_reachable
 from kirana.llm.exact_duplicates import LOWER
-from kirana.llm.tables import KEY, by_hash_range, given_id, hashed_texts, keyed, materialised, read_documents
+from kirana.llm.tables import by_hash_range, given_id, hashed_texts, join_to_documents, materialised, read_documents
 from kirana.llm.words import mix, text_bytes
 
 SHINGLE_WORDS = 3
@@ -204,8 +204,8 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Rows that repeat that id within the group are the same document and stay.
     """
     others = component_ids(documents, shingle_words, most_bits).where("doc_id != component_id")
-    others = others.select(F.col("doc_id").alias(KEY[0]), F.col("text_hash").alias(KEY[1]))
-    return keyed(documents).join(others, [*KEY], "left_anti").select(*documents.columns)
+    kept, _ = join_to_documents(documents, others.select("doc_id", "text_hash"), "left_anti")
+    return kept
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

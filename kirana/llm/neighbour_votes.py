@@ -120,19 +120,27 @@ def fit_neighbours(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_P
     return Neighbours.fit(weights.astype(np.float32), np.array([r["label"] for r in rows]))
 
 
+def scores(batch: pa.RecordBatch, model: Neighbours) -> np.ndarray:
+    """The model's scores of a small batch; a text without words has nothing good in it and scores 0."""
+    found = model.score(term_weights(batch))
+    if len(model.labels):
+        _, _, words = word_spans(*text_bytes(batch.column("text")))
+        found[np.diff(words) == 0] = 0
+    return found
+
+
 def score_documents(documents: DataFrame, model: Neighbours) -> DataFrame:
     """Quality of every document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
     The score runs from 0 to 1 and ``predicted`` is 1 from ``GOOD_SCORE`` up. It
-    depends on the whole text alone. A null or empty text resembles nothing and
-    scores 0.5, as does every text when there are no labels to learn from.
+    depends on the whole text alone. A null, empty or blank text scores 0. Without
+    labels to learn from, every text scores 0.5.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            scores = pa.array(shared.value.score(term_weights(batch)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores(batch, shared.value))], ["doc_id", "score"])
 
     scored = id_and_text(documents).mapInArrow(score, "doc_id long, score double").withColumn("doc_id", given_id())
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
@@ -144,7 +152,7 @@ def good_documents(documents: DataFrame, model: Neighbours) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            yield batch.filter(pa.array(shared.value.score(term_weights(batch)) >= GOOD_SCORE))
+            yield batch.filter(pa.array(scores(batch, shared.value) >= GOOD_SCORE))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -10,7 +10,6 @@ from kirana.sources.tables import read_table
 
 NO_ID = -(2**63)  # stands for a null doc_id inside the operators; it sorts first
 HASH_RANGES = 1 << 16
-KEY = ("_document", "_text")  # join columns that no documents table has
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +33,33 @@ def hashed_texts(documents: DataFrame) -> DataFrame:
     return id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """The documents as they are, with ``KEY`` to join results by id and text."""
-    return documents.withColumns(
-        {
-            KEY[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-            KEY[1]: F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))),
-        }
-    )
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as it takes to clash with no column."""
+    taken = {column.lower() for column in table.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        out.append(name)
+    return out
+
+
+def join_to_documents(documents: DataFrame, results: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
+    """The documents as they are, joined to results by ``doc_id`` and ``text_hash``.
+
+    Further columns of ``results`` follow under names that no column of the
+    documents has, which are returned too.
+    """
+    key = unused_names(documents, "document", "text_hash")
+    others = [column for column in results.columns if column not in ("doc_id", "text_hash")]
+    names = unused_names(documents, *others)
+    own = {
+        key[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+        key[1]: F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))),
+    }
+    results = results.select(F.col("doc_id").alias(key[0]), F.col("text_hash").alias(key[1]), *(F.col(a).alias(b) for a, b in zip(others, names)))
+    joined = documents.withColumns(own).join(results.hint("shuffle_hash") if how == "left" else results, key, how)
+    return joined.select(*documents.columns, *names), names
 
 
 def given_id(name: str = "doc_id") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kirana.llm import line_duplicates, mixing, near_duplicates
@@ -17,6 +18,16 @@ def table(spark):
     return documents(spark, rows(size=300))
 
 
+@pytest.mark.parametrize("stage", [line_duplicates.drop_repeated_lines, near_duplicates.one_of_each_group, mixing.take_mix])
+def test_columns_named_like_the_stages_own_stay(spark, table, stage):
+    own = ["_text", "document", "_document", "Text_Hash", "taken", "_taken", "_size", "keep_", "_keep"]
+    table = table.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in own})
+    got = stage(table)
+    assert got.schema == table.schema
+    rows = got.select("doc_id", *own).collect()
+    assert rows and all(r[name] == (None if r.doc_id is None else f"{name}{r.doc_id}") for r in rows for name in own)
+
+
 def test_lines_go_and_columns_stay(spark, table):
     got = line_duplicates.drop_repeated_lines(table)
     assert got.schema == table.schema

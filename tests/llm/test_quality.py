@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,28 @@ def test_odd_texts_get_a_score_without_labels(spark):
     assert len(got) == len(rows()) and all(0 <= r.score <= 1 for r in got)
 
 
+def test_scores_equal_a_plain_vote_over_all_labelled_vectors(spark):
+    table = documents(spark, [(i, t) for i, (_, t) in enumerate(rows())])
+    labels = spark.createDataFrame([(i, i % 3 % 2) for i in range(0, 120)], "doc_id long, quality int")
+    model = neighbour_votes.fit_neighbours(table, labels)
+    assert len(model.labels) > 2 * neighbour_votes.NEIGHBOURS
+    texts = {r.doc_id: r.text for r in table.collect()}
+    for r in neighbour_votes.score_documents(table, model).collect():
+        text = texts[r.doc_id]
+        if not (text or "").split():
+            assert (r.score, r.predicted) == (0, 0)
+            continue
+        terms = neighbour_votes.term_weights(pa.RecordBatch.from_arrays([pa.array([text])], ["text"]))[0].astype(float) * model.rarity
+        latent = terms @ model.directions
+        votes = []
+        for vector, label in zip(model.vectors, model.labels):
+            cosine = sum(a * b for a, b in zip(latent.tolist(), vector.tolist())) / sum(a * a for a in latent.tolist()) ** 0.5
+            votes.append((max(cosine, 0) ** 4, label))
+        nearest = sorted(votes, key=lambda vote: vote[0])[-neighbour_votes.NEIGHBOURS :]
+        want = (sum(vote * label for vote, label in nearest) + 5e-4) / (sum(vote for vote, _ in nearest) + 1e-3)
+        assert r.score == pytest.approx(want, abs=2e-3)
+
+
 def test_terms_do_not_depend_on_neighbouring_texts(monkeypatch):
     import pyarrow as pa
 
