@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.text import folded
-from kirana.operators.joins import bounded_broadcast, keys_of
+from kirana.operators.joins import BROADCAST_MAX_ROWS, keys_of
 from kirana.session import cut_lineage
 from kirana.sources.schema import STORED_AS, TableSpec
 
@@ -255,11 +255,12 @@ def with_broken_rules(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]
     ``specs`` lists parents before their children, since a link to an invalid
     row is broken too. Every column is required but those that may be unknown by
     declaration. What a rule finds is reduced to the offending keys before it
-    meets the rows, so a common key is one row there.
+    meets the rows, so a common key is one row there. Every table is read and
+    made distinct once; the rules work on the written result.
     """
     judged: dict[str, DataFrame] = {}
     for spec in specs:
-        rows = tables[spec.name].distinct()
+        rows = cut_lineage(tables[spec.name].distinct())
         columns, optional = rows.columns, {c for c in spec.columns if c not in (spec.key, *spec.required)}
         broken = {
             "not_null": [F.col(c).isNull() for c in columns if c not in optional],
@@ -275,10 +276,15 @@ def with_broken_rules(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]
             offending.append(
                 ("foreign_key", link.column, orphan_keys(rows, link.column, valid, link.parent_column).select(F.col("child_key").alias(link.column)))
             )
-        for i, (rule, column, keys) in enumerate(offending):
-            mark = f"_broken_{i}"
-            rows = rows.join(bounded_broadcast(keys.withColumn(mark, F.lit(True))), column, "left")
-            broken.setdefault(rule, []).append(F.col(mark).isNotNull())
+        keys = cut_lineage(
+            _union([found.select(F.lit(i).alias("rule"), F.col(column).cast("string").alias("key")) for i, (_, column, found) in enumerate(offending)])
+        )
+        small = keys.count() <= BROADCAST_MAX_ROWS
+        for i, (rule, column, _) in enumerate(offending):
+            mark = F.col(f"_broken_{i}")
+            found = keys.where(F.col("rule") == i).select(F.col("key").alias(f"_broken_{i}"))
+            rows = rows.join(F.broadcast(found) if small else found, F.col(column).cast("string") == mark, "left")
+            broken.setdefault(rule, []).append(mark.isNotNull())
         named = [F.when(reduce(lambda a, b: a | b, found), F.lit(rule)) for rule, found in broken.items() if found]
         judged[spec.name] = cut_lineage(rows.select(*columns, F.array_sort(F.array_compact(F.array(*named))).alias("failed_rules")))
     return judged

@@ -14,9 +14,19 @@ from kirana.sources.csv import write_csv
 from kirana.sources.store import TableStore
 
 
+OUTPUT_DIR = "spark.kirana.output.dir"  # the setting that names where outputs go
+
+
 def output_location(spark: SparkSession, job: str) -> str:
-    """Where a job puts its output when the caller names no place."""
-    return f"{checkpoint_root(spark)}/kirana/outputs/{job}"
+    """Where a job puts its output when the caller names no place.
+
+    It is the same for every session with the same settings, so a later run
+    finds and replaces what an earlier one wrote: below the folder that
+    ``OUTPUT_DIR`` names or else the shared ``spark.checkpoint.dir``. Where
+    neither is set, it lies beside the session's own checkpoints.
+    """
+    root = spark.conf.get(OUTPUT_DIR, None) or spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/kirana/outputs/{job}"
 
 
 def current_output(spark: SparkSession, location: str, name: str = "csv") -> str:

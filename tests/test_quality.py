@@ -6,10 +6,11 @@ import datetime as dt
 
 import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
+from pyspark.sql import functions as F
 
 from kirana.operators import quality
 from kirana.plans import quality as jobs
-from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, apply_defaults, conform, rows_to_table
+from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SALES_SPECS, STORED_AS, apply_defaults, conform, rows_to_table
 from kirana.sources.store import TableStore
 from kirana.sources.tables import read_table
 
@@ -126,6 +127,19 @@ def test_rows_to_table_by_position_with_defaults(spark):
     assert items.collect()[0].discount_pct == 0.0
 
 
+def test_every_table_is_read_once(spark, odd):
+    """A column that counts its own evaluations sees each row once."""
+    tables, reads = {}, {}
+    for spec in SALES_SPECS:
+        table = conform(read_table(spark, odd, STORED_AS[spec.name]), spec)
+        reads[spec.name] = (spark.sparkContext.accumulator(0), table.count())
+        seen = F.udf(lambda value, counter=reads[spec.name][0]: (counter.add(1), value)[1], "long").asNondeterministic()
+        tables[spec.name] = table.withColumn(spec.key, seen(spec.key))
+    for rows in quality.with_broken_rules(tables, SALES_SPECS).values():
+        rows.count()
+    assert {name: counter.value for name, (counter, _) in reads.items()} == {name: rows for name, (_, rows) in reads.items()}
+
+
 def test_every_row_is_stored_or_quarantined(spark, odd, tmp_path):
     jobs.load_valid_sales_tables(spark, odd, str(tmp_path / "valid"))
     store = TableStore(spark, str(tmp_path / "valid"), {})

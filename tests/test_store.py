@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 from kirana.sources import store as store_module
 from kirana.sources.outputs import current_output, publish_csv
 from kirana.sources.store import TableStore
@@ -44,3 +48,26 @@ def test_a_later_run_replaces_the_output_and_deletes_nothing(spark, tmp_path):
     assert second != first
     assert spark.read.option("header", True).csv(first).count() == 3
     assert spark.read.option("header", True).csv(second).count() == 4
+
+
+ANOTHER_SESSION = """
+import sys
+from kirana import build_session
+from kirana.sources.outputs import current_output, output_location, publish_rows
+spark = build_session("local[1]", extra={"spark.checkpoint.dir": sys.argv[1], "spark.ui.enabled": "false"})
+location = output_location(spark, "numbers")
+before = spark.read.parquet(current_output(spark, location, "rows")).count() if len(sys.argv) > 3 else 0
+publish_rows(spark.range(int(sys.argv[2])).toDF("id"), location)
+print(before, spark.read.parquet(current_output(spark, location, "rows")).count())
+"""
+
+
+def test_another_session_finds_and_replaces_the_default_output(tmp_path):
+    def run(*args):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        env = {**os.environ, "PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
+        done = subprocess.run([sys.executable, "-c", ANOTHER_SESSION, str(tmp_path), *args], env=env, capture_output=True, text=True, timeout=300)
+        return done.stdout.split()
+
+    assert run("3") == ["0", "3"]
+    assert run("5", "again") == ["3", "5"]
