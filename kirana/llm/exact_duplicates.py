@@ -6,10 +6,10 @@ run, and the run holds the sorted remainders with a count each. Filters of
 different tasks merge without loss, run by run, by adding up the counts of
 equal remainders, so a text with a billion copies is one entry per task.
 
-Whole texts are compared by the SHA-256 of every byte. All documents are grouped
-by fingerprint and SHA-256, counted first where they are read, so that no task
-gets all copies of one text. That grouping decides which texts are equal; the
-filters' repeated fingerprints are joined to it afterwards and change nothing.
+Texts whose fingerprint the merged filters count once are unique and go no
+further. The others are compared by the SHA-256 of every byte. Their copies are
+counted where they are read, before any are brought together, so that no task
+gets all copies of one text.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from kirana.llm.tables import given_id, id_and_text, materialised, read_documents
 from kirana.llm.words import text_bytes
+from kirana.operators.joins import bounded_broadcast
 
 RUN_ENTRIES = 50_000  # distinct fingerprints of one run, about; bounds a merge
 FILTER_ROWS = 4_000_000  # documents in one filter; a task with more builds several
+COUNTED_ROWS = 500_000  # documents whose copies are counted at once
+COPIES = ["fingerprint", "digest", "size", "doc_id", "row"]
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z to a-z, all else unchanged
 
 
@@ -98,6 +101,26 @@ def repeated_fingerprints(prints: DataFrame, quotient_bits: int) -> DataFrame:
     return runs.groupBy("quotient").applyInPandas(merge, "fingerprint long")
 
 
+def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text among many documents: how many have it, and the last of them by id."""
+
+    def counted(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(waiting).sort_by([("doc_id", "ascending"), ("row", "ascending")])
+        groups = table.group_by(["fingerprint", "digest"], use_threads=False)
+        table = groups.aggregate([("row", "count"), ("doc_id", "last"), ("row", "last")])
+        return table.select(["fingerprint", "digest", "row_count", "doc_id_last", "row_last"]).rename_columns(COPIES).to_batches()
+
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= COUNTED_ROWS:
+            yield from counted(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield from counted(waiting)
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose texts are equal apart from the case of A-Z.
 
@@ -113,12 +136,12 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id())
     )
     quotient_bits = max(4, math.ceil(math.log2(max(1, prints.count()) / RUN_ENTRIES + 1)))
-    repeated = repeated_fingerprints(prints, quotient_bits)
-    # Copies are counted where they are read, before any are brought together.
+    repeated = materialised(repeated_fingerprints(prints, quotient_bits))
     groups = (
-        prints.groupBy("fingerprint", "digest")
-        .agg(F.count("*").alias("size"), F.max(F.struct("doc_id", "row")).alias("keep"))
-        .join(repeated, "fingerprint")
+        prints.mapInArrow(count_copies, "fingerprint long, digest binary, size long, doc_id long, row long")
+        .join(bounded_broadcast(repeated), "fingerprint")
+        .groupBy("fingerprint", "digest")
+        .agg(F.sum("size").alias("size"), F.max(F.struct("doc_id", "row")).alias("keep"))
         .where("size > 1")
     )
     joined = prints.join(groups, ["fingerprint", "digest"], "left")

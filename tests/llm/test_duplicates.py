@@ -87,6 +87,13 @@ def test_a_bitmap_keeps_lines_past_its_end():
     assert line_duplicates.kept_lines(b"a\nb\nc\nd", packed) == ([b"a", b"c", b"d"], 4)
 
 
+def test_only_texts_that_the_filters_repeat_are_compared(spark, monkeypatch):
+    table = documents(spark, [(1, "same"), (2, "same"), (3, "other")])
+    assert {r.doc_id: r.group_size for r in exact_duplicates.exact_duplicates(table).collect()} == {1: 2, 2: 2, 3: 1}
+    monkeypatch.setattr(exact_duplicates, "repeated_fingerprints", lambda prints, bits: prints.select("fingerprint").limit(0))
+    assert {r.group_size for r in exact_duplicates.exact_duplicates(table).collect()} == {1}
+
+
 @pytest.mark.parametrize("find", [exact_duplicates.exact_duplicates, line_duplicates.line_duplicates])
 def test_an_empty_table_gives_an_empty_result(spark, find):
     assert find(documents(spark, [])).collect() == []
