@@ -137,14 +137,14 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     )
     quotient_bits = max(4, math.ceil(math.log2(max(1, prints.count()) / RUN_ENTRIES + 1)))
     repeated = materialised(repeated_fingerprints(prints, quotient_bits))
-    groups = (
+    groups = materialised(
         prints.mapInArrow(count_copies, "fingerprint long, digest binary, size long, doc_id long, row long")
         .join(bounded_broadcast(repeated), "fingerprint")
         .groupBy("fingerprint", "digest")
         .agg(F.sum("size").alias("size"), F.max(F.struct("doc_id", "row")).alias("keep"))
         .where("size > 1")
     )
-    joined = prints.join(groups, ["fingerprint", "digest"], "left")
+    joined = prints.join(bounded_broadcast(groups), ["fingerprint", "digest"], "left")
     return joined.select(
         given_id(),
         F.when(F.col("keep").isNull(), given_id())

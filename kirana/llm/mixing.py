@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 The mix is as large as the corpus and is handed out in equal blocks of words.
-Sources get blocks by highest quotients against their targets, and each
-source's shards get its blocks the same way against their sizes, which gives
-every shard a whole number of blocks. A shard then lays its documents in a
+Sources get blocks by highest quotients against their targets. A source's groups
+of shards get its blocks the same way against their sizes, and within each group
+its shards do, which gives every shard a whole number of blocks. Shards are
+handed theirs by Spark, so only totals of whole groups are gathered. A shard then lays its documents in a
 seeded order and takes that many blocks from the front, going round again when
 its quota is more than it holds.
 """
@@ -16,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ SOURCE_WEIGHTS = (5, 2, 1)  # repeating over the sources in order
 MOST_REPEATS = 3  # times a source or document may be used
 BLOCK_WORDS = 16
 SHARD_DOCUMENTS = 20_000  # of one source, about; bounds what one task orders
+GROUP_SHARDS = 1_000  # whose blocks one task hands out
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -80,8 +83,8 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
     and at most ``MOST_REPEATS`` times the size. A null text has no words; a
     null source is a source of its own. ``text_hash`` tells apart rows that
     share a ``doc_id``. The same rows and seed give the same mix. The sources
-    are a short list: their totals, and one total per ``SHARD_DOCUMENTS``
-    documents, are what the apportionment reads.
+    are a short list: their totals, and one total per ``GROUP_SHARDS`` shards of
+    ``SHARD_DOCUMENTS`` documents, are what leaves the executors.
     """
     spark = documents.sparkSession
     sized = materialised(
@@ -99,21 +102,34 @@ def mix_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
         "name string, source_size long, target double, shards long",
     )
     sharded = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")
+        "shard", F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), "shards")
     )
 
-    shards = defaultdict(list)
-    for r in sharded.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("source", "shard").collect():
-        shards[r["source"]].append((r["shard"], r["size"]))
-    names = sorted(shards, key=lambda s: (s is None, s or ""))
+    shard_sizes = sharded.groupBy("source", "shard").agg(F.sum("size").alias("size")).withColumn("part", F.floor(F.col("shard") / GROUP_SHARDS))
+    shard_sizes = materialised(shard_sizes)
+    groups = defaultdict(list)
+    for r in shard_sizes.groupBy("source", "part").agg(F.sum("size").alias("size")).orderBy("source", "part").collect():
+        groups[r["source"]].append((r["part"], r["size"]))
+    names = sorted(groups, key=lambda s: (s is None, s or ""))
     blocks = apportion([targets[s] for s in names], round(sum(targets.values()) / BLOCK_WORDS))
-    quotas = spark.createDataFrame(
-        [
-            (name, shard, size, min(quota * BLOCK_WORDS, MOST_REPEATS * size))
-            for name, own in zip(names, blocks)
-            for (shard, size), quota in zip(shards[name], apportion([size for _, size in shards[name]], own))
-        ],
-        "quota_source string, quota_shard long, shard_size long, quota long",
+    given = {
+        (name, part): quota
+        for name, own in zip(names, blocks)
+        for (part, _), quota in zip(groups[name], apportion([size for _, size in groups[name]], own))
+    }
+    given = spark.createDataFrame([(*key, quota) for key, quota in given.items()], "given_source string, given_part long, blocks long")
+
+    def hand_out(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("shard")
+        quotas = np.array(apportion(own["size"].tolist(), int(own["blocks"].iloc[0])), dtype=np.int64) * BLOCK_WORDS
+        return own.assign(quota=np.minimum(quotas, MOST_REPEATS * own["size"]))[["source", "shard", "size", "quota"]]
+
+    of_group = F.col("source").eqNullSafe(F.col("given_source")) & (F.col("part") == F.col("given_part"))
+    quotas = (
+        shard_sizes.join(given, of_group)
+        .groupBy("given_source", "part")
+        .applyInPandas(hand_out, "source string, shard long, size long, quota long")
+        .toDF("quota_source", "quota_shard", "shard_size", "quota")
     )
     same = F.col("source").eqNullSafe(F.col("quota_source")) & (F.col("shard") == F.col("quota_shard"))
     line = (

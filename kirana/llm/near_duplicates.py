@@ -32,7 +32,9 @@ from kirana.llm.words import mix, text_bytes
 SHINGLE_WORDS = 3
 MOST_BITS = 3  # linked fingerprints differ in this many at most
 HASH_SEED = 42
-PARTS = 6  # of the grid; more parts make smaller cells and more rows
+PARTS = 6  # of the grid at least; more parts make smaller cells and more rows
+CELL_AVERAGE = 64  # fingerprints in a cell by chance, above which the grid is made finer
+COUNT_BITS = 48  # of information in the bit counts of 32 segments of two
 FINE_PARTS = 16  # for crowded cells: at most 2 ** (MOST_BITS * 4) fingerprints share a fine cell
 CELL_FINGERPRINTS = 20_000  # compared within one cell; fuller cells are dealt out again
 
@@ -86,6 +88,14 @@ def part_masks(parts: int, width: int, most_bits: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations(own, parts - most_bits)], dtype=np.uint64)
 
 
+def grid_parts(fingerprints: int, most_bits: int) -> int:
+    """How many parts keep cells small, whatever the number of fingerprints."""
+    parts = max(PARTS, most_bits + 1)
+    while parts < FINE_PARTS and fingerprints > CELL_AVERAGE * 2 ** (COUNT_BITS * (parts - most_bits) / parts):
+        parts += 1
+    return parts
+
+
 def trees(values: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, int]]:
     """Groups of linked fingerprints as positions, with the first position of each."""
     left = np.arange(len(values))
@@ -166,7 +176,7 @@ def near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     most_bits: int = MOST_BITS,
-    parts: int = PARTS,
+    parts: int | None = None,
     most_in_cell: int = CELL_FINGERPRINTS,
 ) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked, directly or through others.
@@ -176,17 +186,19 @@ def near_duplicates(
     words than a shingle is one shingle; a null text or one without words has
     fingerprint zero and is linked like any other. A null id sorts before all
     others, so its group's ``component_id`` is null. Repeated rows and ids get
-    the same group. Other columns are ignored; an empty table gives no rows.
+    the same group. ``parts`` sets the grid's fineness, which otherwise follows
+    the number of fingerprints. Other columns are ignored; an empty table gives no rows.
     """
     return component_ids(documents, shingle_words, most_bits, parts, most_in_cell).select(
         given_id(), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), given_id("component_id")
     )
 
 
-def component_ids(documents: DataFrame, shingle_words: int, most_bits: int, parts: int = PARTS, most_in_cell: int = CELL_FINGERPRINTS) -> DataFrame:
+def component_ids(documents: DataFrame, shingle_words: int, most_bits: int, parts: int | None = None, most_in_cell: int = CELL_FINGERPRINTS) -> DataFrame:
     """Per row ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``, with ``NO_ID`` for null."""
     prints = materialised(fingerprints(documents, shingle_words))
     points = materialised(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    parts = parts or grid_parts(points.count(), most_bits)
     found = materialised(link(deal(points, part_masks(parts, 2, most_bits), True), most_bits, most_in_cell))
     links = found.where("crowded is null").select("a", "b")
     crowded = found.where("crowded is not null").select(F.col("a").alias("node"), F.col("b").alias("fingerprint"))

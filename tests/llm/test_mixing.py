@@ -48,5 +48,19 @@ def test_the_mix_meets_its_targets(spark):
         assert abs(words - target) <= mixing.BLOCK_WORDS
 
 
+def test_many_shards_in_groups_meet_the_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 12)
+    monkeypatch.setattr(mixing, "GROUP_SHARDS", 3)
+    texts = [(5 if i % 2 else i, f"{i} " + "word " * (i * 37 % 400)) for i in range(600)]  # half of the rows share an id
+    got = mixing.mix_sources(documents(spark, texts)).collect()
+    assert len(got) == len(texts)
+    taken = defaultdict(int)
+    for r in got:
+        assert 0 <= r.taken <= 3 * r["size"]
+        taken[r.source_size, r.target] += r.taken
+    for (_, target), words in taken.items():
+        assert abs(words - target) <= 0.02 * target
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert mixing.mix_sources(documents(spark, [])).collect() == []

@@ -85,3 +85,10 @@ def test_components_of_paths_and_stars(spark, size):
     links = [(i, i + 1) for i in range(size)] + [(500, 500 + i) for i in range(size)] + [(7000, 7000)]
     got = dict(map(tuple, smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(1, size + 1)} | {500 + i: 500 for i in range(1, size)}
+
+
+def test_the_grid_gets_finer_with_more_fingerprints():
+    parts = [nd.grid_parts(10**power, nd.MOST_BITS) for power in range(13)]
+    assert parts == sorted(parts) and parts[0] == nd.PARTS and parts[8] == nd.PARTS
+    for power, chosen in enumerate(parts):
+        assert 10**power / 2 ** (nd.COUNT_BITS * (chosen - nd.MOST_BITS) / chosen) <= nd.CELL_AVERAGE
