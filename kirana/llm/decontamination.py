@@ -54,7 +54,7 @@ def item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Places where a window's rarest shingle stands: ``doc_id``, ``text_hash``, ``start``, ``window``.
+    """Places where a window's rarest shingle stands: ``doc_id``, ``text_hash``, ``start``, ``length``, ``window``.
 
     ``windows`` has each window once. Rarity is counted over all documents; a
     window with a shingle that no document has is in none of them.
