@@ -4,9 +4,8 @@ Two ways in:
 
 * ``read_csv`` reads CSV files from storage with Spark's own reader.
 * ``parse_csv_text`` parses CSV files that landed as text in a table column
-  (one row per file). Records and fields are cut with regular expressions
-  evaluated by Spark itself, so the parse runs inside whole-stage code in
-  every task, one file per row; no Python runs per record.
+  (one row per file): a regular expression tells where records end, and
+  Spark's ``from_csv`` reads them.
 
 Both follow the same conventions: a header record, comma separated fields,
 LF or CRLF line ends, quoted fields that may hold commas, line breaks (kept as
@@ -22,16 +21,11 @@ from pyspark.sql import types as T
 
 from kirana.functions.missing import MISSING_TOKENS, null_tokens
 
-# One CSV field: a quoted field with doubled quotes inside, or an unquoted
-# field that does not start with a quote, or nothing. Possessive quantifiers
-# keep the matcher from backtracking through long quoted reviews.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = r"(?:" + _QUOTED + r'|(?:[^,"\r\n][^,\r\n]*+)?)'
-# A record starts at the beginning of the text or after a line feed and runs
-# over its fields; the line end that follows is not part of it.
+# A record runs from the start of a line over its fields; quoted ones may hold
+# line breaks. Possessive quantifiers keep long quoted reviews from being re-read.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"\r\n][^,\r\n]*+)?)'
 RECORD_PATTERN = r"(?<=^|\n)" + _FIELD + r"(?:," + _FIELD + r")*+"
-# Inside one record a field starts at the beginning or after a comma.
-FIELD_PATTERN = r"(?<=^|,)(?:" + _QUOTED + r'|(?:[^,"][^,]*+)?)'
+LINE_BREAKS = "\r\n"
 
 _INTEGER = r"^\s*[+-]?[0-9]+([.]0*)?\s*$"
 _NUMBER = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
@@ -61,15 +55,12 @@ READ_OPTIONS = {
 }
 
 
-def unquote(field: Column) -> Column:
-    """A quoted field loses its outer quotes and its doubled quotes become one."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of one CSV record, as an array of strings."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 0), unquote)
+def with_fields(rows: DataFrame, record: Column, name: str, most: int) -> DataFrame:
+    """``rows`` with the fields of a CSV record by position: an array of ``most`` texts, null beyond its last."""
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE"}
+    schema = ", ".join(f"f{i} string" for i in range(most))
+    # Parsed in a step of its own, so that taking it apart does not parse it again.
+    return rows.withColumn(name, F.from_csv(record, schema, options)).withColumn(name, F.array(*(F.col(f"{name}.f{i}") for i in range(most))))
 
 
 def _strict_number(text: Column, pattern: str, target: str, via: str, name: str) -> Column:
@@ -100,6 +91,7 @@ def parse_csv_text(
     schema: T.StructType,
     content: str = "content",
     file_key: str = "file_name",
+    most_columns: int = 50,
 ) -> DataFrame:
     """Parse CSV files held as text, one file per row of ``files``.
 
@@ -109,37 +101,25 @@ def parse_csv_text(
     Fields equal to a missing-value token are null; other text is kept
     exactly, spaces included. Blank lines are skipped. A file with text that
     belongs to no record (a quote that never closes, text after a closing one)
-    fails the job with the file's name instead of losing it.
+    or with more than ``most_columns`` columns fails the job with its name
+    instead of losing anything.
     """
-    left_over = F.regexp_replace(F.col(content), RECORD_PATTERN, "").rlike(r"[^\r\n]")
-    broken = F.raise_error(F.concat(F.lit("not well-formed CSV: "), F.coalesce(F.col(file_key), F.lit("unnamed file"))))
-    records = F.filter(
-        F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0), lambda r: r != F.lit("")
-    )
-    header = split_fields(F.element_at(F.col("_records"), 1))
-    positions = [
-        F.array_position(F.col("_header"), f.name).cast("int").alias(f"_pos_{i}") for i, f in enumerate(schema)
-    ]
-    data = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    per_file = (
-        files.select(F.col(file_key), F.when(left_over, broken).otherwise(records).alias("_records"))
-        .select(F.col(file_key), "_records", header.alias("_header"))
-        .select(F.col(file_key), data.alias("_data"), *positions)
-    )
-    rows = per_file.select(
-        F.col(file_key),
-        *[F.col(f"_pos_{i}") for i in range(len(schema))],
-        F.posexplode("_data").alias("_no", "_record"),
-    ).select(
-        F.col(file_key),
-        (F.col("_no") + 1).cast("int").alias("record_no"),
-        split_fields(F.col("_record")).alias("_fields"),
-        *[F.col(f"_pos_{i}") for i in range(len(schema))],
+    name = F.coalesce(F.col(file_key), F.lit("unnamed file"))
+    found = F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)
+    per_file = files.select(F.col(file_key), F.col(content), found.alias("_found"))
+    # What the records leave of a well-formed file is line breaks.
+    kept, whole = (F.length(F.translate(text, LINE_BREAKS, "")) for text in (F.array_join("_found", ""), F.col(content)))
+    broken = F.raise_error(F.concat(F.lit("not well-formed CSV: "), name))
+    per_file = per_file.select(
+        F.col(file_key), F.when(kept == whole, F.filter("_found", lambda r: r != "")).otherwise(broken).alias("_records")
     )
-    texts = []
-    for i in range(len(schema)):
-        pos = F.col(f"_pos_{i}")
-        texts.append(null_tokens(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))).alias(f"_text_{i}"))
+    per_file = with_fields(per_file, F.get("_records", F.lit(0)), "_header", most_columns + 1)
+    too_wide = F.raise_error(F.concat(F.lit(f"more than {most_columns} columns: "), name))
+    header = F.when(F.get("_header", F.lit(most_columns)).isNull(), F.col("_header")).otherwise(too_wide)
+    places = F.array(*(F.array_position(header, f.name).cast("int") for f in schema))
+    rows = per_file.select(F.col(file_key), places.alias("_places"), F.posexplode("_records").alias("_no", "_record"))
+    rows = with_fields(rows.where("_no > 0").withColumnRenamed("_no", "record_no"), F.col("_record"), "_fields", most_columns)
+    texts = [null_tokens(F.get("_fields", F.get("_places", F.lit(i)) - 1)).alias(f"_text_{i}") for i in range(len(schema))]
     typed = [typed_field(F.col(f"_text_{i}"), f.dataType, f.name).alias(f.name) for i, f in enumerate(schema)]
     return rows.select(F.col(file_key), "record_no", *texts).select(F.col(file_key), "record_no", *typed)
 
