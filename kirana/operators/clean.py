@@ -143,3 +143,45 @@ def clean_customers(customers: DataFrame) -> DataFrame:
         "email": folded(F.col("email")),
     }
     return customers.select(*[fixes.get(c, F.col(c)).alias(c) for c in customers.columns])
+
+
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Accounts registered under one email: ``customer_id`` with ``kept_id``, the smallest of them.
+
+    Emails are compared without surrounding white space and case. Only emails
+    with several accounts appear; a null or blank one is shared with nobody.
+    """
+    email = folded(F.col("email"))
+    accounts = customers.where(email != "").select("customer_id", email.alias("email"))
+    kept = accounts.groupBy("email").agg(F.min("customer_id").alias("kept_id"), F.max("customer_id").alias("last"))
+    return accounts.join(kept.where("last > kept_id"), "email").select("customer_id", "kept_id")
+
+
+def merge_customers(customers: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The register with one row per person: the kept account's, with its email cleaned."""
+    gone = duplicates.where("customer_id != kept_id")
+    return customers.join(gone, "customer_id", "left_anti").select(
+        *(F.nullif(folded(F.col(c)), F.lit("")).alias(c) if c == "email" else F.col(c) for c in customers.columns)
+    )
+
+
+def move_orders(orders: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The orders with merged customers' ids replaced by the kept one."""
+    moved = orders.join(duplicates.where("customer_id != kept_id"), "customer_id", "left")
+    return moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*orders.columns)
+
+
+def repair_text(table: DataFrame, domains: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Text columns without surrounding white space; emails lower-case; listed values in their own spelling.
+
+    ``domains`` names the allowed values of a column; text that differs from one
+    of them only by case takes its spelling, other text stays.
+    """
+    fixed = {}
+    for field in table.schema:
+        if isinstance(field.dataType, T.StringType):
+            fixed[field.name] = folded(F.col(field.name)) if field.name == "email" else strip_space(F.col(field.name))
+    for column, allowed in domains.items():
+        spelling = F.create_map(*(F.lit(text) for value in allowed for text in (value.lower(), value)))
+        fixed[column] = F.coalesce(spelling[folded(F.col(column))], fixed[column])
+    return table.withColumns(fixed)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import clean, quality
-from kirana.session import work_dir
+from kirana.session import cut_lineage, work_dir
 from kirana.sources.outputs import output_location
 from kirana.sources.schema import ORDER_ITEMS, ORDER_STATUSES, PRODUCTS, SALES_SPECS, STORED_AS, conform
 from kirana.sources.store import TableStore
@@ -277,6 +277,18 @@ UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
 """
 
 
+def store_judged(store: TableStore, judged: dict[str, DataFrame], tag: str) -> DataFrame:
+    """Commit valid rows and, apart from them, invalid ones; return the keys of the invalid."""
+    valid = F.size("failed_rules") == 0
+    tables = {}
+    for name, rows in judged.items():
+        tables[STORED_AS[name]] = rows.where(valid).drop("failed_rules")
+        tables[f"{STORED_AS[name]}_quarantine"] = rows.where(~valid)
+    store.commit(replaced=tables, tag=tag)
+    reports = [quality.quarantined_keys(store.read(f"{STORED_AS[s.name]}_quarantine"), s) for s in SALES_SPECS]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def load_valid_sales_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid rows of the four sales tables and set the others aside.
 
@@ -286,14 +298,7 @@ def load_valid_sales_tables(spark: SparkSession, data_dir: str, output: str | No
     """
     store = TableStore(spark, output or output_location(spark, "valid_sales_tables"), {})
     judged = quality.with_broken_rules(sales_tables(spark, data_dir), SALES_SPECS)
-    valid = F.size("failed_rules") == 0
-    tables = {}
-    for name, rows in judged.items():
-        tables[STORED_AS[name]] = rows.where(valid).drop("failed_rules")
-        tables[f"{STORED_AS[name]}_quarantine"] = rows.where(~valid)
-    store.commit(replaced=tables, tag="load valid")
-    reports = [quality.quarantined_keys(store.read(f"{STORED_AS[s.name]}_quarantine"), s) for s in SALES_SPECS]
-    return reduce(DataFrame.unionByName, reports)
+    return store_judged(store, judged, "load valid")
 
 
 LOAD_VALID_SALES_TABLES_SQL = """
@@ -332,3 +337,84 @@ a AS (SELECT 'customers' AS table_name, * FROM c UNION ALL SELECT 'products', *
 SELECT table_name, key, list_sort(list_distinct(flatten(list(found)))) AS failed_rules, COUNT(*) AS versions
 FROM a WHERE list_count(found) > 0 GROUP BY table_name, key
 """
+
+
+def repair_sales_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the text of the sales tables, store what is valid then, and report what the repair changed.
+
+    ``output`` holds the same eight tables as for ``load_valid_sales_tables``,
+    with repaired text. Returns one row per table and key that has an invalid row
+    only before the repair (``valid`` is true) or only after it.
+    """
+    store = TableStore(spark, output or output_location(spark, "repaired_sales_tables"), {})
+    given = sales_tables(spark, data_dir)
+    repaired = {spec.name: clean.repair_text(given[spec.name], spec.domains) for spec in SALES_SPECS}
+    after = store_judged(store, quality.with_broken_rules(repaired, SALES_SPECS), "repair")
+    invalid = F.size("failed_rules") > 0
+    judged = quality.with_broken_rules(given, SALES_SPECS)
+    before = reduce(DataFrame.unionByName, [quality.quarantined_keys(judged[s.name].where(invalid), s) for s in SALES_SPECS])
+    both = before.withColumn("valid", F.lit(True)).unionByName(after.withColumn("valid", F.lit(False)))
+    changed = both.groupBy("table_name", "key").agg(
+        F.count("*").alias("checks"), F.first("valid").alias("valid"), F.first("failed_rules").alias("failed_rules")
+    )
+    return changed.where("checks = 1").drop("checks")
+
+
+_STRIPPED_SQL = "regexp_replace({0}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS {0}"
+
+
+def _stripped_sql(*columns: str) -> str:
+    return ", ".join(_STRIPPED_SQL.format(c) for c in columns)
+
+
+REPAIR_SALES_TABLES_SQL = f"""
+WITH before AS (SELECT * FROM ({LOAD_VALID_SALES_TABLES_SQL})),
+after AS (
+  WITH customers AS (SELECT * REPLACE (lower(email) AS email) FROM
+         (SELECT * REPLACE ({_stripped_sql("first_name", "last_name", "email", "city", "state")}) FROM main.customers)),
+  products AS (SELECT * REPLACE ({_stripped_sql("product_name", "category", "brand")}) FROM main.products),
+  shop_orders AS (SELECT * REPLACE (CASE lower(status) WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+         WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled' ELSE status END AS status) FROM
+         (SELECT * REPLACE ({_stripped_sql("status")}) FROM main.shop_orders))
+  SELECT * FROM ({LOAD_VALID_SALES_TABLES_SQL}))
+SELECT table_name, key, true AS valid, failed_rules FROM before ANTI JOIN after USING (table_name, key)
+UNION ALL
+SELECT table_name, key, false, failed_rules FROM after ANTI JOIN before USING (table_name, key)
+"""
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge customers who registered one email several times, and move their orders.
+
+    ``output`` then holds the merged ``customers`` and all ``shop_orders``, each
+    order under the account that was kept. Returns one row per person with the
+    ids merged into theirs and the number of their orders.
+    """
+    store = TableStore(spark, output or output_location(spark, "merged_customers"), {})
+    customers, orders = read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "shop_orders")
+    duplicates = cut_lineage(clean.duplicate_customers(customers))
+    merged, moved = clean.merge_customers(customers, duplicates), clean.move_orders(orders, duplicates)
+    store.commit(replaced={"customers": merged, "shop_orders": moved}, tag="merge customers")
+    gone = duplicates.where("customer_id != kept_id").groupBy(F.col("kept_id").alias("customer_id"))
+    placed = store.read("shop_orders").select("customer_id", "order_id").distinct().groupBy("customer_id")
+    people = store.read("customers").select("customer_id", "email")
+    return (
+        people.join(gone.agg(F.array_sort(F.collect_set("customer_id")).alias("merged_ids")), "customer_id", "left")
+        .join(placed.agg(F.count("*").alias("orders")), "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("merged_ids", F.array().cast("array<bigint>")).alias("merged_ids"),
+            "email",
+            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        )
+    )
+
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+WITH e AS (SELECT customer_id, NULLIF(lower(email), '') AS email FROM (SELECT customer_id, {_stripped_sql("email")} FROM customers)),
+k AS (SELECT customer_id, email, CASE WHEN email IS NULL THEN customer_id ELSE MIN(customer_id) OVER (PARTITION BY email) END AS kept FROM e),
+o AS (SELECT kept, COUNT(DISTINCT order_id) AS orders FROM shop_orders JOIN k USING (customer_id) GROUP BY kept)
+SELECT k.kept AS customer_id, COALESCE(list(k.customer_id ORDER BY k.customer_id) FILTER (WHERE k.customer_id <> k.kept), []) AS merged_ids,
+       ANY_VALUE(k.email) AS email, COALESCE(ANY_VALUE(o.orders), 0) AS orders
+FROM k LEFT JOIN o USING (kept) GROUP BY k.kept
+"""
