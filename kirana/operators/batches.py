@@ -428,13 +428,13 @@ def apply_in_arrival_order(prep: Prepared) -> Fold:
 # Effects of applied deliveries
 
 
-def applied_orders(batches: DataFrame, applied_keys: DataFrame) -> DataFrame:
-    """Order rows of the applied deliveries, shaped as stored orders."""
-    return batches.join(applied_keys, KEY, "left_semi").select(*_ORDER_COLS)
+def applied_orders(batches: DataFrame, applied_keys: DataFrame, *also: str) -> DataFrame:
+    """Order rows of the applied deliveries, shaped as stored orders, with the columns ``also``."""
+    return batches.join(applied_keys, KEY, "left_semi").select(*_ORDER_COLS, *also)
 
 
-def applied_lines(batch_lines: DataFrame, applied_keys: DataFrame, stored_items: DataFrame) -> DataFrame:
-    """Line rows of the applied deliveries, shaped as stored order lines.
+def applied_lines(batch_lines: DataFrame, applied_keys: DataFrame, stored_items: DataFrame, *also: str) -> DataFrame:
+    """Line rows of the applied deliveries, shaped as stored order lines, with the columns ``also``.
 
     ``line_no`` numbers an order's lines by item id, after the highest number
     that the order already has in ``stored_items``.
@@ -448,7 +448,7 @@ def applied_lines(batch_lines: DataFrame, applied_keys: DataFrame, stored_items:
     return numbered.select(
         "item_id", "order_id", "product_id",
         (F.col("_number") + F.coalesce("_last", F.lit(0))).cast("int").alias("line_no"),
-        "quantity", "unit_price", "discount_pct",
+        "quantity", "unit_price", "discount_pct", *also,
     )
 
 

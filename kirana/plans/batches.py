@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from kirana.operators import batches as ops
 from kirana.session import work_dir
 from kirana.sources.outputs import output_location
-from kirana.sources.store import Part, TableStore
+from kirana.sources.store import ARRIVAL_DAY, Part, TableStore
 from kirana.sources.tables import read_table, table_path
 
 STORED = ("shop_orders", "order_items", "products", "customers")
@@ -232,54 +232,48 @@ FROM products p LEFT JOIN taken t ON p.product_id = t.product_id
 # Every delivery in arrival order
 
 
-def _arrival_mark(received_at, batch_id: int) -> str:
-    """A delivery's place in arrival order, as text that sorts the same way."""
-    return f"{received_at.isoformat(timespec='microseconds')} {batch_id + 2**63:020d}"
-
-
 def apply_deliveries(store: TableStore, orders: DataFrame, lines: DataFrame, tag: str, epoch: int | None = None) -> None:
     """Decide newly arrived rows, each delivery all or nothing, and commit the result.
 
-    Every commit writes one part per table and marks it with its latest
-    arrival. When all new deliveries arrived after every decided one, only they
-    are checked, against the current tables. A late one, or more rows of a
-    decided delivery, reopens the parts that reach as far as its arrival: their
-    deliveries are decided again together with the new ones, against the tables
-    without those parts, and one new part takes their place. Older parts, and
-    rows that other jobs added, are neither read for this nor written again.
+    Tables that grow are kept in one folder per day of arrival. The days from
+    the first new arrival on are decided again with the new rows, against the
+    tables without those days, and written anew. Earlier days, and rows that
+    other jobs added, are not written again.
     """
-    keys = orders.select(*ops.KEY).unionByName(lines.select(*ops.KEY))
-    ends = keys.agg(F.min(ops.arrival()).alias("first"), F.max(ops.arrival()).alias("last")).first()
-    first, until = (_arrival_mark(ends[end]["t"], ends[end]["b"]) for end in ("first", "last"))
+    keys = orders.select("received_at").unionByName(lines.select("received_at"))
+    first = str(keys.agg(F.to_date(F.min("received_at"))).first()[0])
 
     def reopened(part: Part) -> bool:
-        return part.until is not None and part.until >= first
+        return part.day is not None and part.day >= first
 
     parts, products = store.parts(), store.read("products")
     state = {name: store.read_parts([p for p in parts[name] if not reopened(p)]) for name in STORED}
-    again = [p for p in parts.get("delivery_report", []) if reopened(p)]
-    if again:
-        until = max(until, *(p.until for p in again))
-        earlier = {name: store.read_parts([p for p in parts[name] if reopened(p)]) for name in ("incoming_orders", "incoming_lines")}
-        applied = store.read_parts(again).where("applied").select(*ops.KEY)
-        returned = ops.units_taken(earlier["incoming_lines"], applied)
+    again = {
+        name: store.read_parts(days)
+        for name in ("incoming_orders", "incoming_lines", "delivery_report")
+        if (days := [p for p in parts.get(name, []) if reopened(p)])
+    }
+    if "incoming_lines" in again:
+        applied = again["delivery_report"].where("applied").select(*ops.KEY)
+        returned = ops.units_taken(again["incoming_lines"], applied)
         products = ops.lower_stock(products, returned.withColumn("units_taken", -F.col("units_taken")))
-        orders = earlier["incoming_orders"].unionByName(orders)
-        lines = earlier["incoming_lines"].unionByName(lines)
+        lines = again["incoming_lines"].unionByName(lines)
+    if "incoming_orders" in again:
+        orders = again["incoming_orders"].unionByName(orders)
     prep = ops.prepare(orders, lines, state["shop_orders"], state["order_items"], products, state["customers"])
     report = ops.apply_in_arrival_order(prep).report
     applied = report.where("applied").select(*ops.KEY)
+    orders, lines, report = (rows.withColumn(ARRIVAL_DAY, F.to_date("received_at")) for rows in (orders, lines, report))
     store.commit(
-        appended={
+        by_day={
             "incoming_orders": orders,
             "incoming_lines": lines,
-            "shop_orders": ops.applied_orders(orders, applied),
-            "order_items": ops.applied_lines(lines, applied, state["order_items"]),
+            "shop_orders": ops.applied_orders(orders, applied, ARRIVAL_DAY),
+            "order_items": ops.applied_lines(lines, applied, state["order_items"], ARRIVAL_DAY),
             "delivery_report": report,
         },
         replaced={"products": ops.lower_stock(products, ops.units_taken(lines, applied))},
         tag=tag,
-        until=until,
         instead_of=reopened,
         epoch=epoch,
     )

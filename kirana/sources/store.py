@@ -1,18 +1,17 @@
-"""Versioned tables for all-or-nothing changes.
+"""Tables that change all or nothing.
 
 Parquet folders cannot be updated in place, and overwriting a folder that a
 job is reading from destroys its input. Changed tables are therefore written
 as new folders, and a change of several tables becomes visible together by
-writing one commit record:
+writing one record that names the folders now current:
 
-    <root>/<table>/v<version>-<id>/   data written for that version
-    <root>/_log/<version>/            the record of that version, as JSON
+    <root>/<table>/v<version>-<id>/                    a table written whole
+    <root>/<table>/v<version>-<id>/arrival_day=<day>/  or one folder per day
+    <root>/_log/<version>-<id>/                        the record, as JSON
 
-A record lists, for every table, all the folders that make it up, so the
-newest record alone describes the store and no other one is ever read. Data
-folders without a record are never read. Nothing is deleted or overwritten.
-One writer per store is assumed (a store object keeps the record it read until
-it commits); no isolation between concurrent writers is claimed.
+Only the newest record is read, and data folders that it does not name are
+ignored. Nothing is deleted or overwritten. One writer per store is assumed (a
+store object keeps the record it read until it commits).
 """
 
 from __future__ import annotations
@@ -24,91 +23,62 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Neighbouring parts of one size class that are merged into one of the next.
-# A row is rewritten once per class, and a table keeps a few parts per class.
-MERGED_PARTS = 8
+ARRIVAL_DAY = "arrival_day"
 
-_LOG_SCHEMA = (
-    "version long, table_name string, position int, part string, level int, until string, tag string, epoch long"
-)
+_LOG_SCHEMA = "version long, table_name string, position int, part string, day string, tag string, epoch long"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table's rows.
-
-    ``until`` marks the latest arrival in it, for tables that grow in order of
-    arrival; a part without it belongs to no such order and is never rewritten.
-    """
+    """One folder of a table's rows: those that arrived on ``day``, or rows of no such order."""
 
     path: str
-    level: int = 0
-    until: str | None = None
+    day: str | None = None
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, base: dict[str, str]):
-        """``base``: table name -> Parquet path of the stored table (version 0)."""
+        """``base``: table name -> Parquet path of the stored table before any change."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base)
         self._newest: tuple[int, list] | None = None
 
-    def _record(self, version: int) -> DataFrame | None:
-        """The record of one version, or None where there is none."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log/{version:012d}")
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
     def _rows(self) -> tuple[int, list]:
-        """The newest version and its record, read once until this store commits.
-
-        Versions have no gaps, so the newest is found by looking for a few of
-        them by name: their number grows with the logarithm of the commits.
-        """
+        """The newest version and its record, found by name and read once until this store commits."""
         if self._newest is None:
-            low, step = 0, 1
-            while self._record(low + step) is not None:
-                low, step = low + step, 2 * step
-            high = low + step
-            while high - low > 1:
-                middle = (low + high) // 2
-                low, high = (middle, high) if self._record(middle) is not None else (low, middle)
-            self._newest = (low, self._record(low).collect() if low else [])
+            records = self.spark.read.schema(_LOG_SCHEMA)
+            try:
+                files = records.option("recursiveFileLookup", True).json(f"{self.root}/_log").inputFiles()
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                files = []
+            newest = max((file.split("/")[-2] for file in files), default=None)
+            if newest is None:
+                self._newest = (0, [])
+            else:
+                self._newest = (int(newest.split("-")[0]), records.json(f"{self.root}/_log/{newest}").collect())
         return self._newest
 
     def version(self) -> int:
         return self._rows()[0]
 
-    def _rows_of(self, version: int | None) -> list:
-        newest, rows = self._rows()
-        if version is None or version == newest:
-            return rows
-        record = self._record(version)
-        return record.collect() if record is not None else []
-
-    def parts(self, version: int | None = None) -> dict[str, list[Part]]:
-        """The parts of every table at ``version`` (newest when None), in order."""
+    def parts(self) -> dict[str, list[Part]]:
+        """The current parts of every table, in order."""
         out = {name: [Part(path)] for name, path in self.base.items()}
         listed: dict[str, list[Part]] = {}
-        for r in sorted(self._rows_of(version), key=lambda r: (r["table_name"], r["position"])):
-            listed.setdefault(r["table_name"], []).append(Part(r["part"], r["level"], r["until"]))
+        for r in sorted(self._rows()[1], key=lambda r: (r["table_name"], r["position"])):
+            listed.setdefault(r["table_name"], []).append(Part(r["part"], r["day"]))
         return out | listed
 
-    def tag(self, version: int | None = None) -> str | None:
-        rows = self._rows_of(version)
-        return rows[0]["tag"] if rows else None
-
     def epoch(self) -> int:
         """The last stream trigger committed, also by later commits' records; -1 before any."""
         rows = self._rows()[1]
         return rows[0]["epoch"] if rows else -1
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        return self.read_parts(self.parts(version)[name])
+    def read(self, name: str) -> DataFrame:
+        return self.read_parts(self.parts()[name])
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
         """The rows of some parts of one table, as one scan with the first part's columns."""
@@ -123,20 +93,18 @@ class TableStore:
         """
         return f"{self.root}/{name}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _written(self, name: str, rows: DataFrame, **about) -> Part:
+    def _written(self, name: str, rows: DataFrame) -> Part:
         path = self.new_path(name)
         rows.write.mode("errorifexists").parquet(path)
-        return Part(path, **about)
-
-    def _merged(self, name: str, parts: list[Part]) -> list[Part]:
-        """Merge the newest parts while enough of them are of one size class."""
-        while True:
-            tail = parts[-MERGED_PARTS:]
-            alike = {(p.level, p.until is None) for p in tail}
-            if len(tail) < MERGED_PARTS or len(alike) > 1 or any(p.path == self.base.get(name) for p in tail):
-                return parts
-            merged = self._written(name, self.read_parts(tail), level=tail[0].level + 1, until=tail[-1].until)
-            parts = [*parts[:-MERGED_PARTS], merged]
+        return Part(path)
+
+    def _written_by_day(self, name: str, rows: DataFrame) -> list[Part]:
+        """Rows written as one folder per ``arrival_day``; small days share a task, large ones are split."""
+        path = self.new_path(name)
+        rows.hint("rebalance", ARRIVAL_DAY).write.mode("errorifexists").partitionBy(ARRIVAL_DAY).parquet(path)
+        files = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
+        folders = sorted({file.split("/")[-2] for file in files})
+        return [Part(f"{path}/{folder}", folder.split("=")[1]) for folder in folders]
 
     def commit(
         self,
@@ -144,34 +112,35 @@ class TableStore:
         replaced: dict[str, DataFrame] | None = None,
         tag: str = "",
         written: dict[str, str] | None = None,
-        until: str | None = None,
+        by_day: dict[str, DataFrame] | None = None,
         instead_of: Callable[[Part], bool] = lambda part: False,
         epoch: int | None = None,
     ) -> int:
         """Write the changed tables as a new version and make it visible at once.
 
-        ``appended`` tables gain the given rows as a new part that ends with
-        arrival ``until``, in place of the parts that ``instead_of`` picks;
-        ``replaced`` tables are rewritten; ``written`` names folders that the
-        caller has already filled. All data is there before the record, so a
-        failure part-way leaves the previous version current.
+        ``appended`` tables gain the given rows; ``replaced`` tables are
+        rewritten; ``written`` names folders that the caller has already filled.
+        ``by_day`` tables gain rows with an ``arrival_day``, one folder per day,
+        in place of the parts that ``instead_of`` picks. All data is there before
+        the record, so a failure part-way leaves the previous version current.
         """
         parts = self.parts()
         for name, rows in (appended or {}).items():
-            own = parts.get(name, [])
-            kept = [p for p in own if not instead_of(p)]
-            level = max((p.level for p in own if instead_of(p)), default=0)
-            parts[name] = self._merged(name, [*kept, self._written(name, rows, level=level, until=until)])
+            parts[name] = [*parts.get(name, []), self._written(name, rows)]
+        for name, rows in (by_day or {}).items():
+            kept = [p for p in parts.get(name, []) if not instead_of(p)]
+            # A table without any row still needs a folder that holds its columns.
+            parts[name] = kept + self._written_by_day(name, rows) or [self._written(name, rows.drop(ARRIVAL_DAY))]
         for name, rows in (replaced or {}).items():
             parts[name] = [self._written(name, rows)]
         parts |= {name: [Part(path)] for name, path in (written or {}).items()}
         new, epoch = self.version() + 1, self.epoch() if epoch is None else epoch
         record = [
-            (new, name, position, p.path, p.level, p.until, tag, epoch)
+            (new, name, position, p.path, p.day, tag, epoch)
             for name in sorted(parts)
             for position, p in enumerate(parts[name])
         ]
         frame = self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1)
-        frame.write.mode("errorifexists").json(f"{self.root}/_log/{new:012d}")
+        frame.write.mode("errorifexists").json(f"{self.root}/_log/{new:012d}-{uuid.uuid4().hex[:12]}")
         self._newest = None
         return new

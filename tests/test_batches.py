@@ -336,7 +336,7 @@ def test_lines_that_land_after_their_orders_are_applied_on_the_next_run(spark, s
     assert jobs.apply_all_deliveries(spark, sf, state).version() == version
 
 
-def test_a_late_delivery_reopens_only_the_parts_after_it(spark, sf, tmp_path):
+def test_a_late_delivery_rewrites_only_its_day_and_later_ones(spark, sf, tmp_path):
     orders, lines = read_table(spark, sf, "order_batches"), read_table(spark, sf, "batch_lines")
     cuts = orders.agg(F.expr("percentile_approx(received_at, array(0.25, 0.5, 0.75))")).first()[0]
     edges = [dt.datetime(2000, 1, 1), *cuts, dt.datetime(2100, 1, 1)]
@@ -351,8 +351,13 @@ def test_a_late_delivery_reopens_only_the_parts_after_it(spark, sf, tmp_path):
     before = store.parts()
     land(2)
     after = store.parts()
+    day = str(orders.where(F.col("received_at") > ops.wall_clock(edges[2])).agg(F.to_date(F.min("received_at"))).first()[0])
     for name in ("shop_orders", "order_items", "delivery_report", "incoming_lines"):
-        assert after[name][:-1] == before[name][:-1] and after[name][-1] != before[name][-1]
+        earlier = [p for p in before[name] if p.day is None or p.day < day]
+        assert len(earlier) > 1 and after[name][: len(earlier)] == earlier
+        assert not set(before[name][len(earlier) :]) & set(after[name])
+        days = [p.day for p in after[name] if p.day]
+        assert days == sorted(set(days))
     whole = jobs.apply_all_deliveries(spark, sf)
     for name in ("delivery_report", "products", "shop_orders"):
         assert_same_rows(spark_rows(store.read(name)), spark_rows(whole.read(name)))

@@ -1,4 +1,4 @@
-"""Versioned table store: atomic versions, few parts, one record read however many there are."""
+"""Versioned table store: changes visible at once, one folder per day, one record read however many there are."""
 
 from __future__ import annotations
 
@@ -6,27 +6,36 @@ import os
 import subprocess
 import sys
 
-from kirana.sources import store as store_module
 from kirana.sources.outputs import current_output, publish_csv
 from kirana.sources.store import TableStore
 
 
-def test_versions_and_merged_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGED_PARTS", 2)
+def test_rows_are_appended_and_days_replaced(spark, tmp_path):
     base = str(tmp_path / "base")
     spark.range(5).write.parquet(base)
     root = tmp_path / "store"
     st = TableStore(spark, str(root), {"t": base})
     assert st.version() == 0 and st.epoch() == -1 and not root.exists() and st.read("t").count() == 5
-    for i in range(7):
-        st.commit(appended={"t": spark.range(100 + i, 101 + i)}, tag=f"c{i}", epoch=3 if i == 2 else None)
-    assert st.version() == 7 and st.epoch() == 3
-    parts = st.parts()["t"]
-    assert parts[0].path == base and [p.level for p in parts[1:]] == [2, 1, 0]
-    assert sorted(r.id for r in st.read("t").collect()) == [0, 1, 2, 3, 4] + list(range(100, 107))
-    assert st.read("t", version=2).count() == 7 and st.tag(2) == "c1"
+    st.commit(appended={"t": spark.range(100, 102)}, epoch=3)
+    days = spark.range(200, 206).selectExpr("id", "date_add(DATE'2026-01-01', int(id % 3)) AS arrival_day")
+    st.commit(by_day={"t": days})
+    before = st.parts()["t"]
+    assert [p.day for p in before] == [None, None, "2026-01-01", "2026-01-02", "2026-01-03"]
+    late = spark.sql("SELECT 300L AS id, DATE'2026-01-02' AS arrival_day")
+    st.commit(by_day={"t": late}, instead_of=lambda p: p.day is not None and p.day >= "2026-01-02")
     again = TableStore(spark, str(root), {"t": base})
-    assert again.version() == 7 and again.read("t").count() == 12
+    after = again.parts()["t"]
+    assert again.version() == 3 and again.epoch() == 3
+    assert after[:3] == before[:3] and [p.day for p in after[3:]] == ["2026-01-02"]
+    first_day = [r.id for r in days.where("arrival_day = '2026-01-01'").collect()]
+    assert sorted(r.id for r in again.read("t").collect()) == [0, 1, 2, 3, 4, 100, 101, *first_day, 300]
+    assert again.read("t").columns == ["id"]
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
+    st = TableStore(spark, str(tmp_path / "store"), {})
+    st.commit(by_day={"t": spark.range(0).selectExpr("id", "current_date() AS arrival_day")})
+    assert st.read("t").columns == ["id"] and st.read("t").isEmpty()
 
 
 def test_only_the_newest_record_is_read(spark, tmp_path, monkeypatch):
@@ -34,7 +43,9 @@ def test_only_the_newest_record_is_read(spark, tmp_path, monkeypatch):
     for i in range(6):
         TableStore(spark, root, {}).commit(replaced={"t": spark.range(i)}, tag=f"c{i}")
     for version in range(1, 6):
-        for file in (tmp_path / "store" / "_log" / f"{version:012d}").glob("part-*"):
+        files = list((tmp_path / "store" / "_log").glob(f"{version:012d}-*/part-*"))
+        assert files
+        for file in files:
             file.write_text("not a record")
     assert TableStore(spark, root, {}).read("t").count() == 5
 
