@@ -20,6 +20,8 @@ from kirana.session import cut_lineage
 
 WORD = r"[\p{L}\p{M}]+"  # letters of any script with their combining marks
 FORECAST_DAYS = 28
+MOST_LISTS = 250_000  # lists of similar products to broadcast; each is some 600 bytes
+SCORES_PER_TASK = 4_000_000  # fit in a task's memory while they are added up
 
 
 def compare_seller_prices(priced: DataFrame) -> DataFrame:
@@ -141,12 +143,15 @@ def recommend_products(
         pairs = pairs.join(held.select(F.col("product_id").alias(side), F.col("baskets").alias(f"{side}_baskets")), side)
     alike = pairs.select("bought", "other", (F.col("both") / F.sqrt(F.col("bought_baskets") * F.col("other_baskets"))).alias("likeness"))
     alike = alike.unionByName(alike.select(F.col("other").alias("bought"), F.col("bought").alias("other"), "likeness"))
-    near = best(alike, "bought", "likeness", "other", neighbours).drop("rank")
+    lists = best(alike, "bought", "likeness", "other", neighbours).groupBy(F.col("bought").alias("product_id"))
+    lists = bounded_broadcast(cut_lineage(lists.agg(F.collect_list(F.struct("other", "likeness")).alias("near"))), MOST_LISTS)
 
     buyers = orders.select("order_id", "customer_id").distinct().join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    history = cut_lineage(baskets.join(buyers, "order_id").select("customer_id", "product_id").distinct())
-    scores = history.join(bounded_broadcast(cut_lineage(near)), F.col("product_id") == F.col("bought")).groupBy(
-        "customer_id", F.col("other").alias("product_id")
-    ).agg(F.sum("likeness").alias("score"))
-    new = scores.join(history, ["customer_id", "product_id"], "left_anti")
-    return best(new, "customer_id", "score", "product_id", most).select("customer_id", "rank", "product_id", "score")
+    history = baskets.join(buyers, "order_id").select("customer_id", "product_id").distinct()
+    # A customer's purchases meet in one task before each turns into many scores, so no score is shuffled.
+    parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), baskets.count() * neighbours // SCORES_PER_TASK)
+    history = history.repartition(parts, "customer_id").join(lists, "product_id", "left")
+    itself = F.array(F.struct(F.col("product_id").alias("other"), F.lit(None).cast("double").alias("likeness")))
+    scores = history.select("customer_id", F.inline(F.concat(F.coalesce("near", F.array()), itself)).alias("product_id", "likeness"))
+    scores = scores.groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"), F.every(F.col("likeness").isNotNull()).alias("new"))
+    return best(scores.where("new"), "customer_id", "score", "product_id", most).select("customer_id", "rank", "product_id", "score")

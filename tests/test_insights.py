@@ -102,6 +102,13 @@ def test_repaired_rows_are_stored_and_valid_on_their_own(spark, odd, tmp_path):
     assert store.read("shop_orders_quarantine").where("size(failed_rules) = 0").count() == 0
 
 
+def test_scores_are_added_up_where_they_arise(spark, sf):
+    """A purchase turns into some twenty scores: none of them may be shuffled."""
+    plan = jobs.recommend_products(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    above, found, _ = plan.partition("Generate inline")
+    assert found and "Exchange" not in above
+
+
 def test_sql_leaves_the_callers_views_alone(spark):
     spark.range(3).createOrReplaceTempView("numbers")
     result = run_sql(spark, "SELECT COUNT(*) FROM numbers, others", {"numbers": spark.range(5), "others": spark.range(2)})
