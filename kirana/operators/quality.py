@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.text import folded
-from kirana.operators.joins import BROADCAST_MAX_ROWS, keys_of
-from kirana.session import cut_lineage
-from kirana.sources.schema import STORED_AS, TableSpec
+from kirana.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, keys_of
+from kirana.session import cut_lineage, stage
+from kirana.sources.schema import STORED_AS, Link, TableSpec
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -254,40 +254,63 @@ def with_broken_rules(tables: dict[str, DataFrame], specs: tuple[TableSpec, ...]
 
     ``specs`` lists parents before their children, since a link to an invalid
     row is broken too. Every column is required but those that may be unknown by
-    declaration. What a rule finds is reduced to the offending keys before it
-    meets the rows, so a common key is one row there. Every table is read and
-    made distinct once; the rules work on the written result.
+    declaration.
     """
     judged: dict[str, DataFrame] = {}
     for spec in specs:
-        rows = cut_lineage(tables[spec.name].distinct())
-        columns, optional = rows.columns, {c for c in spec.columns if c not in (spec.key, *spec.required)}
+        (judged[spec.name],) = judge_rows(tables[spec.name], spec, judged)
+    return judged
+
+
+def judge_rows(table: DataFrame, spec: TableSpec, *parents: dict[str, DataFrame]) -> list[DataFrame]:
+    """The distinct rows of one table with ``failed_rules``, once for each set of judged ``parents``.
+
+    The table is read, made distinct and written once for all of them. Its rows
+    meet the parents that they are part of on the way, in the same shuffle. What
+    the other rules find is reduced to the offending keys before it meets the
+    rows, so a common key is one row there.
+    """
+    columns, optional = table.columns, {c for c in spec.columns if c not in (spec.key, *spec.required)}
+
+    def valid(judged: dict[str, DataFrame], link: Link) -> DataFrame:
+        return judged[link.parent_table].where(F.size("failed_rules") == 0)
+
+    rows, joined = table, [link for link in spec.links if link.part_of]
+    for i, judged in enumerate(parents):
+        for link in joined:
+            mark = f"_{link.column}_{i}"
+            known = keys_of(valid(judged, link), link.parent_column).select(F.col(link.parent_column).alias(link.column), F.lit(True).alias(mark))
+            rows = rows.join(bounded_broadcast(known), link.column, "left")
+    rows = stage(rows.distinct())
+
+    offending = [("primary_key", spec.key, rows.groupBy(spec.key).count().where("count > 1").select(spec.key))]
+    for c in spec.unique:
+        holders = rows.select(c, spec.key).distinct().groupBy(c).count()
+        offending.append(("unique", c, holders.where("count > 1").select(c)))
+    offending = [(rule, c, cut_lineage(found)) for rule, c, found in offending]
+    results = []
+    for i, judged in enumerate(parents):
         broken = {
             "not_null": [F.col(c).isNull() for c in columns if c not in optional],
             "range": [b.broken() for b in spec.bounds],
             "domain": [F.col(c).isNotNull() & ~F.col(c).isin(*allowed) for c, allowed in spec.domains.items()],
+            "foreign_key": [F.col(link.column).isNotNull() & F.col(f"_{link.column}_{i}").isNull() for link in joined],
         }
-        offending = [("primary_key", spec.key, rows.groupBy(spec.key).count().where("count > 1").select(spec.key))]
-        for c in spec.unique:
-            holders = rows.select(c, spec.key).distinct().groupBy(c).count()
-            offending.append(("unique", c, holders.where("count > 1").select(c)))
-        for link in spec.links:
-            valid = judged[link.parent_table].where(F.size("failed_rules") == 0)
-            offending.append(
-                ("foreign_key", link.column, orphan_keys(rows, link.column, valid, link.parent_column).select(F.col("child_key").alias(link.column)))
-            )
-        keys = cut_lineage(
-            _union([found.select(F.lit(i).alias("rule"), F.col(column).cast("string").alias("key")) for i, (_, column, found) in enumerate(offending)])
-        )
-        small = keys.count() <= BROADCAST_MAX_ROWS
-        for i, (rule, column, _) in enumerate(offending):
-            mark = F.col(f"_broken_{i}")
-            found = keys.where(F.col("rule") == i).select(F.col("key").alias(f"_broken_{i}"))
-            rows = rows.join(F.broadcast(found) if small else found, F.col(column).cast("string") == mark, "left")
+        orphans = [
+            ("foreign_key", link.column, cut_lineage(orphan_keys(rows, link.column, valid(judged, link), link.parent_column).select("child_key")))
+            for link in spec.links
+            if not link.part_of
+        ]
+        marked, small = rows, True
+        for n, (rule, column, found) in enumerate(offending + orphans):
+            mark = F.col(f"_broken_{n}")
+            found, few = found.toDF(f"_broken_{n}"), found.count() <= BROADCAST_MAX_ROWS
+            marked, small = marked.join(F.broadcast(found) if few else found, F.col(column) == mark, "left"), small and few
             broken.setdefault(rule, []).append(mark.isNotNull())
         named = [F.when(reduce(lambda a, b: a | b, found), F.lit(rule)) for rule, found in broken.items() if found]
-        judged[spec.name] = cut_lineage(rows.select(*columns, F.array_sort(F.array_compact(F.array(*named))).alias("failed_rules")))
-    return judged
+        marked = marked.select(*columns, F.array_sort(F.array_compact(F.array(*named))).alias("failed_rules"))
+        results.append(marked if small else stage(marked))  # so that each use does not shuffle the rows again
+    return results
 
 
 def quarantined_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -95,3 +95,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh work folder and read it from there.
+
+    For wide rows that are used several times: they take less than half the
+    space of a checkpoint, and each use reads only the columns it needs.
+    """
+    path = work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

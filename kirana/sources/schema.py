@@ -44,11 +44,16 @@ class Bound:
 
 @dataclass(frozen=True)
 class Link:
-    """A foreign key: ``column`` refers to ``parent_table.parent_column``."""
+    """A foreign key: ``column`` refers to ``parent_table.parent_column``.
+
+    ``part_of`` says that rows are parts of their parent, as lines are of an
+    order: a parent has few of them, so they can be gathered by it.
+    """
 
     column: str
     parent_table: str
     parent_column: str
+    part_of: bool = False
 
 
 @dataclass(frozen=True)
@@ -144,7 +149,7 @@ ORDER_ITEMS = TableSpec(
         Bound("discount_pct", "discount_pct from 0 to 100 inclusive", low=0, high=100),
     ),
     links=(
-        Link("order_id", "orders", "order_id"),
+        Link("order_id", "orders", "order_id", part_of=True),
         Link("product_id", "products", "product_id"),
     ),
     defaults={"discount_pct": 0.0},

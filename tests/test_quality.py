@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import quality
 from kirana.plans import quality as jobs
+from kirana.session import cut_lineage
 from kirana.sources.schema import ORDER_ITEMS, ORDERS, PRODUCTS, SALES_SPECS, STORED_AS, apply_defaults, conform, rows_to_table
 from kirana.sources.store import TableStore
 from kirana.sources.tables import read_table
@@ -140,6 +141,20 @@ def test_every_table_is_read_once(spark, odd):
     assert {name: counter.value for name, (counter, _) in reads.items()} == {name: rows for name, (_, rows) in reads.items()}
 
 
+def test_only_keys_are_checkpointed(spark, odd, monkeypatch):
+    """Checkpoints of whole rows take more disk than all the tables together."""
+    kept = []
+    monkeypatch.setattr(quality, "cut_lineage", lambda df: (kept.append(df.columns), cut_lineage(df))[1])
+    quality.with_broken_rules(jobs.sales_tables(spark, odd), SALES_SPECS)
+    assert kept and all(len(columns) == 1 for columns in kept)
+
+
+def test_offending_keys_may_be_too_many_to_broadcast(spark, odd, monkeypatch):
+    few = spark_rows(jobs.load_valid_sales_tables(spark, odd))
+    monkeypatch.setattr(quality, "BROADCAST_MAX_ROWS", 0)
+    assert_same_rows(spark_rows(jobs.load_valid_sales_tables(spark, odd)), few)
+
+
 def test_every_row_is_stored_or_quarantined(spark, odd, tmp_path):
     jobs.load_valid_sales_tables(spark, odd, str(tmp_path / "valid"))
     store = TableStore(spark, str(tmp_path / "valid"), {})
