@@ -175,7 +175,8 @@ def repair_text(table: DataFrame, domains: dict[str, tuple[str, ...]]) -> DataFr
     """Text columns without surrounding white space; emails lower-case; listed values in their own spelling.
 
     ``domains`` names the allowed values of a column; text that differs from one
-    of them only by case takes its spelling, other text stays.
+    of them only by case takes its spelling, other text stays. A table without
+    text is returned itself.
     """
     fixed = {}
     for field in table.schema:
@@ -184,4 +185,4 @@ def repair_text(table: DataFrame, domains: dict[str, tuple[str, ...]]) -> DataFr
     for column, allowed in domains.items():
         spelling = F.create_map(*(F.lit(text) for value in allowed for text in (value.lower(), value)))
         fixed[column] = F.coalesce(spelling[folded(F.col(column))], fixed[column])
-    return table.withColumns(fixed)
+    return table.withColumns(fixed) if fixed else table

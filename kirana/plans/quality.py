@@ -347,13 +347,20 @@ def repair_sales_tables(spark: SparkSession, data_dir: str, output: str | None =
     only before the repair (``valid`` is true) or only after it.
     """
     store = TableStore(spark, output or output_location(spark, "repaired_sales_tables"), {})
-    given = sales_tables(spark, data_dir)
-    repaired = {spec.name: clean.repair_text(given[spec.name], spec.domains) for spec in SALES_SPECS}
-    after = store_judged(store, quality.with_broken_rules(repaired, SALES_SPECS), "repair")
+    before: dict[str, DataFrame] = {}
+    after: dict[str, DataFrame] = {}
+    for spec in SALES_SPECS:
+        given = read_table(spark, data_dir, STORED_AS[spec.name])
+        repaired = clean.repair_text(given, spec.domains)
+        if repaired is given:  # no text: only the parents' validity may differ
+            before[spec.name], after[spec.name] = quality.judge_rows(given, spec, before, after)
+        else:
+            (before[spec.name],) = quality.judge_rows(given, spec, before)
+            (after[spec.name],) = quality.judge_rows(repaired, spec, after)
+    left = store_judged(store, after, "repair")
     invalid = F.size("failed_rules") > 0
-    judged = quality.with_broken_rules(given, SALES_SPECS)
-    before = reduce(DataFrame.unionByName, [quality.quarantined_keys(judged[s.name].where(invalid), s) for s in SALES_SPECS])
-    both = before.withColumn("valid", F.lit(True)).unionByName(after.withColumn("valid", F.lit(False)))
+    found = reduce(DataFrame.unionByName, [quality.quarantined_keys(before[s.name].where(invalid), s) for s in SALES_SPECS])
+    both = found.withColumn("valid", F.lit(True)).unionByName(left.withColumn("valid", F.lit(False)))
     changed = both.groupBy("table_name", "key").agg(
         F.count("*").alias("checks"), F.first("valid").alias("valid"), F.first("failed_rules").alias("failed_rules")
     )

@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows, plain_rows, spark_rows
 
 from kirana.operators import clean, insights
+from kirana.operators import quality as checks
 from kirana.plans import insights as jobs
 from kirana.plans import quality
 from kirana.sources.sql import run_sql
@@ -102,6 +103,14 @@ def test_repaired_rows_are_stored_and_valid_on_their_own(spark, odd, tmp_path):
     assert store.read("shop_orders_quarantine").where("size(failed_rules) = 0").count() == 0
 
 
+def test_repair_gathers_the_lines_once(spark, odd, monkeypatch):
+    """Lines have no text to repair, so both checks share one copy of them."""
+    written, stage = [], checks.stage
+    monkeypatch.setattr(checks, "stage", lambda df: (written.append(df.columns), stage(df))[1])
+    quality.repair_sales_tables(spark, odd)
+    assert len([columns for columns in written if "item_id" in columns]) == 1
+
+
 def test_scores_are_added_up_where_they_arise(spark, sf):
     """A purchase turns into some twenty scores: none of them may be shuffled."""
     plan = jobs.recommend_products(spark, sf)._jdf.queryExecution().executedPlan().toString()
